@@ -98,24 +98,26 @@ def member_presence(member: DataFrame) -> DataFrame:
     return member.groupBy(*KEY).agg(F.lit(True).alias("state"))
 
 
-def classify_parsed(parsed: DataFrame, member: DataFrame, num_ranges=None) -> DataFrame:
+def classify_parsed(parsed: DataFrame, member: DataFrame, num_ranges=None, order=None) -> DataFrame:
     """Label each parsed change ``applied``, ``not_found`` or ``error``.
 
     Redelivered copies (same ``seq``) count once.  Rows that fail the row
     checks are errors; they ride through the ordered scan without a state,
     so nothing is filtered before the scan's checkpoint (a filter there would
     be pushed into the parse and re-evaluate it).  Keeps the parse columns so
-    :func:`apply_changes` can fold the applied ones.
+    :func:`apply_changes` can fold the applied ones.  ``order`` replaces the
+    replay order (for example to replay arrival batches one after another).
     """
+    order = list(order) if order is not None else ORDER
     with_state = parsed.withColumn(
         "state",
         F.when(F.col("row_ok"), F.when(F.col("stmt_op") == "I", F.lit(True))
                .when(F.col("stmt_op") == "D", F.lit(False))),
     )
     scanned = last_state_before(
-        with_state, KEY, ORDER, "state", initial=member_presence(member), num_ranges=num_ranges
+        with_state, KEY, order, "state", initial=member_presence(member), num_ranges=num_ranges
     )
-    scanned = scanned.withColumn("_copy", is_repeat_of_previous(KEY, ORDER, "seq")).filter(~F.col("_copy"))
+    scanned = scanned.withColumn("_copy", is_repeat_of_previous(KEY, order, "seq")).filter(~F.col("_copy"))
     exists = F.coalesce(F.col("state_before"), F.lit(False))
     outcome = (
         F.when(~F.col("row_ok"), F.lit("error"))
@@ -142,7 +144,7 @@ def _applied_timestamp() -> Column:
     return F.coalesce(ts, F.col("created_at").try_cast("timestamp_ntz"))
 
 
-def fold_applied(classified: DataFrame) -> DataFrame:
+def fold_applied(classified: DataFrame, order=None) -> DataFrame:
     """Per key, the last applied operation and the last applied value of each column.
 
     Values are wrapped in a struct ordered by replay order, so an assigned
@@ -152,7 +154,7 @@ def fold_applied(classified: DataFrame) -> DataFrame:
     applied = classified.filter(F.col("outcome") == "applied").withColumn(
         "_assign", assignments_map(F.col("columns"), F.col("literals"))
     )
-    order_fields = [F.col(o) for o in ORDER]
+    order_fields = [F.col(o) for o in (order or ORDER)]
     aggs = [F.max(F.struct(*order_fields, F.col("stmt_op").alias("v")))["v"].alias("_last_op"),
             F.max(F.struct(*order_fields, _applied_timestamp().alias("v")))["v"].alias("_last_ts")]
     for name, typ in schemas.MEMBER_VALUE_TYPES.items():
@@ -163,7 +165,7 @@ def fold_applied(classified: DataFrame) -> DataFrame:
     return applied.groupBy(*KEY).agg(*aggs)
 
 
-def apply_changes(member: DataFrame, classified: DataFrame) -> DataFrame:
+def apply_changes(member: DataFrame, classified: DataFrame, order=None) -> DataFrame:
     """The member table after the applied changes, in replay order.
 
     Keys without an applied change keep their row; a key whose last applied
@@ -171,7 +173,7 @@ def apply_changes(member: DataFrame, classified: DataFrame) -> DataFrame:
     applied assignment or keeps the stored value.  ``updated_at`` of a
     changed key is the time of its last applied change.
     """
-    folded = fold_applied(classified)
+    folded = fold_applied(classified, order)
     base = member.dropDuplicates(KEY)
     merged = base.alias("m").join(folded.alias("f"), KEY, "full_outer")
     changed = F.col("f._last_op").isNotNull()

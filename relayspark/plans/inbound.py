@@ -20,13 +20,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.functions.templates import unescape_for_role
+from relayspark.functions.templates import strip_backslashes, unescape_for_role
 from relayspark.operators.changes import active_codes, pending_changes
 from relayspark.operators.replay import apply_changes, classify_parsed, parse_changes
+from relayspark.operators.settle import archive_rows, ledger_rows, settle_inbound_queue, settle_web_queue
 from relayspark.sources.queue import with_origin
 
 INBOUND_ROLES = ("S", "C")
 WEB_ROLES = ("R",)
+OUTCOME_COLUMNS = ["origin", "seq", "destination", "row_key", "outcome"]
 
 
 def inbound_destinations(nodes: DataFrame, roles=INBOUND_ROLES) -> DataFrame:
@@ -35,38 +37,83 @@ def inbound_destinations(nodes: DataFrame, roles=INBOUND_ROLES) -> DataFrame:
 
 def pending_for(queue: DataFrame, destinations: DataFrame) -> DataFrame:
     """Pending queue rows at the given destinations, with each node's role."""
-    return pending_changes(with_origin(queue), destinations).join(
-        F.broadcast(destinations), "destination", "left"
+    return pending_changes(with_origin(queue), destinations.select("destination")).join(
+        F.broadcast(destinations.select("destination", "role")), "destination", "left"
     )
 
 
 def classify_inbound(queue: DataFrame, member: DataFrame, nodes: DataFrame,
-                     destinations: DataFrame | None = None) -> DataFrame:
+                     destinations: DataFrame | None = None, order=None) -> DataFrame:
     """Outcome of every pending change at active hub and branch nodes."""
     dests = destinations if destinations is not None else inbound_destinations(nodes)
     pending = pending_for(queue, dests)
     parsed = parse_changes(pending, rewrite=lambda t: unescape_for_role(t, F.col("role")))
+    return classify_parsed(parsed, member, order=order)
+
+
+def classify_web(queue: DataFrame, member: DataFrame, nodes: DataFrame,
+                 destinations: DataFrame | None = None) -> DataFrame:
+    """Outcome of every pending change at active web consumers.
+
+    The web database receives statements with backslashes removed and
+    apostrophes left as they are.
+    """
+    dests = destinations if destinations is not None else active_codes(nodes, WEB_ROLES)
+    pending = pending_for(queue, dests)
+    parsed = parse_changes(pending, rewrite=strip_backslashes)
     return classify_parsed(parsed, member)
 
 
 @dataclass
 class PassResult:
-    """Everything one pass produces; each frame is lazily computed."""
+    """Everything one pass produces; each frame is computed lazily."""
 
     outcomes: DataFrame      # one row per pending change with its outcome
     member: DataFrame        # the member table after the pass
     queue: DataFrame         # the queue after the pass
-
-
-OUTCOME_COLUMNS = ["origin", "seq", "destination", "row_key", "outcome"]
+    side: DataFrame          # not-found archive rows (inbound) or ledger rows (web)
 
 
 def sync_in(queue: DataFrame, member: DataFrame, nodes: DataFrame,
-            destinations: DataFrame | None = None) -> PassResult:
-    """One inbound pass; see the module docstring for how changes settle."""
-    from relayspark.operators.settle import settle_inbound_queue
+            destinations: DataFrame | None = None, persist: bool = False) -> PassResult:
+    """One inbound pass; see the module docstring for how changes settle.
 
+    With ``persist`` the outcomes are checkpointed once, so writing the
+    pass's several outputs does not replay the queue again for each.
+    """
     classified = classify_inbound(queue, member, nodes, destinations)
-    new_member = apply_changes(member, classified)
-    new_queue = settle_inbound_queue(queue, classified)
-    return PassResult(classified, new_member, new_queue)
+    if persist:
+        classified = classified.checkpoint(eager=True)
+    return PassResult(
+        outcomes=classified,
+        member=apply_changes(member, classified),
+        queue=settle_inbound_queue(queue, classified),
+        side=archive_rows(queue, classified),
+    )
+
+
+def web_member(member: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The member copies held at active web consumers."""
+    dests = active_codes(nodes, WEB_ROLES).select("destination")
+    return member.join(F.broadcast(dests), "destination", "left_semi")
+
+
+def publish(queue: DataFrame, member: DataFrame, nodes: DataFrame, pass_id: int = 1,
+            persist: bool = False) -> PassResult:
+    """One web publish pass.
+
+    Applied and not-found changes leave the queue (a change that touched no
+    row counts as done and is not archived); failed changes get one error
+    ledger row each and stay pending, to be retried by the next pass.
+    ``member`` holds the web copies (other copies are ignored).
+    """
+    web = web_member(member, nodes)
+    classified = classify_web(queue, web, nodes)
+    if persist:
+        classified = classified.checkpoint(eager=True)
+    return PassResult(
+        outcomes=classified,
+        member=apply_changes(web, classified),
+        queue=settle_web_queue(queue, classified),
+        side=ledger_rows(queue, classified, pass_id),
+    )
