@@ -1,16 +1,15 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Reference SQL (DuckDB dialect) for the named jobs, keyed by job name.
 
-Each ``sql/<job>.sql`` file computes the job's result over the tables,
-registered as views under their own names.  Tests run the job and the SQL
-on the same small tables and compare the rows.
+The statements live in :mod:`relayspark.jobs.reference_sql`.  Each one
+computes a job's result over the input tables registered as views under their
+own names; tests run the job and the SQL on the same small tables and compare
+the rows.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-SQL_DIR = Path(__file__).with_name("sql")
+from relayspark.jobs.reference_sql import BY_JOB
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}
+    return dict(BY_JOB)

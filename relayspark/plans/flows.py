@@ -84,7 +84,7 @@ def forward_after_recovery(queue: DataFrame, nodes: DataFrame, claims: DataFrame
 
 
 def verified_destinations(claims: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Active hub and branch codes whose controller and inbound claims both verify."""
+    """Active hub and branch codes (with their role) whose controller and inbound claims both verify."""
     status = verify_nodes(claims, nodes)
     per_code = status.groupBy("code").agg(
         F.bool_or((F.col("profile") == "controller") & (F.col("status") == "verified")).alias("_c"),
@@ -109,9 +109,7 @@ def failed_verification_log(claims: DataFrame, nodes: DataFrame, pass_id: int =
 
 def verified_sync_in(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: DataFrame) -> DataFrame:
     """Verify node claims first, then replay only at nodes that passed."""
-    dests = verified_destinations(claims, nodes).join(
-        F.broadcast(nodes.select(F.col("code").alias("destination"), "role")), "destination")
-    return classify_inbound(queue, member, nodes, destinations=dests)
+    return classify_inbound(queue, member, nodes, destinations=verified_destinations(claims, nodes))
 
 
 def relay_to_web(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: DataFrame) -> DataFrame:
@@ -159,8 +157,7 @@ def sync_cycle(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: Da
         .otherwise(F.col("outcome")),
     ).drop("_dup", "outcome")
     arrived = routed.filter(F.col("route_outcome").isin("forwarded", "local"))
-    dests = verified_destinations(claims, nodes).join(
-        F.broadcast(nodes.select(F.col("code").alias("destination"), "role")), "destination")
+    dests = verified_destinations(claims, nodes)
     inbound = classify_inbound(arrived.drop("route_outcome"), member, nodes, destinations=dests)
     web = classify_web(arrived.drop("route_outcome"), web_member(member, nodes), nodes)
     applied = inbound.select("origin", "seq", "outcome").unionByName(web.select("origin", "seq", "outcome"))

@@ -24,6 +24,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from relayspark.sources.storage import list_dirs, path_exists, write_marker, _fs
 
@@ -79,10 +80,9 @@ class AppendTable(_Committed):
         paths = [f"{self.root}/_data/{a}" for a in self.commits().values()]
         if not paths:
             return None
-        reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(*paths)
+            return self.spark.read.schema(schema).parquet(*paths)
+        return read_partitioned(self.spark, *paths)
 
 
 class VersionedTable(_Committed):
@@ -176,7 +176,34 @@ def write_feeds(df: DataFrame, path: str, key: str = "destination", position: st
 
 
 def read_feed(spark: SparkSession, path: str, key: str = "destination", position: str = "position") -> DataFrame:
-    return spark.read.parquet(path).orderBy(key, position)
+    return read_partitioned(spark, path).orderBy(key, position)
 
 
-__all__ = ["AppendTable", "VersionedTable", "changed_destinations", "write_feeds", "read_feed", "path_exists"]
+def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the ``name=value`` folder levels under ``folder`` (first branch only)."""
+    names = []
+    while True:
+        parts = [d for d in list_dirs(spark, folder) if "=" in d]
+        if not parts:
+            return names
+        names.append(parts[0].split("=", 1)[0])
+        folder = f"{folder}/{parts[0]}"
+
+
+def read_partitioned(spark: SparkSession, *paths: str) -> DataFrame:
+    """Read Parquet folders whose partition values stay text.
+
+    Partition discovery would turn a destination ``'00'`` into the number 0
+    and a day into a date; the values were written from text columns, so
+    the partition columns are read back as strings.
+    """
+    found = spark.read.parquet(*paths)
+    text = set(_partition_columns(spark, paths[0]))
+    if not text:
+        return found
+    schema = StructType([StructField(f.name, StringType(), True) if f.name in text else f
+                         for f in found.schema.fields])
+    return spark.read.schema(schema).parquet(*paths)
+
+
+__all__ = ["AppendTable", "VersionedTable", "changed_destinations", "write_feeds", "read_feed", "read_partitioned", "path_exists"]
