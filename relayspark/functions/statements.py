@@ -112,7 +112,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     pairs = F.arrays_zip(names.alias("c"), values.alias("v"))
     df = df.withColumns({
         "_pairs": F.when(k == "I", F.filter(pairs, lambda p: p["c"] != "id")).otherwise(pairs),
-        "_key": F.when(k == "I", F.element_at(F.filter(pairs, lambda p: p["c"] == "id"), 1)["v"])
+        "_key": F.when(k == "I", F.try_element_at(F.filter(pairs, lambda p: p["c"] == "id"), F.lit(1))["v"])
         .otherwise(l2),
         "_shape": F.when(
             k == "I",

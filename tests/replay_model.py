@@ -160,6 +160,8 @@ def parse(text):
 
 def _convert(col, lit):
     kind, value = lit
+    if col not in VALUE_COLUMNS:
+        return False, None
     if kind == "null":
         return True, None
     if col == "balance":
