@@ -60,6 +60,10 @@ class _Committed:
         write_marker(self.spark, f"{self.root}/_commits/{attempt}")
 
 
+# Partition column naming the write attempt a row of an append table came from.
+ATTEMPT = "write_attempt"
+
+
 class AppendTable(_Committed):
     """An append-only table written once per batch id."""
 
@@ -71,18 +75,26 @@ class AppendTable(_Committed):
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/_data/{attempt}")
+        writer.parquet(f"{self.root}/_data/{ATTEMPT}={attempt}")
         self._commit(attempt)
         return True
 
     def read(self, schema=None) -> DataFrame | None:
-        """All committed batches, or None while nothing is committed."""
-        paths = [f"{self.root}/_data/{a}" for a in self.commits().values()]
+        """All committed batches, or None while nothing is committed.
+
+        Every attempt is a ``write_attempt=...`` partition of one table, so
+        the committed attempts are read in one scan however many there are.
+        """
+        base = f"{self.root}/_data"
+        paths = [f"{base}/{ATTEMPT}={a}" for a in self.commits().values()]
         if not paths:
             return None
         if schema is not None:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return read_partitioned(self.spark, *paths)
+            full = StructType(list(schema.fields) + [StructField(ATTEMPT, StringType())])
+            df = self.spark.read.schema(full).option("basePath", base).parquet(*paths)
+        else:
+            df = read_partitioned(self.spark, *paths, base=base)
+        return df.drop(ATTEMPT)
 
 
 class VersionedTable(_Committed):
@@ -190,20 +202,33 @@ def _partition_columns(spark: SparkSession, folder: str) -> list[str]:
         folder = f"{folder}/{parts[0]}"
 
 
-def read_partitioned(spark: SparkSession, *paths: str) -> DataFrame:
+def _read_layout(spark: SparkSession, paths: list[str], text: list[str], base: str | None) -> DataFrame:
+    reader = spark.read if base is None else spark.read.option("basePath", base)
+    found = reader.parquet(*paths)
+    if not text:
+        return found
+    schema = StructType([StructField(f.name, StringType(), True) if f.name in text else f
+                         for f in found.schema.fields])
+    return reader.schema(schema).parquet(*paths)
+
+
+def read_partitioned(spark: SparkSession, *paths: str, base: str | None = None) -> DataFrame:
     """Read Parquet folders whose partition values stay text.
 
     Partition discovery would turn a destination ``'00'`` into the number 0
     and a day into a date; the values were written from text columns, so
-    the partition columns are read back as strings.
+    the partition columns are read back as strings.  A batch that wrote no
+    rows has no partition folders, so folders are grouped by layout and
+    each layout is read in one scan.
     """
-    found = spark.read.parquet(*paths)
-    text = set(_partition_columns(spark, paths[0]))
-    if not text:
-        return found
-    schema = StructType([StructField(f.name, StringType(), True) if f.name in text else f
-                         for f in found.schema.fields])
-    return spark.read.schema(schema).parquet(*paths)
+    layouts: dict[tuple, list[str]] = {}
+    for path in paths:
+        layouts.setdefault(tuple(_partition_columns(spark, path)), []).append(path)
+    frames = [_read_layout(spark, group, [ATTEMPT, *cols], base) for cols, group in layouts.items()]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
 
 
 __all__ = ["AppendTable", "VersionedTable", "changed_destinations", "write_feeds", "read_feed", "read_partitioned", "path_exists"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from relayspark import schemas
 from relayspark.plans.inbound import publish, web_member
@@ -13,6 +14,9 @@ from relayspark.sources.queue import with_origin
 from relayspark.operators.replay import apply_changes
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
 
+# Queue rows carried from one batch to the next, tagged with the batch that carried them.
+CARRIED = StructType(schemas.CHANGE_QUEUE.fields + [StructField("batch", LongType())])
+
 
 def queue_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                  files_per_batch: int = 1) -> DataFrame:
@@ -78,7 +82,7 @@ def stream_sync_out(spark: SparkSession, stream: DataFrame, nodes: DataFrame, cl
         if outcomes_t.is_committed(batch_id):
             return
         rows = with_origin(batch)
-        held = held_t.read(schema=schemas.CHANGE_QUEUE)
+        held = held_t.read(schema=CARRIED)
         if held is not None:
             rows = rows.unionByName(_latest_held(held))
         history = delivered.select("destination", "origin", "seq")
@@ -120,7 +124,7 @@ def stream_publish(spark: SparkSession, stream: DataFrame, member: DataFrame, no
         if outcomes_t.is_committed(batch_id):
             return
         rows = with_origin(batch)
-        pend = pending_t.read(schema=schemas.CHANGE_QUEUE)
+        pend = pending_t.read(schema=CARRIED)
         if pend is not None:
             rows = rows.unionByName(_latest_held(pend))
         current = web_t.read(before=batch_id)
