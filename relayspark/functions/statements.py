@@ -100,26 +100,34 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
         .when(k == "D", F.regexp_extract(t, DELETE_FORM, 3)),
     })
     l1, l2 = F.col("_list1"), F.col("_list2")
+    # Column names are ASCII words, so lower-casing the whole list keeps the
+    # scan's matches aligned with the values scanned from the original text.
     df = df.withColumns({
-        "_names": F.when(k == "I", F.transform(F.split(F.trim(l1), _LIST_SEP), lambda c: F.lower(F.trim(c))))
-        .when(k == "U", F.transform(F.regexp_extract_all(l1, F.lit(_ASSIGN_SCAN), 1), lambda c: F.lower(c)))
+        "_names": F.when(k == "I", F.split(F.lower(l1), _LIST_SEP))
+        .when(k == "U", F.regexp_extract_all(F.lower(l1), F.lit(_ASSIGN_SCAN), 1))
         .when(k == "D", F.array().cast("array<string>")),
         "_values": F.when(k == "I", F.regexp_extract_all(l2, F.lit(_LITERAL_SCAN), 1))
         .when(k == "U", F.regexp_extract_all(l1, F.lit(_ASSIGN_SCAN), 2))
         .when(k == "D", F.array().cast("array<string>")),
     })
     names, values = F.col("_names"), F.col("_values")
-    pairs = F.arrays_zip(names.alias("c"), values.alias("v"))
+    # An insert names its key among the columns: take it out of both lists.
+    id_at = F.array_position(names, F.lit("id")).cast("int")
     df = df.withColumns({
-        "_pairs": F.when(k == "I", F.filter(pairs, lambda p: p["c"] != "id")).otherwise(pairs),
-        "_key": F.when(k == "I", F.try_element_at(F.filter(pairs, lambda p: p["c"] == "id"), F.lit(1))["v"])
-        .otherwise(l2),
+        "_id_at": id_at,
+        "_ids": F.size(names) - F.size(F.array_remove(names, F.lit("id"))),
+    })
+    at = F.col("_id_at")
+    without_id = F.concat(F.slice(values, F.lit(1), at - 1), F.slice(values, at + 1, F.greatest(F.size(values) - at, F.lit(0))))
+    df = df.withColumns({
+        "_cols": F.when(k == "I", F.array_remove(names, F.lit("id"))).otherwise(names),
+        "_lits": F.when(k == "I", F.when(at > 0, without_id)).otherwise(values),
+        "_key": F.when(k == "I", F.try_element_at(values, F.when(at > 0, at))).otherwise(l2),
         "_shape": F.when(
-            k == "I",
-            (F.size(names) == F.size(values)) & (F.size(F.filter(names, lambda c: c == "id")) == 1),
+            k == "I", (F.size(names) == F.size(values)) & (F.col("_ids") == 1),
         ).otherwise(k.isNotNull()),
     })
-    cols = F.transform(F.col("_pairs"), lambda p: p["c"])
+    cols = F.col("_cols")
     valid = F.coalesce(
         F.col("_shape")
         & (F.size(F.array_distinct(cols)) == F.size(cols))
@@ -134,10 +142,11 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
         F.when(valid, k).alias(prefix + "op"),
         F.when(valid, F.col("_key")).alias(prefix + "key_literal"),
         F.when(valid, cols).alias(prefix + "columns"),
-        F.when(valid, F.transform(F.col("_pairs"), lambda p: p["v"])).alias(prefix + "literals"),
+        F.when(valid, F.col("_lits")).alias(prefix + "literals"),
     )
     df = df.select("*", F.inline(F.array(result)))
-    return df.drop("_kind", "_table", "_list1", "_list2", "_names", "_values", "_pairs", "_key", "_shape")
+    return df.drop("_kind", "_table", "_list1", "_list2", "_names", "_values", "_id_at", "_ids", "_cols", "_lits",
+                   "_key", "_shape")
 
 
 def assignments_map(columns: Column, literals: Column) -> Column:

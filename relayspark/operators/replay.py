@@ -40,20 +40,25 @@ TARGET_TABLE = "member"
 NUMERIC_COLUMNS = {"balance": "decimal(12,2)", "points": "bigint"}
 
 
-def _literal_fits(column: Column, literal: Column) -> Column:
-    """Row check for one assignment: known column, and a literal its type can hold."""
-    kind = literal_kind(literal)
-    balance_ok = (kind == "null") | (
-        (kind == "number") & literal.try_cast("decimal(12,2)").isNotNull()
-    )
-    points_ok = (kind == "null") | (
-        (kind == "number") & literal.rlike(r"^-?\d+$") & literal.try_cast("bigint").isNotNull()
-    )
-    return (
-        F.when(column == "balance", balance_ok)
-        .when(column == "points", points_ok)
-        .otherwise(column.isin(*schemas.MEMBER_VALUE_COLUMNS))
-    )
+def _literal_of(name: str) -> Column:
+    """The literal assigned to column ``name`` (null when not assigned)."""
+    at = F.array_position(F.col("columns"), F.lit(name)).cast("int")
+    return F.try_element_at(F.col("literals"), F.when(at > 0, at))
+
+
+def _assignments_fit() -> Column:
+    """Row check of all assignments: known columns, and literals their types can hold.
+
+    Written with array functions rather than a lambda per element so the
+    check stays inside generated code.
+    """
+    balance, points = _literal_of("balance"), _literal_of("points")
+    balance_ok = balance.isNull() | (literal_kind(balance) == "null") | (
+        (literal_kind(balance) == "number") & balance.try_cast("decimal(12,2)").isNotNull())
+    points_ok = points.isNull() | (literal_kind(points) == "null") | (
+        (literal_kind(points) == "number") & points.rlike(r"^-?\d+$") & points.try_cast("bigint").isNotNull())
+    known = F.size(F.array_except(F.col("columns"), F.array(*[F.lit(c) for c in schemas.MEMBER_VALUE_COLUMNS]))) == 0
+    return known & balance_ok & points_ok
 
 
 def parse_changes(changes: DataFrame, rewrite=None) -> DataFrame:
@@ -78,15 +83,11 @@ def parse_changes(changes: DataFrame, rewrite=None) -> DataFrame:
         F.col("_p_columns").alias("columns"),
         F.col("_p_literals").alias("literals"),
     )
-    pairs_ok = F.forall(
-        F.arrays_zip(F.col("columns").alias("c"), F.col("literals").alias("v")),
-        lambda p: _literal_fits(p["c"], p["v"]),
-    )
     row_ok = (
         F.col("valid")
         & (F.col("table") == TARGET_TABLE)
         & F.col("db_name").isNotNull()
-        & F.coalesce(pairs_ok, F.lit(False))
+        & F.coalesce(_assignments_fit(), F.lit(False))
     )
     return df.withColumn("row_ok", F.coalesce(row_ok, F.lit(False))).withColumn(
         "row_key", F.coalesce(F.col("stmt_key"), F.col("row_key"))
@@ -109,11 +110,15 @@ def classify_parsed(parsed: DataFrame, member: DataFrame, num_ranges=None, order
     replay order (for example to replay arrival batches one after another).
     """
     order = list(order) if order is not None else ORDER
-    with_state = parsed.withColumn(
+    # The statement text is parsed already; dropping it keeps the ordered
+    # scan's shuffle to the narrow parse columns.  The parse is written once
+    # to the checkpoint folder: the range split samples its input and then
+    # shuffles it, and would otherwise run every regular expression twice.
+    with_state = parsed.drop("statement").withColumn(
         "state",
         F.when(F.col("row_ok"), F.when(F.col("stmt_op") == "I", F.lit(True))
                .when(F.col("stmt_op") == "D", F.lit(False))),
-    )
+    ).checkpoint(eager=True)
     scanned = last_state_before(
         with_state, KEY, order, "state", initial=member_presence(member), num_ranges=num_ranges
     )

@@ -143,8 +143,6 @@ def verify_nodes(claims: DataFrame, nodes: DataFrame) -> DataFrame:
         .when(~upstream_ok, "no_upstream")
         .otherwise("verified")
     )
-    return (
-        df.withColumn("status", status)
-        .select("claim_id", "profile", "code", "status")
-        .dropDuplicates(["claim_id"])
-    )
+    # Registry codes are unique, so each claim meets at most one local and one
+    # upstream row: the result has one row per claim without a shuffle.
+    return df.withColumn("status", status).select("claim_id", "profile", "code", "status")

@@ -37,14 +37,15 @@ def segment_rows(df: DataFrame, keys, order, num_ranges: int | None = None) -> D
     """Cut the (key, order) line into balanced contiguous ranges, labelled ``_seg``.
 
     The labelled rows are checkpointed to the session's checkpoint folder:
-    the summary and the rows must see the same labels, and a recomputed range
-    split (after a lost executor, or planned twice) could cut elsewhere.  The
-    checkpoint also ends the lineage of the parse before it.
+    the summary and the rows must see the same labels, and a range split
+    planned twice can cut elsewhere (the sampler re-seeds per shuffle when
+    it resamples a large partition).  Pass an input that is cheap to read
+    twice -- the split samples it before shuffling it.
     """
     n = range_count(df.sparkSession, num_ranges)
     labelled = df.repartitionByRange(n, *keys, *order).withColumn(SEGMENT, F.spark_partition_id())
     if not checkpoint_dir(df.sparkSession):
-        raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) before an ordered replay")
+        raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) before an ordered scan")
     return labelled.checkpoint(eager=True)
 
 
