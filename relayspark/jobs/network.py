@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relayspark.operators.dims import small
 from relayspark import schemas
 from relayspark.functions.protect import decrypt_text, key_from_hex
 from relayspark.jobs.common import HUB, PROTECTION_KEY_HEX, load, output_root
@@ -95,7 +96,7 @@ def peer_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     claims, nodes = load(spark, data_dir, "node_claims", "sync_nodes")
     routes = routing.build_routes(claims, nodes)
     conn = _decrypted_registry(nodes).withColumnRenamed("code", "peer")
-    return routes.join(F.broadcast(conn), "peer", "left").select(
+    return routes.join(small(conn), "peer", "left").select(
         "sender", "peer", "db_host", "db_port", "db_user", "db_name")
 
 

@@ -635,13 +635,26 @@ FROM run_log
 """
 
 ALERT_DIGEST = """
-SELECT node, pass_id, any_value(processor) AS processor, min(ts) AS started, count(*) AS lines,
+SELECT node, pass_id, min(processor) AS processor, min(ts) AS started, count(*) AS lines,
        string_agg(message, chr(10) ORDER BY ts, message) AS message, bool_or(coalesce(failed, false)) AS failed
 FROM (SELECT DISTINCT * FROM run_log) GROUP BY node, pass_id
 """
 
 CATALOG_REFRESH_RUN = REFRESH_SUMMARY
 
+HOT_KEY_REPORT = f"""WITH {_CHANGES},
+pend AS (SELECT * FROM changes WHERE target_range = '1' AND error IS NULL
+         AND destination IN (SELECT code FROM sync_nodes WHERE active = '1')),
+counted AS (SELECT destination, db_name, row_key, count(*) AS changes FROM pend GROUP BY destination, db_name, row_key),
+totals AS (SELECT destination, count(*) AS total FROM pend GROUP BY destination)
+SELECT destination, "rank", db_name, row_key, changes, share FROM (
+    SELECT c.*, row_number() OVER (PARTITION BY destination
+                                   ORDER BY changes DESC, db_name ASC NULLS FIRST, row_key ASC NULLS FIRST) AS "rank",
+           changes / total AS share
+    FROM counted c JOIN totals USING (destination))
+WHERE "rank" <= 5
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "eligible_rows": ELIGIBLE_ROWS,
@@ -697,4 +710,5 @@ BY_JOB = {
     "write_run_log": WRITE_RUN_LOG,
     "split_timestamp": SPLIT_TIMESTAMP,
     "alert_digest": ALERT_DIGEST,
+    "hot_key_report": HOT_KEY_REPORT,
 }

@@ -11,7 +11,7 @@ from relayspark.operators import changes as ch
 from relayspark.operators import replay as rp
 from relayspark.operators import settle
 from relayspark.plans import flows
-from relayspark.plans.inbound import classify_inbound, classify_web, publish, sync_in, web_member
+from relayspark.plans.inbound import classify_inbound, classify_network, publish, sync_in, web_member
 from relayspark.plans.runs import read_member, read_output, run_publish, run_sync_in
 from relayspark.sources.queue import with_origin
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
@@ -71,9 +71,8 @@ def sync_in_member_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def node_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applied, not-found and failed changes per node after one inbound and one web pass."""
     queue, member, nodes = load(spark, data_dir, "change_queue", "member_rows", "sync_nodes")
-    inbound = classify_inbound(queue, member, nodes).select("destination", "outcome")
-    web = classify_web(queue, web_member(member, nodes), nodes).select("destination", "outcome")
-    return inbound.unionByName(web).groupBy("destination", "outcome").agg(F.count(F.lit(1)).alias("count"))
+    outcomes = classify_network(queue, member, nodes)
+    return outcomes.groupBy("destination", "outcome").agg(F.count(F.lit(1)).alias("count"))
 
 
 def acknowledge_settled(spark: SparkSession, data_dir: str) -> DataFrame:

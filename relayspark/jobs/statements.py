@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relayspark.operators.dims import small
 from relayspark import schemas
 from relayspark.functions.statements import assignments_map, literal_text, parse_statement_columns
 from relayspark.functions.templates import strip_backslashes, unescape_for_role, with_rendered
@@ -60,7 +61,7 @@ def outbound_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queued row for the hub's peers, as sent: unparked, any range."""
     queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
     peers = ch.active_codes(nodes, ("C",)).select("destination")
-    rows = q.distinct_changes(queue).join(F.broadcast(peers), "destination", "left_semi")
+    rows = q.distinct_changes(queue).join(small(peers), "destination", "left_semi")
     return ch.outbound_projection(rows)
 
 
@@ -77,7 +78,7 @@ def render_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def unescape_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rendered statements as each destination's database receives them."""
     queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
-    roles = F.broadcast(nodes.select(F.col("code").alias("destination"), "role").dropDuplicates(["destination"]))
+    roles = small(nodes.select(F.col("code").alias("destination"), "role").dropDuplicates(["destination"]))
     r = _rendered(queue).filter("render_valid").join(roles, "destination", "left")
     return r.select("origin", "seq", "destination", unescape_for_role(F.col("rendered"), F.col("role")).alias("statement"))
 
@@ -152,3 +153,19 @@ def split_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     log = load(spark, data_dir, "run_log")
     return log.select("processor", "pass_id", "ts", date_text(F.col("ts")).alias("log_date"),
                       time_text(F.col("ts")).alias("log_time"))
+
+
+def replay_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per destination, how late changes reach the queue after their transaction time."""
+    queue = load(spark, data_dir, "change_queue")
+    changes = q.distinct_changes(queue, ["destination", "tran_date", "tran_time", "created_at"])
+    return reports.replay_lag(changes).select(
+        "destination", "changes", "timed", "late", "max_lag_seconds", "p50_lag_seconds", "p95_lag_seconds")
+
+
+def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member keys holding the most pending changes at each active node."""
+    queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
+    changes = q.distinct_changes(queue, ["destination", "db_name", "row_key", "target_range", "error"])
+    pending = ch.pending_changes(changes, ch.active_codes(nodes).select("destination"))
+    return reports.hot_keys(pending).select("destination", "rank", "db_name", "row_key", "changes", "share")

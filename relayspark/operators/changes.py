@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relayspark.operators.dims import small
 from relayspark import schemas
 
 
@@ -35,7 +36,7 @@ def pending_changes(changes: DataFrame, destinations: DataFrame) -> DataFrame:
     registry (one row per node), so Spark broadcasts it; the join is a
     map-side filter on the queue.
     """
-    dests = F.broadcast(destinations)
+    dests = small(destinations)
     return changes.filter(is_pending()).join(dests, "destination", "left_semi")
 
 

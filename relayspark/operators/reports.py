@@ -7,7 +7,7 @@ of the data in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayspark.operators.changes import is_pending
@@ -67,7 +67,7 @@ def alert_digest(run_log: DataFrame) -> DataFrame:
     """
     rows = run_log.dropDuplicates()
     return rows.groupBy("node", "pass_id").agg(
-        F.first("processor").alias("processor"),
+        F.min("processor").alias("processor"),
         F.min("ts").alias("started"),
         F.count(F.lit(1)).alias("lines"),
         F.array_join(
@@ -76,3 +76,52 @@ def alert_digest(run_log: DataFrame) -> DataFrame:
         ).alias("message"),
         F.bool_or(F.coalesce(F.col("failed"), F.lit(False))).alias("failed"),
     )
+
+
+def replay_lag(changes: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per destination, how long after its transaction time a change reached the queue.
+
+    A change's lag is ``created_at`` minus ``tran_date tran_time`` in
+    seconds; rows whose times do not parse are counted but not timed.  Late
+    changes (lag of at least ``late_after_seconds``) are the ones an
+    arrival-batched replay applies after newer changes.  The quantiles are
+    approximate sketches, merged map-side like the counts.
+    """
+    tran = F.try_to_timestamp(F.concat_ws(" ", F.col("tran_date"), F.col("tran_time")),
+                              F.lit("yyyy-MM-dd HH:mm:ss"))
+    made = F.try_to_timestamp(F.col("created_at"), F.lit("yyyy-MM-dd HH:mm:ss"))
+    lag = (F.unix_timestamp(made) - F.unix_timestamp(tran)).alias("lag")
+    timed = changes.select("destination", lag)
+    return timed.groupBy("destination").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.count("lag").alias("timed"),
+        F.count_if(F.col("lag") >= late_after_seconds).alias("late"),
+        F.max("lag").cast("bigint").alias("max_lag_seconds"),
+        F.percentile_approx("lag", 0.5).cast("bigint").alias("p50_lag_seconds"),
+        F.percentile_approx("lag", 0.95).cast("bigint").alias("p95_lag_seconds"),
+    )
+
+
+def hot_keys(changes: DataFrame, top: int = 5, buckets: int = 64) -> DataFrame:
+    """The ``top`` member keys of each destination by number of changes, exactly.
+
+    Counting per key is a partial aggregate.  Ranking all keys of a busy
+    destination in one window would put them in one task, so keys are first
+    ranked within ``buckets`` hash buckets per destination; every key of the
+    overall top is in its bucket's top, so ranking the few bucket winners per
+    destination gives the exact answer.  Ties go to the smaller database name
+    and key.
+    """
+    counts = changes.groupBy("destination", "db_name", "row_key").agg(F.count(F.lit(1)).alias("changes"))
+    totals = changes.groupBy("destination").agg(F.count(F.lit(1)).alias("_total"))
+    order = [F.col("changes").desc(), F.col("db_name").asc_nulls_first(), F.col("row_key").asc_nulls_first()]
+    bucket = F.pmod(F.xxhash64("db_name", "row_key"), F.lit(buckets))
+    local = Window.partitionBy("destination", "_bucket").orderBy(*order)
+    winners = (counts.withColumn("_bucket", bucket)
+               .withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= top))
+    overall = Window.partitionBy("destination").orderBy(*order)
+    ranked = winners.withColumn("rank", F.row_number().over(overall).cast("bigint")).filter(F.col("rank") <= top)
+    return ranked.join(totals, "destination").select(
+        "destination", "rank", "db_name", "row_key", "changes",
+        (F.col("changes") / F.col("_total")).alias("share"),
+    )

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relayspark.operators.dims import small
 from relayspark.functions.keys import host_key, host_key_loose
 
 OUTCOMES = ("forwarded", "held", "unrouted", "local")
@@ -30,7 +31,7 @@ def _active(nodes: DataFrame) -> DataFrame:
 
 def senders(claims: DataFrame, nodes: DataFrame) -> DataFrame:
     """Controller claims whose code is an active registry node of the same role."""
-    act = F.broadcast(_active(nodes).select("code", F.col("role").alias("_role")))
+    act = small(_active(nodes).select("code", F.col("role").alias("_role")))
     return (
         claims.filter(F.col("profile") == "controller")
         .join(act, "code")
@@ -42,7 +43,7 @@ def senders(claims: DataFrame, nodes: DataFrame) -> DataFrame:
 def build_routes(claims: DataFrame, nodes: DataFrame) -> DataFrame:
     """One row per (sender, peer) with the peer's role and reachability."""
     snd = senders(claims, nodes)
-    peers = F.broadcast(_active(nodes).select(
+    peers = small(_active(nodes).select(
         F.col("code").alias("peer"), F.col("role").alias("peer_role"),
         F.col("hostname").alias("peer_host"), "reachable",
     ))
@@ -82,8 +83,8 @@ def route_changes(changes: DataFrame, routes: DataFrame, nodes: DataFrame,
     node whose queue is being drained.  ``reachable_override`` replaces the
     registry's reachability (``True`` after an outage is over).
     """
-    roles = F.broadcast(nodes.select(F.col("code").alias("_node"), F.col("role").alias("_sender_role")))
-    dest_roles = F.broadcast(_active(nodes).select(F.col("code").alias("destination"),
+    roles = small(nodes.select(F.col("code").alias("_node"), F.col("role").alias("_sender_role")))
+    dest_roles = small(_active(nodes).select(F.col("code").alias("destination"),
                                                    F.col("role").alias("_dest_role")))
     r = routes.select(F.col("sender").alias("_rs"), F.col("peer").alias("_rp"), F.col("reachable").alias("_reach"))
     if reachable_override is not None:
@@ -92,7 +93,7 @@ def route_changes(changes: DataFrame, routes: DataFrame, nodes: DataFrame,
     df = changes.withColumn("_sender", sender_col)
     df = df.join(roles, F.col("_sender") == F.col("_node"), "left").drop("_node")
     df = df.join(dest_roles, "destination", "left")
-    df = df.join(F.broadcast(r), (F.col("_sender") == F.col("_rs")) & (F.col("destination") == F.col("_rp")), "left")
+    df = df.join(small(r), (F.col("_sender") == F.col("_rs")) & (F.col("destination") == F.col("_rp")), "left")
     outcome = _route_outcome(F.col("_sender"), F.col("_sender_role"), F.col("_dest_role"),
                              F.col("_rp").isNotNull(), F.col("_reach"))
     return df.withColumn("outcome", outcome).drop("_sender", "_sender_role", "_dest_role", "_rs", "_rp", "_reach")
@@ -113,9 +114,9 @@ def verify_nodes(claims: DataFrame, nodes: DataFrame) -> DataFrame:
     ignoring case).  Otherwise ``verified``.
     """
     act = _active(nodes)
-    local = F.broadcast(act.select(F.col("code").alias("_lcode"), F.col("role").alias("_lrole"),
+    local = small(act.select(F.col("code").alias("_lcode"), F.col("role").alias("_lrole"),
                                    F.col("hostname").alias("_lhost")))
-    up = F.broadcast(act.select(F.col("code").alias("_ucode"), F.col("role").alias("_urole"),
+    up = small(act.select(F.col("code").alias("_ucode"), F.col("role").alias("_urole"),
                                 F.col("hostname").alias("_uhost")))
     profile = F.col("profile")
     role_bound = profile.isin("controller", "inbound")

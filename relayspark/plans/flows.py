@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relayspark.operators.dims import small
 from relayspark import schemas
 from relayspark.operators.changes import active_codes
 from relayspark.operators.replay import apply_changes
@@ -123,7 +124,7 @@ def relay_to_web(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims:
     publish outcome.
     """
     web = active_codes(nodes, ("R",)).select("destination")
-    to_web = distinct_changes(queue).join(F.broadcast(web), "destination", "left_semi")
+    to_web = distinct_changes(queue).join(small(web), "destination", "left_semi")
     routes = build_routes(claims, nodes)
     routed = route_changes(to_web, routes, nodes)
     at_hub = routed.filter(F.col("outcome").isin("forwarded", "local")).drop("outcome")

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relayspark.operators.dims import small
 from relayspark.functions.templates import strip_backslashes, unescape_for_role
 from relayspark.operators.changes import active_codes, pending_changes
 from relayspark.operators.replay import apply_changes, classify_parsed, parse_changes
@@ -38,7 +39,7 @@ def inbound_destinations(nodes: DataFrame, roles=INBOUND_ROLES) -> DataFrame:
 def pending_for(queue: DataFrame, destinations: DataFrame) -> DataFrame:
     """Pending queue rows at the given destinations, with each node's role."""
     return pending_changes(with_origin(queue), destinations.select("destination")).join(
-        F.broadcast(destinations.select("destination", "role")), "destination", "left"
+        small(destinations.select("destination", "role")), "destination", "left"
     )
 
 
@@ -64,6 +65,25 @@ def classify_web(queue: DataFrame, member: DataFrame, nodes: DataFrame,
     return classify_parsed(parsed, member)
 
 
+def rewrite_for_role(text, role):
+    """The text each node's database receives: web nodes strip backslashes,
+    branches collapse doubled apostrophes, the hub takes it as rendered."""
+    return F.when(F.coalesce(role == "R", F.lit(False)), strip_backslashes(text)).otherwise(
+        unescape_for_role(text, role))
+
+
+def classify_network(queue: DataFrame, member: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Outcomes of the inbound pass and the web pass together, in one ordered scan.
+
+    The replay key includes the destination, so hub, branch and web changes
+    never meet; each keeps the rewrite of its own node's database.
+    """
+    dests = active_codes(nodes, INBOUND_ROLES + WEB_ROLES)
+    pending = pending_for(queue, dests)
+    parsed = parse_changes(pending, rewrite=lambda t: rewrite_for_role(t, F.col("role")))
+    return classify_parsed(parsed, member)
+
+
 @dataclass
 class PassResult:
     """Everything one pass produces; each frame is computed lazily."""
@@ -95,7 +115,7 @@ def sync_in(queue: DataFrame, member: DataFrame, nodes: DataFrame,
 def web_member(member: DataFrame, nodes: DataFrame) -> DataFrame:
     """The member copies held at active web consumers."""
     dests = active_codes(nodes, WEB_ROLES).select("destination")
-    return member.join(F.broadcast(dests), "destination", "left_semi")
+    return member.join(small(dests), "destination", "left_semi")
 
 
 def publish(queue: DataFrame, member: DataFrame, nodes: DataFrame, pass_id: int = 1,

@@ -19,7 +19,7 @@ def job(name: str):
     """The job function called ``name``."""
     for module in JOB_MODULES:
         fn = getattr(module, name, None)
-        if callable(fn):
+        if callable(fn) and fn.__module__ == module.__name__:
             return fn
     raise KeyError(name)
 
@@ -27,6 +27,8 @@ def job(name: str):
 def norm(v):
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.01")))
+    if isinstance(v, float):
+        return round(v, 9)
     if isinstance(v, (datetime.datetime, datetime.date)):
         return v.isoformat()
     if isinstance(v, dict):
