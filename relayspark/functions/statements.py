@@ -45,7 +45,7 @@ DELETE_FORM = (
 )
 
 _LITERAL_SCAN = rf"(?i)({LITERAL})"
-_ASSIGN_SCAN = rf"(?i)({_NAME})\s*=\s*({LITERAL})"
+_ASSIGN_SCAN = rf"(?i)\b(\w++)\s*+=\s*+({LITERAL})"
 
 
 def literal_text(lit: Column) -> Column:

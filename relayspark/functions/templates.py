@@ -51,10 +51,20 @@ def with_rendered(df: DataFrame, statement: str = "statement", db_name: str = "d
     """Add the render of ``statement`` as two columns, scanning the text once."""
     df = df.withColumn("_tokens", template_tokens(F.col(statement)))
     r = render_template(F.col(statement), F.col(db_name), F.col("_tokens"))
-    df = df.withColumn("_render", r)
-    return df.withColumns({valid: F.col("_render.valid"), rendered: F.col("_render.rendered")}).drop(
-        "_tokens", "_render"
-    )
+    # Emit the render through a generator so it is computed once per row:
+    # otherwise the optimizer may inline it into every expression that reads it.
+    out = df.select("*", F.inline(F.array(r.alias("_render"))))
+    return out.withColumnsRenamed({"valid": valid, "rendered": rendered}).drop("_tokens")
+
+
+def materialize(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``column`` computed once per row, whatever reads it later.
+
+    The value passes through a generator, which the optimizer does not
+    inline into the expressions that consume it.
+    """
+    others = [c for c in df.columns if c != column]
+    return df.select(*others, F.inline(F.array(F.struct(F.col(column).alias(column)))))
 
 
 def collapse_quotes(text: Column) -> Column:

@@ -30,7 +30,7 @@ from relayspark.functions.statements import (
     literal_text,
     parse_statement_columns,
 )
-from relayspark.functions.templates import with_rendered
+from relayspark.functions.templates import materialize, with_rendered
 from relayspark.operators.scan import is_repeat_of_previous, last_state_before
 
 KEY = schemas.MEMBER_KEY
@@ -72,7 +72,7 @@ def parse_changes(changes: DataFrame, rewrite=None) -> DataFrame:
     """
     df = with_rendered(changes, valid="_rvalid", rendered="_text")
     if rewrite is not None:
-        df = df.withColumn("_text", rewrite(F.col("_text")))
+        df = materialize(df.withColumn("_text", rewrite(F.col("_text"))), "_text")
     df = parse_statement_columns(df, "_text", prefix="_p_")
     df = df.select(
         *[c for c in changes.columns],
