@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark import schemas
+from relayspark.operators.replay import apply_changes
 from relayspark.plans.inbound import OUTCOME_COLUMNS, publish, sync_in
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
 
@@ -29,6 +30,17 @@ def member_table(spark: SparkSession, root: str, base: DataFrame) -> VersionedTa
     return VersionedTable(spark, f"{root}/member", base.select(*schemas.MEMBER_ROWS.fieldNames()))
 
 
+def commit_changed(members: VersionedTable, current: DataFrame, outcomes: DataFrame, batch_id) -> bool:
+    """Write the member copies of the destinations a pass changed, as batch ``batch_id``.
+
+    Only those destinations get a new version, so only their rows are read
+    and merged with the applied changes; the others keep their stored files.
+    """
+    changed = changed_destinations(outcomes)
+    touched = current.filter(F.col("destination").isin(changed)) if changed else current.limit(0)
+    return members.commit(apply_changes(touched, outcomes), changed, batch_id)
+
+
 def run_sync_in(spark: SparkSession, root: str, queue: DataFrame, member_base: DataFrame,
                 nodes: DataFrame, batch_id: int = 0, destinations: DataFrame | None = None) -> DataFrame:
     """Run one inbound pass and persist its outputs; returns the outcomes as written."""
@@ -40,7 +52,7 @@ def run_sync_in(spark: SparkSession, root: str, queue: DataFrame, member_base: D
         outcomes = result.outcomes.select(*OUTCOME_COLUMNS)
         AppendTable(spark, f"{root}/archive").append(result.side, batch_id)
         AppendTable(spark, f"{root}/queue").append(result.queue, batch_id)
-        members.commit(result.member, changed_destinations(result.outcomes), batch_id)
+        commit_changed(members, current, result.outcomes, batch_id)
         outcomes_table.append(outcomes, batch_id)
     return outcomes_table.read()
 
@@ -55,7 +67,7 @@ def run_publish(spark: SparkSession, root: str, queue: DataFrame, member_base: D
         result = publish(queue, current, nodes, pass_id, persist=True)
         AppendTable(spark, f"{root}/ledger").append(result.side, batch_id)
         AppendTable(spark, f"{root}/queue").append(result.queue, batch_id)
-        members.commit(result.member, changed_destinations(result.outcomes), batch_id)
+        commit_changed(members, current, result.outcomes, batch_id)
         outcomes_table.append(result.outcomes.select(*OUTCOME_COLUMNS), batch_id)
     return outcomes_table.read()
 

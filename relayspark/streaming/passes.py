@@ -9,10 +9,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from relayspark import schemas
 from relayspark.plans.inbound import publish, web_member
 from relayspark.plans.outbound import sync_out
-from relayspark.plans.runs import run_sync_in
+from relayspark.plans.runs import commit_changed, run_sync_in
 from relayspark.sources.queue import with_origin
-from relayspark.operators.replay import apply_changes
-from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
+from relayspark.sources.sinks import AppendTable, VersionedTable
 
 # Queue rows carried from one batch to the next, tagged with the batch that carried them.
 CARRIED = StructType(schemas.CHANGE_QUEUE.fields + [StructField("batch", LongType())])
@@ -134,7 +133,7 @@ def stream_publish(spark: SparkSession, stream: DataFrame, member: DataFrame, no
         still = rows.join(failed, ["origin", "seq"], "left_semi").dropDuplicates(["seq"])
         pending_t.append(still.select(*schemas.QUEUE_COLUMNS).withColumn("batch", F.lit(batch_id).cast("bigint")),
                          batch_id)
-        web_t.commit(apply_changes(current, result.outcomes), changed_destinations(result.outcomes), batch_id)
+        commit_changed(web_t, current, result.outcomes, batch_id)
         outcomes_t.append(result.outcomes.select("origin", "seq", "destination", "row_key", "outcome",
                                                  F.lit(batch_id).cast("bigint").alias("batch")), batch_id)
 
