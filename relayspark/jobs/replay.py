@@ -146,3 +146,16 @@ def verified_sync_in(spark: SparkSession, data_dir: str) -> DataFrame:
     AppendTable(spark, output_root(spark, "run_log")).append(
         flows.failed_verification_log(claims, nodes), batch_id=1, partition_by=["processor"])
     return flows.verified_sync_in(queue, member, nodes, claims).select(*OUTCOME_COLUMNS)
+
+
+def arrival_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Member keys whose copy ends differently when the queue is replayed by arrival day.
+
+    Compares the member table after one inbound pass in transaction order
+    with the table after the arrival-batched passes: what late changes cost.
+    """
+    queue, member, nodes = load(spark, data_dir, "change_queue", "member_rows", "sync_nodes")
+    by_time = rp.apply_changes(member, classify_inbound(queue, member, nodes).checkpoint(eager=True))
+    _, by_arrival = flows.arrival_batched_sync_in(queue, member, nodes)
+    return flows.order_effects(by_time, by_arrival).select(
+        "destination", "db_name", "row_key", "by_time_present", "by_arrival_present", "differing")

@@ -168,3 +168,28 @@ def sync_cycle(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: Da
         F.when(F.col("route_outcome").isin("forwarded", "local"), F.lit("not_run")).otherwise(F.col("route_outcome")),
     )
     return out.select("origin", "seq", "source", "destination", "route_outcome", final.alias("final_outcome"))
+
+
+def order_effects(by_time: DataFrame, by_arrival: DataFrame) -> DataFrame:
+    """Member keys whose copy differs between two replays of the same queue.
+
+    One full outer join on the member key; a key is reported when it exists
+    in only one result or when any value column differs (nulls compare
+    equal).  ``differing`` names the columns that differ.
+    """
+    values = schemas.MEMBER_VALUE_COLUMNS
+    a = by_time.select(*schemas.MEMBER_KEY, *[F.col(c).alias(f"_t_{c}") for c in values],
+                       F.lit(True).alias("_t"))
+    b = by_arrival.select(*schemas.MEMBER_KEY, *[F.col(c).alias(f"_a_{c}") for c in values],
+                          F.lit(True).alias("_a"))
+    joined = a.join(b, schemas.MEMBER_KEY, "full_outer")
+    both = F.col("_t").isNotNull() & F.col("_a").isNotNull()
+    differing = F.array_compact(F.array(*[
+        F.when(both & ~F.col(f"_t_{c}").eqNullSafe(F.col(f"_a_{c}")), F.lit(c)) for c in values]))
+    out = joined.select(
+        *schemas.MEMBER_KEY,
+        F.col("_t").isNotNull().alias("by_time_present"),
+        F.col("_a").isNotNull().alias("by_arrival_present"),
+        differing.alias("differing"),
+    )
+    return out.filter((F.col("by_time_present") != F.col("by_arrival_present")) | (F.size("differing") > 0))
