@@ -47,8 +47,9 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
     ("proprietary", "all rights reserved", ["all rights reserved"]),
 ]
-# Rarest words of a template that the index holds, and the least share of a notice's words that must agree.
-RARE_WORDS = 3
+# Rarest words of a template that the index holds, without those that every fourth document has, and the least
+# share of a notice's words that must agree.
+RARE_WORDS = 8
 LEAST_SHARE = 0.5
 
 # Everything below "0", between "9" and "a" (capitals lower-cased) and above "z" in ASCII separates words.
@@ -95,7 +96,8 @@ class NoticeIndex:
         self.idf = {w: idf(w) for _, words, _, _ in self.templates for w in words}
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for t, (_, words, _, whole) in enumerate(self.templates):
-            rarest = sorted(set(words), key=lambda w: (-self.idf[w], w))[: 1 if whole else rare_words]
+            first, *more = sorted(set(words), key=lambda w: (-self.idf[w], w))[: 1 if whole else rare_words]
+            rarest = {first, *(w for w in more if 4 * frequencies.get(w, 0) <= documents)}
             for place, word in enumerate(words):
                 if word in rarest:
                     self.postings[word].append((t, place))

@@ -31,9 +31,9 @@ def test_notices_need_their_key_phrase(spark):
     bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
     gpl = "This work is licensed under the GNU General Public License, version 3."
     texts = [f"// {bsd} following conditions are met:", gpl, gpl.replace("version 3", "whatever"), "a b c " * 50 + bsd,
-             "redistribution of binary forms", "the use of source and binary"]
+             "redistribution of binary forms", "the use of source and binary"] + ["plain words"] * 12
     labels = {r["doc_id"]: list(r["labels"]) for r in licenses.scan_licenses(frame(spark, texts)).collect()}
-    assert labels == {0: ["bsd"], 1: ["gpl-3"], 2: [], 3: ["bsd"], 4: [], 5: []}
+    assert {i: found for i, found in labels.items() if found} == {0: ["bsd"], 1: ["gpl-3"], 3: ["bsd"]}
 
 
 def test_empty_table(spark):
