@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +11,8 @@ def fold(folds: int, doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, value: int, most: int) -> pd.DataFrame:
-    """Up to ``most`` texts whose ``label`` is ``value``, chosen by a hash of the doc_id.
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, value: int, most: int) -> DataFrame:
+    """``doc_id`` and ``text`` of up to ``most`` documents whose ``label`` is ``value``, chosen by a hash of the doc_id.
 
     A doc_id with contradicting labels, or without one, is not used.  The bound is
     on what the classifier learns from; scoring covers every row.
@@ -22,5 +21,4 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, value: int, m
            .agg(F.min(label).alias("low"), F.max(label).alias("high")).filter((F.col("low") == value) & (F.col("high") == value))
            .select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     # At most `most` ids, so this side is small by construction.
-    texts = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(ids), "doc_id")
-    return texts.toPandas().sort_values(["doc_id", "text"], ignore_index=True)
+    return docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(ids), "doc_id")

@@ -107,6 +107,18 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 8
     return QualityModel(edges, weights.reshape(width, BINS), float(bias))
 
 
+def _measured(texts: DataFrame) -> np.ndarray:
+    """Measures of a bounded sample, taken where the texts are: only the numbers come to the driver."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "measures": [measures(t) for t in batch["text"]]})
+
+    found = texts.mapInPandas(run, "doc_id bigint, measures array<double>").toPandas()
+    rows = sorted(zip(found["doc_id"], map(tuple, found["measures"])))
+    return np.array([m for _, m in rows]).reshape(len(rows), len(measures("")))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS,
                 unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel:
     """Train on trusted good documents of ``labels`` and unlabelled documents of ``docs``.
@@ -114,13 +126,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS,
     The class prior is estimated as the share of good ones among all given
     labels; single bad labels are not learnt from.
     """
-    good = labelled_texts(docs, labels, "quality", 1, good_rows)["text"]
+    good = labelled_texts(docs, labels, "quality", 1, good_rows)
     prior = labels.agg(F.avg("quality")).first()[0] or 0.5
     # The hash decides which rows, so the sample is spread over the whole corpus and reruns agree.
-    rest = (docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id")
-            .limit(unlabelled_rows).select("text").toPandas()["text"])
-    table = lambda texts: np.array([measures(t) for t in texts]).reshape(len(texts), len(measures("")))
-    return train(table(good), table(rest), min(0.99, float(prior)))
+    chosen = (docs.select("doc_id").filter("doc_id is not null").distinct()
+              .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled_rows))
+    rest = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return train(_measured(good), _measured(rest), min(0.99, float(prior)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

@@ -150,7 +150,8 @@ def train(texts: list[str], toxic: np.ndarray, epochs: int = 20, whole: int = 4,
 def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROWS,
                  clean_rows: int = CLEAN_ROWS) -> ToxicModel:
     """Train on up to ``toxic_rows`` and ``clean_rows`` labelled documents."""
-    found = [labelled_texts(docs, labels, "toxic", value, most) for value, most in ((1, toxic_rows), (0, clean_rows))]
+    found = [labelled_texts(docs, labels, "toxic", value, most).toPandas().sort_values(["doc_id", "text"])
+             for value, most in ((1, toxic_rows), (0, clean_rows))]
     both = pd.concat(found, ignore_index=True)
     return train(list(both["text"]), np.repeat([True, False], [len(f) for f in found]))
 
