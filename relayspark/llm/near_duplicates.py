@@ -9,14 +9,15 @@ which bounds an overlap by a union of tokens before it looks closer:
    document sends the part of its shingles that must hold common ones (those
    with the smallest hashes) to buckets, which count the shared ones.
 2. The documents left are sorted by a minimum hash, so that similar ones stand
-   together, and cut into groups.  The matrix of tokens and groups says how many
-   of a document's tokens each other group's union holds; only groups with enough
-   of them are opened for it.
-3. In an opened group the document is compared with every member at once, and
-   links are written as a forest of edges, never as all pairs.
-
-Equal shingle sets are one class throughout, and a group has a fixed size, so
-a third of all rows being copies of one text adds no work to one task.
+   together, and neighbours are compared.  A few such rounds with other hashes
+   join most similar documents into groups.
+3. The matrix of tokens and groups says which of a document's tokens the union of
+   any other group holds.  Only groups that can hold enough of them are opened for
+   it, and it is compared with all their members, so no link is missed.
+
+Equal shingle sets are one class throughout.  Of two groups the members of the
+smaller one visit the larger, large groups are opened in parts, and links are
+written as a forest of edges, never as all pairs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayspark.llm.common import partitions, stored
@@ -35,9 +36,12 @@ from relayspark.llm.components import connected_components
 
 WORDS = 5
 PERCENT = 80
-# Documents in a group of the matrix, and visitors compared with it in one task.
+# Neighbours, or members of a part of a group, that are compared at once; visitors of one part; rounds of sorting.
 GROUP_ROWS = 256
 VISITORS = 2048
+ROUNDS = 3
+# Documents whose shingles are sent to the buckets together.
+BATCH = 2500
 
 _LOWER = bytes(range(256)).lower()
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -103,7 +107,7 @@ def _profiles(buckets: int, words: int, percent: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in (part[a : a + BATCH] for part in batches for a in range(0, len(part), BATCH)):
             sizes, contents, owners, prefixes = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
@@ -150,67 +154,91 @@ def _postings(owners: np.ndarray, prefixes: list[np.ndarray], buckets: int) -> p
         ["doc_id", "size", "content", "bucket", "owners", "counts", "tokens"]]
 
 
-def _known_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _dealt(owners: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
+    """Counts of classes, packed by the part of the classes that sums them."""
+    owners, counts = owners[counts > 0], counts[counts > 0].astype("u4")
+    part = (_mix(owners.view(_U)) % _U(parts)).astype(int)
+    order = np.argsort(part, kind="stable")
+    owners, counts, part = owners[order], counts[order], part[order]
+    cuts = np.flatnonzero(np.diff(part, prepend=-1, append=parts)) if len(part) else np.zeros(1, int)
+    return pd.DataFrame([(int(part[a]), owners[a:b].tobytes(), counts[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])],
+                        columns=["part", "owners", "counts"])
+
+
+def _known_counts(parts: int):
     """The counts that were complete within a batch."""
-    for batch in batches:
-        for owners, counts in zip(batch["owners"], batch["counts"]):
-            yield pd.DataFrame({"content": np.frombuffer(owners, "i8"), "shared": np.frombuffer(counts, "u4").astype("i8")})
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for owners, counts in zip(batch["owners"], batch["counts"]):
+                yield _dealt(np.frombuffer(owners, "i8"), np.frombuffer(counts, "u4"), parts)
+
+    return run
 
-def _shared_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For the buckets of one partition, how many shingles of each class another class holds too."""
-    rows = [r for batch in batches for r in batch.itertuples(index=False)]
-    if not rows:
-        return
-    tokens = np.concatenate([np.frombuffer(r.tokens, "u4") for r in rows])
-    owners = np.concatenate([np.repeat(np.frombuffer(r.owners, "i8"), np.frombuffer(r.counts, "u4")) for r in rows])
-    order = np.argsort(tokens, kind="stable")
-    tokens, owners = tokens[order], owners[order]
-    starts = np.flatnonzero(np.diff(tokens, prepend=tokens[0] ^ np.uint32(1)))
-    lengths = np.diff(starts, append=len(tokens))
-    mixed = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
-    found, counts = np.unique(owners[np.repeat(mixed, lengths)], return_counts=True)
-    yield pd.DataFrame({"content": found, "shared": counts})[found != 0]
 
+def _shared_counts(parts: int):
+    """For the buckets of one partition, how many shingles of each class another class holds too."""
 
-def _sets(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingle_set(text, words) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "near": [int(_mix(s).min() >> _U(1)) for s in sets],
-                                "tokens": [s.tobytes() for s in sets]})
+        rows = [r for batch in batches for r in batch.itertuples(index=False)]
+        if not rows:
+            return
+        tokens = np.concatenate([np.frombuffer(r.tokens, "u4") for r in rows])
+        owners = np.concatenate([np.repeat(np.frombuffer(r.owners, "i8"), np.frombuffer(r.counts, "u4")) for r in rows])
+        order = np.argsort(tokens, kind="stable")
+        tokens, owners = tokens[order], owners[order]
+        starts = np.flatnonzero(np.diff(tokens, prepend=tokens[0] ^ np.uint32(1)))
+        lengths = np.diff(starts, append=len(tokens))
+        mixed = np.minimum.reduceat(owners, starts) != np.maximum.reduceat(owners, starts)
+        found, counts = np.unique(owners[np.repeat(mixed, lengths)], return_counts=True)
+        yield _dealt(found[found != 0], counts[found != 0], parts)
 
     return run
 
 
-def _groups(rows_per_group: int):
-    """Number the sorted rows of a partition in groups."""
+def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One row per class of this part."""
+    rows = [(np.frombuffer(o, "i8"), np.frombuffer(c, "u4")) for batch in batches for o, c in zip(batch["owners"], batch["counts"])]
+    if rows:
+        owners, place = np.unique(np.concatenate([o for o, _ in rows]), return_inverse=True)
+        yield pd.DataFrame({"content": owners, "shared": np.bincount(place, np.concatenate([c for _, c in rows])).astype("i8")})
+
 
+def _sets(words: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        at = 0
         for batch in batches:
-            places = np.arange(at, at + len(batch)) // rows_per_group
-            at += len(batch)
-            yield batch.assign(group=batch["part"].astype("i8") * (1 << 32) + places)[["group", "id", "tokens"]]
+            sets = [shingle_set(text, words) for text in batch["text"]]
+            near = [[int(_mix(s + _U(k)).min() >> _U(1)) for k in range(ROUNDS)] for s in sets]
+            yield pd.DataFrame({"id": batch["id"], "near": near, "tokens": [s.tobytes() for s in sets]})
 
     return run
 
 
-def _matrix(percent: int):
-    """The prefix shingles of each set, with what a group's union must hold of them."""
+def _neighbours(percent: int, group_rows: int):
+    """Links between neighbours of a sorted partition; the last few of a group meet the next group too."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        link, held = _links(percent), None
         for batch in batches:
-            sizes = np.array([len(t) // 8 for t in batch["tokens"]])
-            prefixes = [np.frombuffer(t, "i8")[: _prefix(n, percent)] for t, n in zip(batch["tokens"], sizes)]
-            of = np.repeat(np.arange(len(batch)), [len(p) for p in prefixes])
-            yield pd.DataFrame({"token": np.concatenate([*prefixes, np.zeros(0, "i8")]),
-                                "group": batch["group"].to_numpy()[of], "id": batch["id"].to_numpy()[of],
-                                "needed": _needed(sizes, percent)[of]})
+            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            while len(held) >= group_rows:
+                yield link(held[:group_rows].assign(visits=False))
+                held = held[group_rows - group_rows // 8 :]
+        if held is not None and len(held):
+            yield link(held.assign(visits=False))
 
     return run
 
 
+def _matrix(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """All shingles of each set with the group it is in."""
+    for batch in batches:
+        tokens = [np.frombuffer(t, "i8") for t in batch["tokens"]]
+        of = np.repeat(np.arange(len(batch)), [len(t) for t in tokens])
+        yield pd.DataFrame({"token": np.concatenate([*tokens, np.zeros(0, "i8")]),
+                            "group": batch["group"].to_numpy()[of], "id": batch["id"].to_numpy()[of]})
+
+
 def _links(percent: int):
     """Compare each visitor, and each member, with all members of one opened group; a forest of links."""
 
@@ -219,6 +247,8 @@ def _links(percent: int):
         sets = [np.frombuffer(t, _U) for t in rows["tokens"]]
         sizes, ids = np.array([len(s) for s in sets]), rows["id"].to_numpy()
         members = int((~rows["visits"]).sum())
+        if not members:
+            return pd.DataFrame({"a": [], "b": []}, dtype="i8")
         inside = np.concatenate(sets[:members])
         union, place = np.unique(inside, return_inverse=True)
         offsets = np.concatenate([[0], np.cumsum(sizes[:members])[:-1]])
@@ -245,11 +275,47 @@ def _links(percent: int):
                 if a != b:
                     root[a] = b
                     links.append((ids[i], ids[j]))
-        return pd.DataFrame(links, columns=["a", "b"])
+        return pd.DataFrame(links, columns=["a", "b"], dtype="i8")
 
     return run
 
 
+def _visits(sets: DataFrame, own: DataFrame, percent: int, group_rows: int) -> DataFrame:
+    """Links between the groups of ``own`` (``id``, ``group``, ``members``, ``size``).
+
+    A document's shingles that no other group holds bound its overlap with all of
+    them.  Of the others the ones that fewest documents hold decide: a partner must
+    hold one of as many as the document can miss, and one more.
+    """
+    grouped = sets.select("id", "tokens").join(own.select("id", "group", "members"), "id")
+    matrix = stored(grouped.mapInPandas(_matrix, "token bigint, group bigint, id bigint"), "token-groups")
+    spread = (matrix.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("holders"))
+              .filter("low <> high").select("token", "holders"))
+    spread = stored(matrix.join(spread, "token"), "spread-tokens")
+    missed = F.col("size") - F.ceil(F.col("size") * percent / 100)
+    room = (spread.groupBy("id").agg(F.count("*").alias("spread")).join(own, "id")
+            .withColumn("room", missed + 1 - (F.col("size") - F.col("spread"))).filter("room > 0")
+            .select("id", "members", "room"))
+    rarest = Window.partitionBy("id").orderBy("holders", "token")
+    chosen = stored(spread.join(room, "id").withColumn("place", F.row_number().over(rarest)).filter("place <= room")
+                    .select("token", "group", "members", "id"), "rare-tokens")
+    union = chosen.select("token", F.col("group").alias("other"), F.col("members").alias("size")).distinct()
+    larger = F.struct("size", "other") > F.struct("members", "group")
+    visits = stored(chosen.join(union, "token").filter(larger)
+                    .select("id", F.col("other").alias("group"), "size").distinct(), "visits")
+    # A large group is opened in parts, and many visitors of one part come in turns.
+    turns = stored(visits.groupBy("group").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("turns")), "turns")
+    parts = lambda size: F.ceil(F.col(size) / group_rows).cast("int")
+    members = (grouped.join(turns, "group").withColumn("part", F.pmod(F.hash("id"), parts("members")))
+               .withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("turns") - 1))).withColumn("visits", F.lit(False)))
+    guests = (visits.join(turns, "group").withColumn("turn", F.pmod(F.hash("id"), F.col("turns")))
+              .withColumn("part", F.explode(F.sequence(F.lit(0), parts("size") - 1))).withColumn("visits", F.lit(True))
+              .join(sets.select("id", "tokens"), "id"))
+    columns = ["group", "part", "turn", "id", "tokens", "visits"]
+    return members.select(columns).union(guests.select(columns)).groupBy("group", "part", "turn").applyInPandas(
+        _links(percent), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                     group_rows: int = GROUP_ROWS) -> DataFrame:
     """For each row its component of documents linked by shingle similarity.
@@ -268,39 +334,34 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
     rows = sent.filter("bucket = -1").select("doc_id", "size", "content")
     classes = (rows.filter("size > 0 and doc_id is not null").groupBy("content", "size")
                .agg(F.min("doc_id").alias("id")))
-    counted = "content bigint, shared bigint"
-    known = sent.filter("bucket = -2").select("owners", "counts").mapInPandas(_known_counts, counted)
+    packed = "part int, owners binary, counts binary"
+    known = sent.filter("bucket = -2").select("owners", "counts").mapInPandas(_known_counts(buckets), packed)
     counts = (sent.filter("bucket >= 0").select("bucket", "owners", "counts", "tokens")
-              .repartition(buckets, "bucket").mapInPandas(_shared_counts, counted).union(known)
-              .groupBy("content").agg(F.sum("shared").alias("shared")))
+              .repartition(buckets, "bucket").mapInPandas(_shared_counts(buckets), packed).union(known)
+              .repartition(buckets, "part").mapInPandas(_summed, "content bigint, shared bigint"))
     needed = F.greatest(F.lit(1), F.ceil(F.ceil(F.col("size") * percent / 100) * (100 - percent) / 100))
     open_ids = stored(classes.join(counts, "content").filter(F.col("shared") >= needed)
                       .select("id", "size", "content").distinct(), "open-classes")
 
     # An id repeated with several texts stands for the class of each; content tells them apart.
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(open_ids.select("id").distinct(), "id")
-    sets = stored(texts.mapInPandas(_sets(words), "id bigint, near bigint, tokens binary"), "shingle-sets")
-    grouped = stored(
-        sets.repartitionByRange(buckets, "near", "id").sortWithinPartitions("near", "id")
-        .withColumn("part", F.spark_partition_id())
-        .mapInPandas(_groups(group_rows), "group bigint, id bigint, tokens binary"), "shingle-groups")
-
-    matrix = grouped.mapInPandas(_matrix(percent), "token bigint, group bigint, id bigint, needed int")
-    spread = (matrix.groupBy("token").agg(F.min("group").alias("first"), F.max("group").alias("last"))
-              .filter("first <> last").select("token"))
-    spread = stored(matrix.join(spread, "token"), "token-groups")
-    held = spread.select("token", F.col("group").alias("other")).distinct()
-    visits = stored(spread.join(held, "token").filter("group <> other").groupBy("id", "other")
-                    .agg(F.count_distinct("token").alias("held"), F.min("needed").alias("needed"))
-                    .filter("held >= needed").select("id", F.col("other").alias("group")), "visits")
-    turns = visits.groupBy("group").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("turns"))
-    members = (grouped.join(turns, "group", "left").withColumn("visits", F.lit(False))
-               .withColumn("turn", F.explode(F.sequence(F.lit(0), F.coalesce("turns", F.lit(1)) - 1))).drop("turns"))
-    guests = (visits.join(grouped.select("id", "tokens"), "id").join(turns, "group").withColumn("visits", F.lit(True))
-              .withColumn("turn", F.expr("pmod(hash(id), turns)")).drop("turns"))
-    links = members.unionByName(guests).groupBy("group", "turn").applyInPandas(_links(percent), "a bigint, b bigint")
-
-    found = connected_components(links)
+    sets = stored(texts.mapInPandas(_sets(words), "id bigint, near array<bigint>, tokens binary"), "shingle-sets")
+    links = None
+    for k in range(ROUNDS):
+        order = [F.col("near")[k], F.col("near")[(k + 1) % ROUNDS], F.col("id")]
+        found = (sets.repartitionByRange(buckets, *order).sortWithinPartitions(*order).select("id", "tokens")
+                 .mapInPandas(_neighbours(percent, group_rows), "a bigint, b bigint"))
+        links = found if links is None else links.union(found)
+    joined = connected_components(links)
+    own = open_ids.groupBy("id").agg(F.max("size").alias("size")).join(joined, "id", "left").select(
+        "id", "size", F.coalesce("component", "id").alias("group"))
+    own = stored(own.join(own.groupBy("group").agg(F.count("*").alias("members")), "group"), "groups")
+    between = _visits(sets, own, percent, group_rows)
+    for end in ("a", "b"):
+        between = between.join(own.select(F.col("id").alias(end), F.col("group").alias(f"group_{end}")), end)
+    merged = connected_components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    found = own.join(merged.withColumnRenamed("id", "group"), "group", "left").select(
+        "id", F.coalesce("component", "group").alias("component"))
     named = classes.join(found, "id", "left").select(
         "content", "size", F.coalesce("component", "id").alias("component"))
     alone = rows.filter("size = 0").withColumn("component", F.col("doc_id"))
