@@ -12,16 +12,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For every id in ``edges`` (``a``, ``b``) the smallest id it is connected to.
 
     Returns ``id`` and ``component``.  Each step joins every node to the
-    neighbour, or itself, with the smallest random rank of that step, and the
-    edges between joined nodes vanish.  Ranks are drawn anew, so also a long
-    chain shrinks by a constant factor each time.  No edges give no rows.
+    neighbour, or itself, with the smallest rank of that step, and the edges between
+    joined nodes vanish.  Ranks are the ids, which ends stars around their smallest
+    id at once, and in every second step random, so that a long chain shrinks by a
+    constant factor too.  No edges give no rows.
     """
     left = stored(edges.select("a", "b").filter("a <> b").distinct(), "graph-edges")
     labels = None
     step = 0
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        rank = lambda c: F.struct(F.xxhash64(F.lit(step), F.col(c)).alias("rank"), F.col(c).alias("id"))
+        drawn = lambda c: F.xxhash64(F.lit(step), F.col(c)) if step % 2 else F.lit(0).cast("bigint")
+        rank = lambda c: F.struct(drawn(c).alias("rank"), F.col(c).alias("id"))
         joined = stored(both.groupBy(F.col("a").alias("id")).agg(F.min(rank("b")).alias("near"))
                         .select("id", F.least(F.col("near"), rank("id"))["id"].alias("label")), "graph-step")
         if labels is None:

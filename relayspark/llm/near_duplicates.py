@@ -260,7 +260,6 @@ def _links(percent: int):
                 i = root[i]
             return i
 
-        links = []
         for i, tokens in enumerate(sets):
             at = np.minimum(np.searchsorted(union, tokens), len(union) - 1)
             held = at[union[at] == tokens]
@@ -271,11 +270,10 @@ def _links(percent: int):
             overlap = np.add.reduceat(mark[place], offsets)
             near = np.flatnonzero(100 * overlap >= percent * (sizes[:members] + sizes[i] - overlap))
             for j in near[near != i]:
-                a, b = top(i), top(int(j))
-                if a != b:
-                    root[a] = b
-                    links.append((ids[i], ids[j]))
-        return pd.DataFrame(links, columns=["a", "b"], dtype="i8")
+                root[top(i)] = top(int(j))
+        # Each joined document with the smallest id of its kind: stars, which the component search ends soonest.
+        first = pd.Series(ids).groupby([top(i) for i in range(len(ids))]).transform("min").to_numpy()
+        return pd.DataFrame({"a": ids, "b": first})[ids != first]
 
     return run
 
