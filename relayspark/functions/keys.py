@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing Unicode white space (space, tab, no-break space, ...).
-_UNICODE_EDGES = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+_UNICODE_EDGES = r"(?U)^\s+|\s+$"
 
 
 def trim_unicode(c: Column) -> Column:

@@ -79,7 +79,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     its own projection, so no expression is copied into its consumers.
     """
     t = F.col(text)
-    head = F.upper(F.substring(F.ltrim(t), 1, 6))
+    head = F.upper(F.regexp_extract(t, r"^\s*+(\w{6})", 1))
     kind = (
         F.when(head.startswith("INSERT") & t.rlike(INSERT_FORM), F.lit("I"))
         .when(head.startswith("UPDATE") & t.rlike(UPDATE_FORM), F.lit("U"))
@@ -111,17 +111,18 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
         .when(k == "D", F.array().cast("array<string>")),
     })
     names, values = F.col("_names"), F.col("_values")
-    # An insert names its key among the columns: take it out of both lists.
+    # An insert names its key among the columns, and an update may set it: take it out of both lists.
     id_at = F.array_position(names, F.lit("id")).cast("int")
     df = df.withColumns({
         "_id_at": id_at,
         "_ids": F.size(names) - F.size(F.array_remove(names, F.lit("id"))),
+        "_unique": F.size(F.array_distinct(names)) == F.size(names),
     })
     at = F.col("_id_at")
     without_id = F.concat(F.slice(values, F.lit(1), at - 1), F.slice(values, at + 1, F.greatest(F.size(values) - at, F.lit(0))))
     df = df.withColumns({
-        "_cols": F.when(k == "I", F.array_remove(names, F.lit("id"))).otherwise(names),
-        "_lits": F.when(k == "I", F.when(at > 0, without_id)).otherwise(values),
+        "_cols": F.array_remove(names, F.lit("id")),
+        "_lits": F.when(at > 0, without_id).otherwise(values),
         "_key": F.when(k == "I", F.try_element_at(values, F.when(at > 0, at))).otherwise(l2),
         "_shape": F.when(
             k == "I", (F.size(names) == F.size(values)) & (F.col("_ids") == 1),
@@ -130,7 +131,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     cols = F.col("_cols")
     valid = F.coalesce(
         F.col("_shape")
-        & (F.size(F.array_distinct(cols)) == F.size(cols))
+        & F.col("_unique")
         & (literal_kind(F.col("_key")) != "null"),
         F.lit(False),
     )
@@ -145,7 +146,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
         F.when(valid, F.col("_lits")).alias(prefix + "literals"),
     )
     df = df.select("*", F.inline(F.array(result)))
-    return df.drop("_kind", "_table", "_list1", "_list2", "_names", "_values", "_id_at", "_ids", "_cols", "_lits",
+    return df.drop("_kind", "_table", "_list1", "_list2", "_names", "_values", "_id_at", "_ids", "_unique", "_cols", "_lits",
                    "_key", "_shape")
 
 

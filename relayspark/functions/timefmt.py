@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 
 def date_text(ts: Column) -> Column:
-    """``yyyy-MM-dd`` of a timestamp, no time-zone shift for TIMESTAMP_NTZ."""
-    return F.date_format(ts, "yyyy-MM-dd")
+    """``yyyy-MM-dd`` of a timestamp.  Taken from its text, so no time zone moves a TIMESTAMP_NTZ."""
+    return F.substring(ts.cast("string"), 1, 10)
 
 
 def time_text(ts: Column) -> Column:
     """``HH:mm:ss`` of a timestamp; fractions of a second are dropped."""
-    return F.date_format(ts, "HH:mm:ss")
+    return F.substring(ts.cast("string"), 12, 8)
 
 
 def in_service_window(date_col: Column, time_col: Column, first_date: str, last_date: str,

@@ -14,19 +14,22 @@ readers; it is never deleted, because the folder came from an earlier run.
 :class:`AppendTable` unions all committed batches (archive, error ledger,
 inboxes, delivered history, run log).  :class:`VersionedTable` keeps a
 table partitioned by destination where each batch rewrites only the
-destinations it changed; a reader takes, per destination, the newest
-committed batch that holds it, so a version being read is never overwritten.
+destinations it changed and names them in its marker; a reader takes, per
+destination, the newest committed batch that changed it, so a version being read
+is never overwritten and a destination left without rows stays empty.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from relayspark.sources.storage import list_dirs, path_exists, write_marker, _fs
+from relayspark.sources.storage import list_dirs, path_exists, read_marker, write_marker, _fs
 
 
 def _batch_name(batch_id) -> str:
@@ -56,8 +59,8 @@ class _Committed:
     def _attempt(self, batch_id) -> str:
         return f"{_batch_name(batch_id)}-{uuid.uuid4().hex[:12]}"
 
-    def _commit(self, attempt: str) -> None:
-        write_marker(self.spark, f"{self.root}/_commits/{attempt}")
+    def _commit(self, attempt: str, text: str = "") -> None:
+        write_marker(self.spark, f"{self.root}/_commits/{attempt}", text)
 
 
 # Partition column naming the write attempt a row of an append table came from.
@@ -79,14 +82,21 @@ class AppendTable(_Committed):
         self._commit(attempt)
         return True
 
-    def read(self, schema=None) -> DataFrame | None:
+    def read(self, schema=None, before=None, last: bool = False) -> DataFrame | None:
         """All committed batches, or None while nothing is committed.
 
+        ``before`` leaves out that batch and later ones, so a batch that runs again
+        does not see what its first run wrote; ``last`` keeps only the newest batch
+        of the rest, even if it has no rows.
+
         Every attempt is a ``write_attempt=...`` partition of one table, so
         the committed attempts are read in one scan however many there are.
         """
         base = f"{self.root}/_data"
-        paths = [f"{base}/{ATTEMPT}={a}" for a in self.commits().values()]
+        found = sorted(self.commits().items())
+        if before is not None:
+            found = [(batch, a) for batch, a in found if batch < _batch_name(before)]
+        paths = [f"{base}/{ATTEMPT}={a}" for _, a in (found[-1:] if last else found)]
         if not paths:
             return None
         if schema is not None:
@@ -110,8 +120,11 @@ class VersionedTable(_Committed):
         self.base = base
         self.partition_column = partition_column
 
-    def _latest_paths(self, before=None) -> dict[str, str]:
-        """destination value -> folder of its newest committed version (older than ``before``)."""
+    def _latest_paths(self, before=None) -> dict[str, str | None]:
+        """destination value -> folder of its newest committed version (older than ``before``).
+
+        None stands for a version without rows.
+        """
         latest = {}
         prefix = f"{self.partition_column}="
         limit = _batch_name(before) if before is not None else None
@@ -119,9 +132,10 @@ class VersionedTable(_Committed):
             if limit is not None and batch >= limit:
                 continue
             folder = f"{self.root}/_data/{attempt}"
-            for part in list_dirs(self.spark, folder):
-                if part.startswith(prefix):
-                    latest[part[len(prefix):]] = f"{folder}/{part}"
+            written = {unquote(part[len(prefix):]): f"{folder}/{part}"
+                       for part in list_dirs(self.spark, folder) if part.startswith(prefix)}
+            for value in json.loads(read_marker(self.spark, f"{self.root}/_commits/{attempt}")):
+                latest[value] = written.get(value)
         return latest
 
     def read(self, before=None) -> DataFrame:
@@ -131,6 +145,8 @@ class VersionedTable(_Committed):
         if latest:
             cols = self.base.columns if self.base is not None else None
             for value, path in sorted(latest.items()):
+                if path is None:
+                    continue
                 part = self.spark.read.parquet(path).withColumn(self.partition_column, F.lit(value))
                 frames.append(part.select(*cols) if cols else part)
         if self.base is not None:
@@ -139,7 +155,7 @@ class VersionedTable(_Committed):
                 rest = rest.filter(~F.col(self.partition_column).isin(list(latest)))
             frames.append(rest)
         if not frames:
-            raise ValueError(f"no committed version under {self.root} and no base table")
+            raise ValueError(f"no committed rows under {self.root} and no base table")
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
@@ -164,7 +180,7 @@ class VersionedTable(_Committed):
             (rows.repartitionByRange(n, self.partition_column, *order)
              .write.mode("errorifexists").partitionBy(self.partition_column)
              .parquet(f"{self.root}/_data/{attempt}"))
-        self._commit(attempt)
+        self._commit(attempt, json.dumps(sorted(changed)))
         return True
 
 

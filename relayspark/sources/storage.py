@@ -57,7 +57,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file at ``path`` (a commit marker)."""
+def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file at ``path`` (a commit marker) that holds ``text``."""
     fs, hpath = _fs(spark, path)
-    fs.create(hpath, True).close()
+    out = fs.create(hpath, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a commit marker."""
+    fs, hpath = _fs(spark, path)
+    file = fs.open(hpath)
+    text = bytes(file.readAllBytes()).decode()
+    file.close()
+    return text

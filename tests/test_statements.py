@@ -79,6 +79,13 @@ def test_accepted_forms(spark):
         assert got[text] == (True, table, op, key, assignments), text
 
 
+def test_leading_white_space_and_assigned_id(spark):
+    texts = ["\n\tDELETE FROM shop.member WHERE id = 1", "UPDATE shop.member SET id = 5, name = 'x' WHERE id = 1"]
+    got = _parse(spark, texts)
+    assert got[texts[0]][:4] == (True, "member", "D", "1")
+    assert got[texts[1]] == (True, "member", "U", "1", {"name": "x"})
+
+
 def test_rejected_forms(spark):
     got = _parse(spark, REJECTED)
     for text in REJECTED:
