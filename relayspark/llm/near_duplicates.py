@@ -279,11 +279,16 @@ def _links(percent: int):
 
 
 def _visits(sets: DataFrame, own: DataFrame, percent: int, group_rows: int) -> DataFrame:
-    """Links between the groups of ``own`` (``id``, ``group``, ``members``, ``size``).
+    """Links between the groups of ``own`` (``id``, ``group``, ``members``, ``least``, ``size``).
 
     A document's shingles that no other group holds bound its overlap with all of
     them.  Of the others the ones that fewest documents hold decide: a partner must
     hold one of as many as the document can miss, and one more.
+
+    At the first of these that both hold, the shingles still to come bound the
+    overlap, and so the size of a partner (``reach``).  A group is visited only if the
+    bounds of its members allow it, which spares documents that merely share a common
+    passage.  ``least`` and ``size`` differ only for an id that several texts repeat.
     """
     grouped = sets.select("id", "tokens").join(own.select("id", "group", "members"), "id")
     matrix = stored(grouped.mapInPandas(_matrix, "token bigint, group bigint, id bigint"), "token-groups")
@@ -292,14 +297,16 @@ def _visits(sets: DataFrame, own: DataFrame, percent: int, group_rows: int) -> D
     spread = stored(matrix.join(spread, "token"), "spread-tokens")
     missed = F.col("size") - F.ceil(F.col("size") * percent / 100)
     room = (spread.groupBy("id").agg(F.count("*").alias("spread")).join(own, "id")
-            .withColumn("room", missed + 1 - (F.col("size") - F.col("spread"))).filter("room > 0")
-            .select("id", "members", "room"))
+            .withColumn("room", missed + 1 - (F.col("least") - F.col("spread"))).filter("room > 0")
+            .select("id", "members", "least", "spread", "room"))
+    reach = F.floor((F.col("spread") - F.col("place") + 1) * (100 + percent) / percent) - F.col("least")
     rarest = Window.partitionBy("id").orderBy("holders", "token")
     chosen = stored(spread.join(room, "id").withColumn("place", F.row_number().over(rarest)).filter("place <= room")
-                    .select("token", "group", "members", "id"), "rare-tokens")
-    union = chosen.select("token", F.col("group").alias("other"), F.col("members").alias("size")).distinct()
+                    .select("token", "group", "members", "id", "least", reach.alias("reach")), "rare-tokens")
+    union = chosen.groupBy("token", F.col("group").alias("other"), F.col("members").alias("size")).agg(
+        F.min("least").alias("smallest"), F.max("reach").alias("furthest"))
     larger = F.struct("size", "other") > F.struct("members", "group")
-    visits = stored(chosen.join(union, "token").filter(larger)
+    visits = stored(chosen.join(union, "token").filter(larger).filter("reach >= smallest and furthest >= least")
                     .select("id", F.col("other").alias("group"), "size").distinct(), "visits")
     # A large group is opened in parts, and many visitors of one part come in turns.
     turns = stored(visits.groupBy("group").agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("turns")), "turns")
@@ -351,8 +358,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                  .mapInPandas(_neighbours(percent, group_rows), "a bigint, b bigint"))
         links = found if links is None else links.union(found)
     joined = connected_components(links)
-    own = open_ids.groupBy("id").agg(F.max("size").alias("size")).join(joined, "id", "left").select(
-        "id", "size", F.coalesce("component", "id").alias("group"))
+    own = open_ids.groupBy("id").agg(F.min("size").alias("least"), F.max("size").alias("size")).join(
+        joined, "id", "left").select("id", "least", "size", F.coalesce("component", "id").alias("group"))
     own = stored(own.join(own.groupBy("group").agg(F.count("*").alias("members")), "group"), "groups")
     between = _visits(sets, own, percent, group_rows)
     for end in ("a", "b"):

@@ -36,6 +36,20 @@ def test_components_match_all_pairs(spark, seed, group_rows):
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == brute(texts)
 
 
+def test_shared_passage_with_own_words_links_only_similar_texts(spark):
+    passage = " ".join(f"p{i}" for i in range(24))
+    texts = [f"{passage} " + " ".join(f"d{d}w{i}" for i in range(d % 9)) for d in range(60)]
+    found = near_duplicates.near_duplicates(frame(spark, texts).repartition(5), group_rows=3)
+    assert {r[0]: (r[1], r[2]) for r in found.collect()} == brute(texts)
+
+
+def test_repeated_id_keeps_the_links_of_each_text(spark):
+    short = " ".join(f"s{i}" for i in range(30))
+    texts = [short, " ".join(f"l{i}" for i in range(300)), short + " x", "nothing else"]
+    found = near_duplicates.near_duplicates(frame(spark, texts, ids=[4, 4, 2, 9]), group_rows=1)
+    assert sorted((r[0], r[2]) for r in found.collect()) == [(2, 2), (4, 2), (4, 2), (9, 9)]
+
+
 def test_one_document_of_each_component_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     docs = frame(spark, [text, text + " x", "other words", None, ""], ids=[7, 5, 9, None, 2])
