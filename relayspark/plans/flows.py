@@ -84,26 +84,30 @@ def forward_after_recovery(queue: DataFrame, nodes: DataFrame, claims: DataFrame
     return one.unionByName(two)
 
 
+def _checked_codes(claims: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node code, whether a controller and an inbound claim verify, and its claims that do not (a few per node)."""
+    verified = F.col("status") == "verified"
+    holds = lambda profile: F.coalesce(F.bool_or((F.col("profile") == profile) & verified), F.lit(False))
+    claim = F.concat_ws(" ", "profile", F.lit("claim"), F.col("claim_id").cast("string"), "status")
+    return verify_nodes(claims, nodes).groupBy("code").agg(
+        (holds("controller") & holds("inbound")).alias("passed"),
+        F.array_join(F.sort_array(F.collect_list(F.when(~verified, claim))), ", ").alias("failures"))
+
+
 def verified_destinations(claims: DataFrame, nodes: DataFrame) -> DataFrame:
     """Active hub and branch codes (with their role) whose controller and inbound claims both verify."""
-    status = verify_nodes(claims, nodes)
-    per_code = status.groupBy("code").agg(
-        F.bool_or((F.col("profile") == "controller") & (F.col("status") == "verified")).alias("_c"),
-        F.bool_or((F.col("profile") == "inbound") & (F.col("status") == "verified")).alias("_i"),
-    ).filter(F.col("_c") & F.col("_i")).select(F.col("code").alias("destination"))
+    per_code = _checked_codes(claims, nodes).filter("passed").select(F.col("code").alias("destination"))
     return active_codes(nodes, ("S", "C")).join(per_code, "destination", "left_semi")
 
 
 def failed_verification_log(claims: DataFrame, nodes: DataFrame, pass_id: int = 1) -> DataFrame:
-    """One run-log line per claim that failed verification."""
-    status = verify_nodes(claims, nodes).filter(F.col("status") != "verified")
-    return status.select(
+    """One run-log line per node that failed verification."""
+    return _checked_codes(claims, nodes).filter("not passed").select(
         F.lit("sync_in").alias("processor"),
         F.col("code").alias("node"),
         F.lit(pass_id).cast("bigint").alias("pass_id"),
         F.current_timestamp().cast("timestamp_ntz").alias("ts"),
-        F.concat(F.lit("(sync_in) verification failed for "), F.col("profile"),
-                 F.lit(" claim "), F.col("claim_id").cast("string"), F.lit(": "), F.col("status")).alias("message"),
+        F.concat_ws(" ", F.lit("(sync_in) verification failed for node"), "code", "failures").alias("message"),
         F.lit(True).alias("failed"),
     )
 
@@ -113,6 +117,11 @@ def verified_sync_in(queue: DataFrame, member: DataFrame, nodes: DataFrame, clai
     return classify_inbound(queue, member, nodes, destinations=verified_destinations(claims, nodes))
 
 
+def _as_received(routed: DataFrame, outcome: str) -> DataFrame:
+    """Changes as their destination holds them: a forwarded one arrives without its sender's error text."""
+    return routed.withColumn("error", F.when(F.col(outcome) == "local", F.col("error"))).drop(outcome)
+
+
 def relay_to_web(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: DataFrame) -> DataFrame:
     """Branch changes for the web consumer: forwarded to the hub's host, then published.
 
@@ -127,7 +136,7 @@ def relay_to_web(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims:
     to_web = distinct_changes(queue).join(small(web), "destination", "left_semi")
     routes = build_routes(claims, nodes)
     routed = route_changes(to_web, routes, nodes)
-    at_hub = routed.filter(F.col("outcome").isin("forwarded", "local")).drop("outcome")
+    at_hub = _as_received(routed.filter(F.col("outcome").isin("forwarded", "local")), "outcome")
     published = classify_web(at_hub, web_member(member, nodes), nodes)
     return routed.select("origin", "seq", "source", "destination", F.col("outcome").alias("route_outcome")).join(
         published.select("origin", "seq", F.col("outcome").alias("publish_outcome")), ["origin", "seq"], "left")
@@ -157,10 +166,10 @@ def sync_cycle(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: Da
         F.when((F.col("outcome") == "forwarded") & F.col("_dup").isNotNull(), F.lit("duplicate"))
         .otherwise(F.col("outcome")),
     ).drop("_dup", "outcome")
-    arrived = routed.filter(F.col("route_outcome").isin("forwarded", "local"))
+    arrived = _as_received(routed.filter(F.col("route_outcome").isin("forwarded", "local")), "route_outcome")
     dests = verified_destinations(claims, nodes)
-    inbound = classify_inbound(arrived.drop("route_outcome"), member, nodes, destinations=dests)
-    web = classify_web(arrived.drop("route_outcome"), web_member(member, nodes), nodes)
+    inbound = classify_inbound(arrived, member, nodes, destinations=dests)
+    web = classify_web(arrived, web_member(member, nodes), nodes)
     applied = inbound.select("origin", "seq", "outcome").unionByName(web.select("origin", "seq", "outcome"))
     out = routed.join(applied, ["origin", "seq"], "left")
     final = F.coalesce(

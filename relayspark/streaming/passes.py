@@ -47,18 +47,27 @@ def _latest(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _untried(batch: DataFrame, outcomes: AppendTable, batch_id: int) -> DataFrame:
+    """The rows of ``batch`` whose change no earlier batch has tried."""
+    rows = with_origin(batch)
+    tried = outcomes.read(before=batch_id)
+    return rows if tried is None else rows.join(tried.select("origin", "seq"), ["origin", "seq"], "left_anti").select(rows.columns)
+
+
 def stream_sync_in(spark: SparkSession, stream: DataFrame, member: DataFrame, nodes: DataFrame,
                    root: str, available_now: bool = True):
     """Run an inbound pass on every new batch of queued changes.
 
-    Parked changes are never retried and each batch brings only new rows, so
-    after all input the outcomes equal one pass over everything that arrived
+    Parked changes are never retried, and copies of changes that an earlier batch
+    settled or parked are left out, so after all input the outcomes equal one pass
+    over everything that arrived
     (batch boundaries can only reorder changes arriving in different
     batches).  Outputs live under ``root`` (see :mod:`relayspark.plans.runs`).
     """
+    outcomes_t = AppendTable(spark, f"{root}/outcomes")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_sync_in(spark, root, batch, member, nodes, batch_id=batch_id)
+        run_sync_in(spark, root, _untried(batch, outcomes_t, batch_id), member, nodes, batch_id=batch_id)
 
     return _run(stream, root, handle, available_now)
 
@@ -81,11 +90,11 @@ def stream_sync_out(spark: SparkSession, stream: DataFrame, nodes: DataFrame, cl
         if outcomes_t.is_committed(batch_id):
             return
         rows = with_origin(batch)
-        held = held_t.read(schema=CARRIED)
+        held = held_t.read(schema=CARRIED, before=batch_id, last=True)
         if held is not None:
-            rows = rows.unionByName(_latest_held(held))
+            rows = rows.unionByName(held.drop("batch"))
         history = delivered.select("destination", "origin", "seq")
-        sent = sent_t.read()
+        sent = sent_t.read(before=batch_id)
         if sent is not None:
             history = history.unionByName(sent.select("destination", "origin", "seq"))
         result = sync_out(rows, nodes, claims, history, sender=sender)
@@ -100,18 +109,12 @@ def stream_sync_out(spark: SparkSession, stream: DataFrame, nodes: DataFrame, cl
     return _run(stream, root, handle, available_now)
 
 
-def _latest_held(held: DataFrame) -> DataFrame:
-    """Rows held by the most recent batch (earlier holds were re-offered already)."""
-    last = held.agg(F.max("batch").alias("_b"))
-    return held.join(F.broadcast(last), F.col("batch") == F.col("_b")).drop("_b", "batch")
-
-
 def stream_publish(spark: SparkSession, stream: DataFrame, member: DataFrame, nodes: DataFrame,
                    root: str, available_now: bool = True):
     """Publish queued web changes continuously, retrying failures with every batch.
 
     Each batch publishes its new rows plus the changes still pending after
-    the previous batch; one ledger row is appended per failed attempt, keyed
+    the previous batch, and leaves out new copies of changes already tried; one ledger row is appended per failed attempt, keyed
     by the batch, so a replayed batch adds none.
     """
     outcomes_t = AppendTable(spark, f"{root}/outcomes")
@@ -122,10 +125,10 @@ def stream_publish(spark: SparkSession, stream: DataFrame, member: DataFrame, no
     def handle(batch: DataFrame, batch_id: int) -> None:
         if outcomes_t.is_committed(batch_id):
             return
-        rows = with_origin(batch)
-        pend = pending_t.read(schema=CARRIED)
+        rows = _untried(batch, outcomes_t, batch_id)
+        pend = pending_t.read(schema=CARRIED, before=batch_id, last=True)
         if pend is not None:
-            rows = rows.unionByName(_latest_held(pend))
+            rows = rows.unionByName(pend.drop("batch"))
         current = web_t.read(before=batch_id)
         result = publish(rows, current, nodes, pass_id=batch_id + 1, persist=True)
         ledger_t.append(result.side, batch_id)

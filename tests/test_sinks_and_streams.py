@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from relayspark import schemas
 from relayspark.jobs.reference_sql import SYNC_IN_PASS, SYNC_OUT_PASS
+from relayspark.plans.flows import publish_retry_passes
 from relayspark.sources.sinks import AppendTable, VersionedTable
 from relayspark.sources.storage import run_folder
 from relayspark.streaming import passes
@@ -35,6 +36,44 @@ def test_versioned_table_rewrites_only_changed_destinations(spark):
         ("00", "a", 1), ("01", "b", 2)]
 
 
+def test_emptied_destination_stays_empty(spark):
+    base = spark.createDataFrame([("00", "a", 1), ("01", "b", 2)], "destination string, row_key string, v int")
+    table = VersionedTable(spark, run_folder(spark, "emptied"), base)
+    assert table.commit(base.filter("destination = '01'"), ["00"], batch_id=1)
+    assert [r.row_key for r in table.read().collect()] == ["b"]
+    assert table.commit(base.filter("destination = '01'").withColumn("v", F.lit(7)), ["01"], batch_id=2)
+    assert [(r.row_key, r.v) for r in table.read().collect()] == [("b", 7)]
+    assert table.read(before=1).count() == 2
+
+
+def test_last_batch_before_another_even_if_empty(spark):
+    table = AppendTable(spark, run_folder(spark, "carried"))
+    rows = spark.createDataFrame([(1,), (2,)], "n int")
+    for batch_id, kept in enumerate(["n > 0", "n > 5", "n = 2"]):
+        table.append(rows.filter(kept), batch_id)
+    numbers = lambda frame: sorted(r.n for r in frame.collect())
+    assert numbers(table.read(before=2, last=True)) == []
+    assert numbers(table.read(before=1, last=True)) == [1, 2]
+    assert numbers(table.read()) == [1, 2, 2]
+    assert table.read(before=0) is None
+
+
+def test_stream_publish_retries_only_what_failed(spark, small, tmp_path):
+    """The queue, then all of it again: two passes, in which only failed changes are tried twice."""
+    queue = spark.read.schema(schemas.CHANGE_QUEUE).parquet(f"{small}/change_queue.parquet")
+    for name in "ab":
+        shutil.copy(f"{small}/change_queue.parquet", f"{tmp_path}/{name}.parquet")
+    member = spark.read.parquet(f"{small}/member_rows.parquet")
+    nodes = spark.read.parquet(f"{small}/sync_nodes.parquet")
+    root = run_folder(spark, "stream_publish_test")
+    passes.stream_publish(spark, passes.queue_stream(spark, str(tmp_path)), member, nodes, root)
+    tried = AppendTable(spark, f"{root}/outcomes").read()
+    got = tried.groupBy("origin", "seq").agg(F.max_by("outcome", "batch"), F.count("*"), F.count_if(F.col("outcome") == "error"))
+    want = publish_retry_passes(queue, member, nodes, passes=2)
+    assert want.filter("passes = 2").count() and want.filter("passes = 1").count()
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def _split_queue(spark, small, folder):
     """The queue as two files, in arrival order, for a file stream."""
     queue = spark.read.schema(schemas.CHANGE_QUEUE).parquet(f"{small}/change_queue.parquet")
@@ -71,7 +110,8 @@ def test_stream_sync_in_restart_applies_nothing_twice(spark, small, tmp_path):
     os.makedirs(f"{folder}/stream")
     queue.coalesce(1).write.parquet(f"{folder}/one")
     src = [f for f in os.listdir(f"{folder}/one") if f.endswith(".parquet")][0]
-    shutil.copy(f"{folder}/one/{src}", f"{folder}/stream/q0.parquet")
+    for name in ("q0", "q1"):  # the second file delivers every change again
+        shutil.copy(f"{folder}/one/{src}", f"{folder}/stream/{name}.parquet")
     member = spark.read.parquet(f"{small}/member_rows.parquet")
     nodes = spark.read.parquet(f"{small}/sync_nodes.parquet")
     root = run_folder(spark, "stream_in_test")
