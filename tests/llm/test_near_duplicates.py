@@ -58,6 +58,13 @@ def test_one_document_of_each_component_stays(spark):
     assert sorted(r["doc_id"] or -1 for r in kept.collect()) == [-1, 2, 5, 9]
 
 
+def test_id_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows = spark.range(-20000, 20000).union(spark.createDataFrame([(None,)], "id bigint"))
+    found = {r["id"] for r in near_duplicates._may_be_in(rows, rows.filter("id % 7 = 0")).collect()}
+    wanted = {i for i in range(-20000, 20000) if i % 7 == 0}
+    assert wanted <= found and len(found) < len(wanted) + 100
+
+
 def test_empty_table(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
