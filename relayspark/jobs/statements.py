@@ -44,7 +44,7 @@ def redelivered_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes an inbound pass picks up at active nodes."""
     queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
-    changes = q.distinct_changes(queue, ["origin", "destination", "target_range", "error"])
+    changes = q.distinct_changes(queue.filter(ch.is_pending()), ["origin", "destination", "target_range", "error"])
     dests = ch.active_codes(nodes).select("destination")
     return ch.pending_changes(changes, dests).select("origin", "seq", "destination")
 
@@ -106,7 +106,7 @@ def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one ordered feed of ready-to-run statements per destination; read it back."""
     queue = load(spark, data_dir, "change_queue")
-    pending = q.distinct_changes(queue).filter(ch.is_pending())
+    pending = q.distinct_changes(queue.filter(ch.is_pending()))
     r = with_rendered(pending).filter("render_valid").withColumn("statement", strip_backslashes(F.col("rendered")))
     ordered = running_position(r.select("origin", "seq", "destination", "statement", *schemas.REPLAY_ORDER[:2]),
                                ["destination"], schemas.REPLAY_ORDER)
@@ -141,7 +141,8 @@ def service_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def runnable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pending changes per active node, split into inside and outside the service window."""
     queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
-    changes = q.distinct_changes(queue, ["origin", "destination", "target_range", "error", "tran_date", "tran_time"])
+    changes = q.distinct_changes(queue.filter(ch.is_pending()),
+                                 ["origin", "destination", "target_range", "error", "tran_date", "tran_time"])
     pending = ch.pending_changes(changes, ch.active_codes(nodes).select("destination"))
     return pending.groupBy("destination").agg(
         F.count(F.lit(1)).alias("pending"), F.count_if(_window_flag()).alias("in_window")
@@ -166,6 +167,7 @@ def replay_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member keys holding the most pending changes at each active node."""
     queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
-    changes = q.distinct_changes(queue, ["destination", "db_name", "row_key", "target_range", "error"])
+    changes = q.distinct_changes(queue.filter(ch.is_pending()),
+                                 ["destination", "db_name", "row_key", "target_range", "error"])
     pending = ch.pending_changes(changes, ch.active_codes(nodes).select("destination"))
     return reports.hot_keys(pending).select("destination", "rank", "db_name", "row_key", "changes", "share")
