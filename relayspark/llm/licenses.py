@@ -1,11 +1,12 @@
 """Find licence notices with a positional index of their rarest words.
 
 Each notice is a template: words in order, with a key phrase that must be there.
-The index keeps, for the rarest words of every template by inverse document
-frequency over the corpus, where they stand in it.  A file looks up the words it
-holds of that index; each occurrence proposes a place where a template would
-start.  Places that enough rare words agree on are checked word by word, and count
-only if a key phrase stands in the notice.
+The index keeps, for the rarest word of every key phrase by inverse document
+frequency over the corpus, where it stands in the phrase.  A file looks up the words
+it holds of that index; each occurrence proposes a place where a key phrase would
+start.  Around each phrase that does stand there, every place where its notice can
+start is weighed by the words that agree, so no notice depends on how common its
+words are in the corpus to be found.
 """
 
 from __future__ import annotations
@@ -47,9 +48,7 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
     ("proprietary", "all rights reserved", ["all rights reserved"]),
 ]
-# Rarest words of a template that the index holds, without those that every fourth document has, and the least
-# share of a notice's words that must agree.
-RARE_WORDS = 8
+# Least share of a notice's words, weighted by rarity, that must agree.
 LEAST_SHARE = 0.5
 
 # Everything below "0", between "9" and "a" (capitals lower-cased) and above "z" in ASCII separates words.
@@ -70,7 +69,7 @@ def _templates() -> list[tuple[str, tuple[bytes, ...], list[tuple[bytes, ...]],
 
 def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
     """In how many documents each template word occurs, over all rows, and the number of rows."""
-    vocabulary = {w for _, words, _, _ in _templates() for w in words}
+    vocabulary = {w for _, words, keys, _ in _templates() for phrase in (words, *keys) for w in phrase}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
@@ -88,58 +87,59 @@ def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
 
 
 class NoticeIndex:
-    """Postings of each template's rarest words: word to (template, place)."""
+    """Postings of each key phrase's rarest word: word to (template, key phrase, place in the phrase)."""
 
-    def __init__(self, frequencies: dict[bytes, int], documents: int, rare_words: int = RARE_WORDS):
+    def __init__(self, frequencies: dict[bytes, int], documents: int):
         self.templates = _templates()
-        idf = lambda w: math.log((documents + 1) / (frequencies.get(w, 0) + 1))
+        # A word that every document holds still weighs something.
+        idf = lambda w: math.log(1 + (documents + 1) / (frequencies.get(w, 0) + 1))
         self.idf = {w: idf(w) for _, words, _, _ in self.templates for w in words}
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
-        for t, (_, words, _, whole) in enumerate(self.templates):
-            first, *more = sorted(set(words), key=lambda w: (-self.idf[w], w))[: 1 if whole else rare_words]
-            rarest = {first, *(w for w in more if 4 * frequencies.get(w, 0) <= documents)}
-            for place, word in enumerate(words):
-                if word in rarest:
-                    self.postings[word].append((t, place))
+        self.postings: dict[bytes, list[tuple[int, tuple[bytes, ...], int]]] = defaultdict(list)
+        self.places: list[dict[bytes, list[int]]] = []
+        for t, (_, words, keys, _) in enumerate(self.templates):
+            for key in keys:
+                rarest = max(key, key=lambda w: (idf(w), w))
+                self.postings[rarest].append((t, key, key.index(rarest)))
+            self.places.append({w: [k for k, other in enumerate(words) if other == w] for w in words})
         self.postings = dict(self.postings)
         self.rare = frozenset(self.postings)
 
     def find(self, words: list[bytes]) -> tuple[list[int], list[str], list[str], float]:
         """Starts of base phrases, their labels, all labels, and the best notice's share of weighted words."""
         present = self.rare.intersection(words)
+        starts, base, labels, best = [], set(), set(), 0.0
         if not present:
-            return [], [], [], 0.0
-        votes: Counter = Counter()
+            return [], [], [], best
         for at, word in enumerate(words):
-            if word in present:
-                for template, place in self.postings[word]:
-                    votes[template, at - place] += 1
-        starts, base, labels, best = [], set(), set(), 0.0
-        for (template, start), agreed in votes.items():
-            label, notice, keys, whole = self.templates[template]
-            if whole:
-                if start >= 0 and tuple(words[start : start + len(notice)]) == notice:
+            if word not in present:
+                continue
+            for template, key, place in self.postings[word]:
+                start = at - place
+                if start < 0 or tuple(words[start : start + len(key)]) != key:
+                    continue
+                label, _, _, whole = self.templates[template]
+                if whole:
                     starts.append(start)
                     base.add(label)
+                share = 1.0 if whole else self._share(template, words, start, start + len(key))
+                if share >= LEAST_SHARE:
                     labels.add(label)
-                    best = 1.0
-                continue
-            low = max(0, start)
-            window = words[low : start + len(notice)]
-            same = [w for k, w in enumerate(notice) if 0 <= start + k < len(words) and words[start + k] == w]
-            share = sum(map(self.idf.get, same)) / (sum(map(self.idf.get, notice)) or 1.0)
-            if share >= LEAST_SHARE and any(_stands(key, window) for key in keys):
-                labels.add(label)
-                best = max(best, min(1.0, share))
+                    best = max(best, share)
         return sorted(starts), sorted(base), sorted(labels), best
 
-
-def _stands(phrase: tuple[bytes, ...], words: list[bytes]) -> bool:
-    n = len(phrase)
-    return any(tuple(words[a : a + n]) == phrase for a in range(len(words) - n + 1))
+    def _share(self, template: int, words: list[bytes], start: int, end: int) -> float:
+        """Largest share of a notice's weighted words that agree, over all its places around words start to end."""
+        notice, places = self.templates[template][1], self.places[template]
+        first = end - len(notice)
+        agreed: Counter = Counter()
+        for at in range(max(0, first), min(len(words), start + len(notice))):
+            for place in places.get(words[at], ()):
+                if first <= at - place <= start:
+                    agreed[at - place] += self.idf[words[at]]
+        return min(1.0, max(agreed.values(), default=0.0) / sum(map(self.idf.get, notice)))
 
 
-def scan_licenses(docs: DataFrame, rare_words: int = RARE_WORDS) -> DataFrame:
+def scan_licenses(docs: DataFrame) -> DataFrame:
     """Licence labels of every row's whole text.
 
     Returns ``doc_id``, ``n_words``, ``starts`` (word places of the base
@@ -150,7 +150,7 @@ def scan_licenses(docs: DataFrame, rare_words: int = RARE_WORDS) -> DataFrame:
     are scanned one by one; an empty table gives no rows.
     """
     frequencies, documents = document_frequencies(docs)
-    index = NoticeIndex(frequencies, documents, rare_words)
+    index = NoticeIndex(frequencies, documents)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

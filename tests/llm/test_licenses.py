@@ -36,5 +36,17 @@ def test_notices_need_their_key_phrase(spark):
     assert {i: found for i, found in labels.items() if found} == {0: ["bsd"], 1: ["gpl-3"], 3: ["bsd"]}
 
 
+def test_common_notices_keep_their_label(spark):
+    mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+           " documentation files (the \"Software\"), to deal in the Software without restriction")
+    cut = mit[: mit.index(" (the")]
+    for others in (0, 2, 6, 60):
+        texts = [cut, mit, mit, mit] + ["plain words"] * others
+        found = {r["doc_id"]: r for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+        assert all(list(found[i]["labels"]) == ["mit"] for i in range(4)) and found[1]["score"] > 0.999
+        assert licenses.LEAST_SHARE <= found[0]["score"] < 1
+        assert not any(found[i]["labels"] for i in range(4, len(texts)))
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0
