@@ -34,6 +34,10 @@ NOTICES = [
                  " compliance with the license", ["apache license version 2"]),
     ("gpl-3", "this work is licensed under the gnu general public license version 3",
      ["gnu general public license version 3", "gnu general public license v3"]),
+    # The key phrase names the licence in full, as the lesser and Affero licences have the same header.
+    ("gpl-3", "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
+              " public license as published by the free software foundation either version 3 of the license",
+     ["gnu general public license as published by the free software foundation either version 3 of the license"]),
     ("gpl-2", "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
               " public license as published by the free software foundation either version 2 of the license",
      ["either version 2 of the license"]),

@@ -48,5 +48,15 @@ def test_common_notices_keep_their_label(spark):
         assert not any(found[i]["labels"] for i in range(4, len(texts)))
 
 
+def test_file_headers_of_the_gnu_licences(spark):
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General"
+           " Public License as published by\n# the Free Software Foundation, either version 3 of the License, or\n"
+           "# (at your option) any later version.")
+    texts = [gpl, gpl.replace("version 3", "version 2"), gpl.replace("GNU General", "GNU Lesser General"),
+             gpl.replace("GNU General", "GNU Affero General")] + ["plain words"] * 12
+    labels = {r["doc_id"]: list(r["labels"]) for r in licenses.scan_licenses(frame(spark, texts)).collect()}
+    assert {i: found for i, found in labels.items() if found} == {0: ["gpl-3"], 1: ["gpl-2"], 2: ["lgpl"]}
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0
