@@ -5,7 +5,9 @@ plain patterns.  Other secrets follow no format but are random, so two
 first-order Markov models of characters, one of random strings and one of
 ordinary identifiers, are compared: a token is a secret when its log-likelihood
 ratio per character says that the random model explains it better.  Both models
-are two small tables of character pair counts over all labelled samples.
+are two small tables of character pair counts over all labelled samples.  As the
+samples of random strings may all be of one format, half of their model is even over
+all characters; so a key of letters only is found where the known ones are hexadecimal.
 
 All steps are built-in functions.  Each text is searched once; the found
 strings, with their places, are stored and the rest works on those.
@@ -34,6 +36,8 @@ KINDS = [name for name, *_ in FORMATS] + [RANDOM]
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
 # Least log-likelihood ratio per character pair, in nats, of a random string.
 LEAST_RATIO = 0.5
+# Share of the random model that is even over all symbols, and of the ordinary one that repeats the symbol before.
+EVEN, REPEATED = 0.5, 0.1
 
 
 def _finds(text: Column, kind: int, pattern: str, group: int) -> Column:
@@ -71,26 +75,30 @@ def _pairs(value: Column) -> Column:
                                lambda a, b: a * (len(ALPHABET) + 1) + b), lambda p: p.isNotNull())
 
 
-def _log_odds(seen: dict[int, int]) -> list[float]:
-    """Log-probabilities of each symbol after each other one; rare pairs lean on how common the symbol is."""
+def _odds(seen: dict[int, int]) -> list[float]:
+    """Probabilities of each symbol after each other one; rare pairs lean on how common the symbol is."""
     n = len(ALPHABET) + 1
     after = [sum(seen.get(a * n + b, 0) for b in range(n)) for a in range(n)]
     alone = [sum(seen.get(a * n + b, 0) for a in range(n)) + 0.5 for b in range(n)]
     total, weight = sum(alone), 10.0
-    return [math.log((seen.get(a * n + b, 0) + weight * alone[b] / total) / (after[a] + weight))
-            for a in range(n) for b in range(n)]
+    return [(seen.get(a * n + b, 0) + weight * alone[b] / total) / (after[a] + weight) for a in range(n) for b in range(n)]
 
 
 def train_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratios of character pairs, random against ordinary, from labelled samples.
 
-    ``samples`` has ``value`` and ``is_random``.  The result holds one number per
-    pair of symbols, row by row.  With no samples every ratio is 0.
+    ``samples`` has ``value`` and ``is_random``.  Ordinary ones count in capitals too,
+    as constants are written.  The result holds one number per pair of symbols, row by
+    row.  With no samples no string looks random.
     """
-    counts = (samples.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
+    forms = F.when(F.col("is_random"), F.array("value")).otherwise(F.array("value", F.upper("value")))
+    counts = (samples.select("is_random", F.explode(forms).alias("value"))
+              .select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
               .groupBy("is_random", "pair").count().collect())  # two rows per pair of symbols at most
     random, ordinary = ({r["pair"]: r["count"] for r in counts if bool(r["is_random"]) is kind} for kind in (True, False))
-    return [a - b for a, b in zip(_log_odds(random), _log_odds(ordinary))]
+    n = len(ALPHABET) + 1
+    return [math.log((1 - EVEN) * a + EVEN / n) - math.log((1 - REPEATED) * b + REPEATED * (pair // n == pair % n))
+            for pair, (a, b) in enumerate(zip(_odds(random), _odds(ordinary)))]
 
 
 def randomness(value: Column, ratios: list[float]) -> Column:
@@ -107,7 +115,8 @@ def scan_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     order of place and kind, where ``kind`` is a place in KINDS.
 
     The models learn from the whole input: values in a known format are the
-    random samples, tokens without a digit the ordinary ones.  A random token
+    random samples, tokens without digits that are cased like names the ordinary
+    ones; the models then judge every token.  A random token
     that overlaps a formatted secret adds nothing and is left out.  A null or
     empty text has no spans; an empty table gives no rows; rows that repeat a
     doc_id are judged one by one.
@@ -116,10 +125,12 @@ def scan_secrets(docs: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame
     least = F.element_at(F.array(*[F.lit(n) for *_, n in FORMATS], F.lit(0)), F.col("kind") + 1)
     token = F.col("kind") == len(FORMATS)
     real = found.filter(F.col("kind").isNull() | (F.length("value") >= least))
-    samples = real.filter((~token & (F.length("value") >= 16)) | (token & ~F.col("value").rlike("[0-9]")))
+    # In names joined by capitals at least two small letters follow each capital; random letters soon break that.
+    worded = ~F.col("value").rlike("[0-9]|[a-z][A-Z]{2}|[A-Z][a-z][A-Z]")
+    samples = real.filter((~token & (F.length("value") >= 16)) | (token & worded))
     ratios = train_models(samples.select("value", (~token).alias("is_random")))
-    judged = real.withColumn("secret", F.when(token, F.col("value").rlike("[0-9]") & (
-        randomness(F.col("value"), ratios) >= least_ratio)).otherwise(F.col("kind").isNotNull()))
+    judged = real.withColumn("secret", F.when(
+        token, randomness(F.col("value"), ratios) >= least_ratio).otherwise(F.col("kind").isNotNull()))
     span = F.when(F.col("secret"), F.struct("start", "kind", "end"))
     spans = judged.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.sort_array(F.collect_list(span)).alias("all"))
     known = F.filter("all", lambda s: s["kind"] < len(FORMATS))
