@@ -54,9 +54,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
             .withColumn("reach", F.col("cap") / F.col("weight"))
             .withColumn("total", F.sum("source_size").over(everything) * float(share))
             .withColumn("left", F.col("total") - F.coalesce(F.sum("cap").over(before), F.lit(0.0)))
+            .withColumn("turn", F.row_number().over(filled))
             .withColumn("level", F.greatest(F.lit(0.0), F.col("left") / F.sum("weight").over(onward))))
     # The level at the first source that it does not fill holds for all after it.
-    open_level = F.min(F.when(F.col("level") < F.col("reach"), F.struct("reach", "level"))).over(everything)["level"]
+    open_level = F.min(F.when(F.col("level") < F.col("reach"), F.struct("turn", "level"))).over(everything)["level"]
     return rows.select("source", "source_size", F.least(
         F.col("cap"), F.coalesce(open_level * F.col("weight"), F.col("cap"))).alias("target"))
 

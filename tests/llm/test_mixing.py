@@ -48,6 +48,14 @@ def test_targets_and_words_taken(spark):
     assert {(r["doc_id"], r["copies"]) for r in again} == {(r["doc_id"], r["copies"]) for r in rows}
 
 
+def test_equal_sources_share_all_words(spark):
+    for count in (2, 4, 6, 7):
+        sizes = {f"s{i}": 900 for i in range(count)}
+        rows = mixing.source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {r["source"]: r["target"] for r in rows} == pytest.approx(targets(sizes))
+        assert sum(r["target"] for r in rows) == pytest.approx(1.5 * 900 * count)
+
+
 def test_expected_copies_follow_the_target(spark):
     docs = frame(spark, ["w " * (5 + i % 4) for i in range(40)], sources=["a"] * 20 + ["b"] * 20)
     total = sum(sum(r["copies"] for r in mixing.mix_sources(docs, share=0.5, seed=s).filter("source = 'a'").collect())
