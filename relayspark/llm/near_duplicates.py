@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import partitions, stored
+from relayspark.llm.common import WORD, partitions, stored, text_of
 from relayspark.llm.components import connected_components
 
 WORDS = 5
@@ -207,9 +207,14 @@ def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(words: int):
+    """Shingle sets of texts that have any; an id may repeat with a blank text."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sets = [shingle_set(text, words) for text in batch["text"]]
+            batch, sets = batch[np.array([len(s) > 0 for s in sets], bool)], [s for s in sets if len(s)]
+            if not sets:
+                continue
             near = [[int(_mix(s + _U(k)).min() >> _U(1)) for k in range(ROUNDS)] for s in sets]
             yield pd.DataFrame({"id": batch["id"], "near": near, "tokens": [s.tobytes() for s in sets]})
 
@@ -394,7 +399,11 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` with one document of each component, the one with the smallest doc_id."""
+    """The rows of ``docs`` with one document of each component, the one with the smallest doc_id.
+
+    Rows with a null, empty or blank text all stay, even if a near copy has the same doc_id.
+    """
     dropped = stored(near_duplicates(docs, **options).filter("doc_id <> component_id")
-                     .select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+                     .select(F.col("doc_id").alias("copy_id")).distinct(), "near-copies")
+    copy = (F.col("doc_id") == F.col("copy_id")) & text_of().rlike(WORD)
+    return docs.join(dropped, copy, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -50,6 +50,15 @@ def test_repeated_id_keeps_the_links_of_each_text(spark):
     assert sorted((r[0], r[2]) for r in found.collect()) == [(2, 2), (4, 2), (4, 2), (9, 9)]
 
 
+def test_repeated_id_may_have_a_blank_text(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = frame(spark, [text, text + " x", None, " \n", "other words", ""], ids=[2, 4, 4, 4, 9, 2])
+    found = near_duplicates.near_duplicates(docs).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 0, 2), (2, 96, 2), (4, 0, 4), (4, 0, 4), (4, 97, 2), (9, 1, 9)]
+    kept = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted((r["doc_id"], r["text"] or "") for r in kept) == [(2, ""), (2, text), (4, ""), (4, " \n"), (9, "other words")]
+
+
 def test_one_document_of_each_component_stays(spark):
     text = " ".join(f"w{i}" for i in range(100))
     docs = frame(spark, [text, text + " x", "other words", None, ""], ids=[7, 5, 9, None, 2])
