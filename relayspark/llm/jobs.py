@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark.llm import (byte_bpe, exact_dedup, licenses, mixing, near_duplicates, quality, secret_scan, token_files,
-                            toxicity, vector_search)
+                            toxicity, vector_codes, vector_dedup, vector_search, whitening)
 from relayspark.llm.common import read
 from relayspark.llm.labelled import fold
 from relayspark.sources.storage import run_folder
@@ -85,3 +85,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
     model = quality.fit_quality(docs, labels.filter(fold(3) != 1))
     return _scored(quality.score_quality(docs.select("doc_id", "text"), model), "quality_score", fold(3) == 1)
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding the component of near copies with its label that it belongs to."""
+    return vector_dedup.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    found = whitening.whiten(read(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as the codes of its parts, with the error that costs."""
+    codes, books = vector_codes.compress(read(spark, data_dir, "embeddings"))
+    return codes.withColumn("codebooks_sha256", F.lit(vector_codes.codebook_digest(books)))
