@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from relayspark.sources.tables import table_path
 
 # A word: a run of anything but space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
+# Pieces that the rows of one key are dealt to in a join.
+PIECES = 32
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +41,33 @@ def text_of(column: str = "text") -> Column:
 
 def partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def slices(batches: Iterator[pd.DataFrame], chars: int, column: str = "text") -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in pieces whose texts have about ``chars`` characters; one longer text is a piece."""
+    for batch in batches:
+        piece = batch[column].str.len().fillna(0).cumsum() // chars
+        for _, rows in batch.groupby(piece.to_numpy(), sort=False):
+            yield rows
+
+
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, each with as many underscores behind it as make it a name that ``df`` doesn't have."""
+    taken = {c.lower() for c in df.columns}
+    found = []
+    for name in names:
+        while name in taken:
+            name += "_"
+        found.append(name)
+    return found
+
+
+def join_facts(rows: DataFrame, facts: DataFrame, key: list[str], by: str) -> DataFrame:
+    """Left join of ``rows`` with ``facts``, which has one row for each value of ``key``.
+
+    The rows of a key are dealt to pieces by ``by``, and each piece that occurs gets
+    its own copy of the key's facts, so a key with a third of all rows is no single task.
+    """
+    dealt = rows.withColumn("piece", F.pmod(F.xxhash64(by), F.lit(PIECES)))
+    copies = dealt.select(*key, "piece").distinct().join(facts, key)
+    return dealt.join(copies, [*key, "piece"], "left").drop("piece")

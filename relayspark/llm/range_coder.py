@@ -51,16 +51,22 @@ class Model:
         both = np.frombuffer(table, "<u4").reshape(2, -1).astype(_U)
         return cls(both[0], both[1], np.concatenate([[0], np.cumsum(both[1])[:-1]]).astype(_U))
 
+    def places(self) -> np.ndarray:
+        """For each id up to the largest its symbol's place in the table."""
+        found = np.zeros(int(self.symbols[-1]) + 1 if len(self.symbols) else 0, np.uint32)
+        found[self.symbols.astype(np.int64)] = np.arange(len(self.symbols))
+        return found
+
     def slots(self) -> np.ndarray:
         """For each of the 2**SCALE slots the place of its symbol in the table."""
         return np.repeat(np.arange(len(self.symbols), dtype=np.uint32), self.counts.astype(np.int64))
 
 
-def encode_block(ids: np.ndarray, model: Model, lanes: int = LANES) -> bytes:
+def encode_block(ids: np.ndarray, model: Model, places: np.ndarray, lanes: int = LANES) -> bytes:
     """One block: header, checkpoints (words before it, checksum, states of all lanes), words."""
     lanes = max(1, min(lanes, len(ids) // 64))
     steps = -(-len(ids) // lanes)
-    place = np.searchsorted(model.symbols, ids)
+    place = places[ids]
     place = np.concatenate([place, np.zeros(steps * lanes - len(ids), place.dtype)]).reshape(steps, lanes)
     state, words, marks, written = np.full(lanes, LOW, _U), [], [], 0
     for step in range(steps - 1, -1, -1):

@@ -9,24 +9,34 @@ memory is bounded and sections can be decoded anywhere in any order.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from relayspark.llm import range_coder
-from relayspark.llm.common import partitions
+from relayspark.llm.common import partitions, slices
 
 MODEL_FILE = "word_bpe_49k.json"
 # Id appended to each document.
 END_ID = 1
 SECTION_IDS = 1 << 22
 BLOCK_IDS = 1 << 20
+# The tokenizer's split pattern, and how the last token of each piece ends.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+WORD_END = "</w>"
+# Words of long-settled scripts without white space, on which all versions of Unicode agree.
+SPLITS_ALIKE = re.compile("[!-~\xa1-\u0377\u0400-\u052f]+")
+# Characters of the texts that are encoded together.
+SLICE_CHARS = 1 << 21
 # Words whose ids a worker remembers before it starts over.
 REMEMBERED = 1 << 20
 
@@ -38,26 +48,48 @@ class WordEncoder:
     """Ids of whole texts, with the ids of each word remembered.
 
     The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its pieces between spaces and line feeds.
+    text's ids are those of its words between spaces and line feeds.  Nor does it join
+    the pieces that its split pattern makes of normalised text.  There are far fewer pieces
+    than words, and each ends with an id of its own kind, so new ones are encoded in one text.
     """
 
     def __init__(self, model: str):
         self._tokenizer = Tokenizer.from_str(model)
         self._tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self._known.__getitem__, words))
-        except KeyError:
-            if len(self._known) > REMEMBERED:
-                self._known.clear()
-            new = [w for w in set(words) if w not in self._known]
-            for word, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                self._known[word] = np.array(found.ids, "<u4").tobytes()
-            return b"".join(map(self._known.__getitem__, words))
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+        self._words: dict[str, bytes] = {"": b""}
+        self._pieces: dict[str, bytes] = {}
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new ``words``."""
+        if len(self._words) + len(self._pieces) > REMEMBERED:
+            self._pieces.clear()
+        plain = [w for w in words if SPLITS_ALIKE.fullmatch(w)]
+        normal = self._tokenizer.normalizer.normalize_str(" ".join(plain)).split(" ")
+        split = [PIECE.findall(w) for w in normal]
+        new = [p for p in dict.fromkeys(chain.from_iterable(split)) if p not in self._pieces]
+        joined = [" ".join(new[a : a + 64]) for a in range(0, len(new), 64)]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
+        ids = np.fromiter(chain.from_iterable(found), "<u4")
+        cuts = (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        data = ids.tobytes()
+        self._pieces.update(zip(new, (data[a:b] for a, b in zip([0, *cuts], cuts)), strict=True))
+        self._words.update((w, b"".join(map(self._pieces.__getitem__, p))) for w, p in zip(plain, split))
+        others = [w for w in words if w not in self._words]
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._words[word] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self._words) > REMEMBERED:
+            self._words = {"": b""}
+        new = set().union(*split).difference(self._words)
+        if new:
+            self._learn(list(new))
+        return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -76,7 +108,8 @@ def _section(part: int, first: int, doc_ids: list, texts: list[bytes]) -> pd.Dat
     ids = np.frombuffer(b"".join(texts), "<u4")
     table = range_coder.frequency_table(ids)
     model = range_coder.Model.load(table)
-    blocks = [range_coder.encode_block(ids[a : a + BLOCK_IDS], model) for a in range(0, len(ids), BLOCK_IDS)]
+    places = model.places()
+    blocks = [range_coder.encode_block(ids[a : a + BLOCK_IDS], model, places) for a in range(0, len(ids), BLOCK_IDS)]
     return pd.DataFrame([{"part": part, "first_id": first, "n_ids": len(ids), "doc_ids": doc_ids,
                           "lengths": [len(t) // 4 for t in texts], "frequencies": table, "blocks": blocks}])
 
@@ -94,9 +127,10 @@ def write_token_files(docs: DataFrame, path: str, model: str, end_id: int = END_
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(shared.value)
         doc_ids, texts, size, first, part = [], [], 0, 0, 0
-        for batch in batches:
-            for doc_id, text, part in zip(batch["doc_id"], batch["text"], batch["part"]):
-                texts.append(encoder.encode(text or "") + end)
+        for batch in slices(batches, SLICE_CHARS):
+            found = encoder.encode([text or "" for text in batch["text"]])
+            for doc_id, ids, part in zip(batch["doc_id"], found, batch["part"]):
+                texts.append(ids + end)
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
                 size += len(texts[-1]) // 4
                 if size >= SECTION_IDS:

@@ -16,7 +16,7 @@ def test_blocks_round_trip(size, symbols):
     ids = (np.random.default_rng(size).zipf(1.3, size) % symbols).astype(np.uint32)
     table = range_coder.frequency_table(ids)
     model = range_coder.Model.load(table)
-    block = range_coder.encode_block(ids, model)
+    block = range_coder.encode_block(ids, model, model.places())
     slots = model.slots()
     assert (range_coder.decode_block(block, model, slots) == ids).all()
     lanes = np.frombuffer(block, "<u4", 4)[1]
@@ -28,7 +28,7 @@ def test_blocks_round_trip(size, symbols):
 def test_damage_is_noticed():
     ids = np.arange(5000, dtype=np.uint32) % 700
     model = range_coder.Model.load(range_coder.frequency_table(ids))
-    block = bytearray(range_coder.encode_block(ids, model))
+    block = bytearray(range_coder.encode_block(ids, model, model.places()))
     block[-3] ^= 1
     with pytest.raises(ValueError):
         range_coder.decode_block(bytes(block), model, model.slots())
