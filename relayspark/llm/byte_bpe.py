@@ -23,12 +23,16 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 
+from relayspark.llm.common import slices
+
 # Split pattern that goes with the rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # Most characters that are encoded without splitting, and the first window on each side of a seam.
 LEAF = 1 << 14
 WINDOW = 64
+# Characters of the texts whose ids leave a task together.
+SLICE_CHARS = 1 << 21
 
 _CUT = re.compile(r"(?<=\S)[ \n]")
 
@@ -102,7 +106,7 @@ def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = tokenizer(shared.value)
-        for batch in batches:
+        for batch in slices(batches, SLICE_CHARS):
             yield batch.assign(token_ids=[np.array(bpe.encode(t or ""), np.int32) for t in batch.pop("text")])
 
     return docs.select("doc_id", "lang", "source", "text").mapInPandas(

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import stored, text_of
+from relayspark.llm.common import free_names, join_facts, stored, text_of
 
 # Characters covered by the second step's hash.
 PREFIX_CHARS = 256
@@ -37,10 +37,11 @@ def copy_groups(docs: DataFrame, digests: bool = False, prefix_chars: int = PREF
     empty table gives no rows; other columns are not looked at.
     """
     keys = stored(_keyed(docs, prefix_chars).drop("body"), "text-keys")
-    sizes = keys.groupBy("size").count().filter("count > 1").select("size")
-    open_keys = stored(
-        keys.join(sizes, "size", "left_semi").groupBy("size", "prefix").count().filter("count > 1")
-        .select("size", "prefix", F.lit(True).alias("is_open")), "open-text-keys")
+    # Counted first, so that a length or prefix that many rows share is one row in the join.
+    counted = keys.groupBy("size", "prefix").count()
+    sizes = counted.groupBy("size").agg(F.sum("count").alias("rows")).filter("rows > 1").select("size")
+    open_keys = stored(counted.join(sizes, "size", "left_semi").filter("count > 1")
+                       .select("size", "prefix", F.lit(True).alias("is_open")), "open-text-keys")
 
     full = F.sha2(F.col("body"), 256)
     hashed = stored(
@@ -49,7 +50,7 @@ def copy_groups(docs: DataFrame, digests: bool = False, prefix_chars: int = PREF
                 (full if digests else F.when(F.col("is_open"), full)).alias("full_hash")), "text-hashes")
     groups = (hashed.filter("is_open").groupBy("full_hash")
               .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
-    together = hashed.filter("is_open").join(groups, "full_hash")
+    together = join_facts(hashed.filter("is_open"), groups, ["full_hash"], "doc_id")
     alone = hashed.filter("not is_open").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")})
     columns = ["doc_id", "full_hash", "keep_id", "group_size"]
     return together.select(columns).union(alone.select(columns)).withColumn(
@@ -62,13 +63,14 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     The row with the largest doc_id stays; of rows that repeat that doc_id with
     the same text, any one.  Nulls and empty tables as in :func:`copy_groups`.
     """
+    copy_id, copy_hash, row_hash = free_names(docs, "copy_id", "copy_hash", "row_hash")
     copies = copy_groups(docs).filter("group_size > 1")
     # Per group and id: dropped altogether, or kept and repeated.
-    ids = stored(copies.groupBy(F.col("doc_id").alias("copy_id"), F.col("full_hash").alias("copy_hash"))
+    ids = stored(copies.groupBy(F.col("doc_id").alias(copy_id), F.col("full_hash").alias(copy_hash))
                  .agg(F.first("kept").alias("stays"), F.count("*").alias("rows")), "copies")
-    keyed = docs.withColumn("row_hash__", F.sha2(text_of(), 256))
-    same = F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("row_hash__") == F.col("copy_hash"))
-    once = keyed.join(ids.filter("not stays or rows > 1"), same, "left_anti")
-    repeated = (keyed.join(ids.filter("stays and rows > 1"), same, "left_semi")
-                .dropDuplicates(["doc_id", "row_hash__"]))
-    return once.unionByName(repeated).drop("row_hash__")
+    keyed = docs.withColumn(row_hash, F.sha2(text_of(), 256))
+    same = F.col("doc_id").eqNullSafe(F.col(copy_id)) & (F.col(row_hash) == F.col(copy_hash))
+    once = keyed.join(ids.filter("not stays or rows > 1").select(copy_id, copy_hash), same, "left_anti")
+    repeated = (keyed.join(ids.filter("stays and rows > 1").select(copy_id, copy_hash), same, "left_semi")
+                .dropDuplicates(["doc_id", row_hash]))
+    return once.unionByName(repeated).drop(row_hash)

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import WORD, stored, text_of
+from relayspark.llm.common import WORD, free_names, stored, text_of
 
 # Weights of the sources in code point order, repeated; share of all words; most copies of a document.
 WEIGHTS = (3, 1, 2)
@@ -144,13 +144,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` says, columns unchanged."""
-    copies = stored(mix_sources(docs, **options).filter("copies > 0").select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("text_hash").alias("mix_hash"),
-        "copies"), "mix-copies").withColumnRenamed("copies", "mix_copies")
-    columns = docs.columns
-    keyed = docs.withColumn("mix_text__", F.xxhash64(text_of()))
-    same = (F.col("doc_id").eqNullSafe(F.col("mix_id")) & F.col("source").eqNullSafe(F.col("mix_source"))
-            & (F.col("mix_text__") == F.col("mix_hash")))
-    once = keyed.join(copies, same).withColumn("mix_turn__", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
-    return once.select(*[F.col(f"`{c}`") for c in columns])
+    """The mix itself: each row of ``docs`` as often as :func:`mix_sources` says, all columns unchanged.
+
+    Nulls, empty texts, repeated rows and empty tables as there; columns may have any names.
+    """
+    by_id, by_source, by_hash, copies, text_hash, turn = free_names(docs, "by_id", "by_source", "by_hash", "copies", "text_hash", "turn")
+    wanted = stored(mix_sources(docs, **options).filter("copies > 0").select(
+        F.col("doc_id").alias(by_id), F.col("source").alias(by_source), F.col("text_hash").alias(by_hash),
+        F.col("copies").alias(copies)), "mix-copies")
+    keyed = docs.withColumn(text_hash, F.xxhash64(text_of()))
+    same = (F.col("doc_id").eqNullSafe(F.col(by_id)) & F.col("source").eqNullSafe(F.col(by_source))
+            & (F.col(text_hash) == F.col(by_hash)))
+    turns = keyed.join(wanted, same).withColumn(turn, F.explode(F.sequence(F.lit(1), F.col(copies))))
+    return turns.select(*[F.col(f"`{c}`") for c in docs.columns])

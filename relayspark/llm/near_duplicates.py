@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import WORD, partitions, stored, text_of
+from relayspark.llm.common import WORD, free_names, partitions, slices, stored, text_of
 from relayspark.llm.components import connected_components
 
 WORDS = 5
@@ -40,8 +40,9 @@ PERCENT = 80
 GROUP_ROWS = 256
 VISITORS = 2048
 ROUNDS = 3
-# Documents whose shingles are sent to the buckets together.
-BATCH = 2500
+# Characters of the documents whose shingles are sent to the buckets together, and bytes hashed at once.
+BATCH_CHARS = 1 << 23
+STRETCH = 1 << 18
 # Bits of one bitmap, as Spark's bitmap functions have them, and bitmaps of an id filter: 8 MB at any input size.
 BITS, BITMAPS = 32768, 2048
 
@@ -58,13 +59,31 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=1)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    inverse = pow(_BASE, -1, 1 << 64)
-    up, down = np.full(size, _BASE, _U), np.full(size, inverse, _U)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse, from 0 to STRETCH."""
+    up, down = np.full(STRETCH + 1, _BASE, _U), np.full(STRETCH + 1, pow(_BASE, -1, 1 << 64), _U)
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
+def _word_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A polynomial hash of every word; ``edges`` holds where words start and end, by turns.
+
+    The text is summed in stretches, so that only its words, not its bytes, take eight bytes each.
+    """
+    up, down = _powers()
+    sums, back = np.empty(len(edges), _U), np.empty(len(edges), _U)
+    total, scale, unscale = np.zeros(1, _U), np.ones(1, _U), np.ones(1, _U)
+    for first in range(0, len(data) + 1, STRETCH):
+        part = data[first : first + STRETCH]
+        until = np.concatenate([np.zeros(1, _U), np.cumsum((part + _U(1)) * up[: len(part)])]) * scale + total
+        a, b = np.searchsorted(edges, (first, first + STRETCH))
+        inside = edges[a:b] - first
+        sums[a:b], back[a:b] = until[inside], down[inside] * unscale
+        total, scale, unscale = until[-1:], scale * up[-1:], unscale * down[-1:]
+    return _mix((sums[1::2] - sums[::2]) * back[::2])
+
+
 def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted 64-bit hashes of a text's distinct word shingles, A-Z lower-cased.
 
@@ -75,10 +94,7 @@ def shingle_set(text: str | None, words: int = WORDS) -> np.ndarray:
     edges = np.flatnonzero(np.diff(~_SPACE[data], prepend=False, append=False))
     if not len(edges):
         return np.zeros(0, _U)
-    starts, ends = edges[::2], edges[1::2]
-    up, down = _powers(max(1 << 18, 1 << int(len(data)).bit_length()))
-    sums = np.concatenate([np.zeros(1, _U), np.cumsum((data + _U(1)) * up[: len(data)])])
-    hashes = _mix((sums[ends] - sums[starts]) * down[starts])
+    hashes = _word_hashes(data, edges)
     size = min(words, len(hashes))
     total = np.full(len(hashes) - size + 1, size, _U)
     for k in range(size):
@@ -109,7 +125,7 @@ def _profiles(buckets: int, words: int, percent: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
-        for batch in (part[a : a + BATCH] for part in batches for a in range(0, len(part), BATCH)):
+        for batch in slices(batches, BATCH_CHARS):
             sizes, contents, owners, prefixes = [], [], [], []
             for text in batch["text"]:
                 shingles = shingle_set(text, words)
@@ -403,7 +419,8 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Rows with a null, empty or blank text all stay, even if a near copy has the same doc_id.
     """
+    (copy_id,) = free_names(docs, "copy_id")
     dropped = stored(near_duplicates(docs, **options).filter("doc_id <> component_id")
-                     .select(F.col("doc_id").alias("copy_id")).distinct(), "near-copies")
-    copy = (F.col("doc_id") == F.col("copy_id")) & text_of().rlike(WORD)
+                     .select(F.col("doc_id").alias(copy_id)).distinct(), "near-copies")
+    copy = (F.col("doc_id") == F.col(copy_id)) & text_of().rlike(WORD)
     return docs.join(dropped, copy, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

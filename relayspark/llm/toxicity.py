@@ -31,7 +31,8 @@ GRAMS = (3, 4, 5)
 PASSAGE = 4
 # Words of a document that the first training steps look at together.
 SAMPLED = 150
-REMEMBERED = 1 << 20
+# Words whose scores a worker remembers before it starts over, and words whose n-grams are found at once.
+REMEMBERED, AT_ONCE = 1 << 17, 1 << 14
 
 _SEPARATORS = bytes(c if chr(c).isalnum() and c < 128 or c > 127 else 32 for c in range(256)).lower()
 
@@ -43,6 +44,10 @@ def words_of(text: str | None) -> list[bytes]:
 
 def subwords(words: list[bytes], buckets: int = BUCKETS) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all character n-grams of the words, each in word-boundary marks, and where each word starts."""
+    if len(words) > AT_ONCE:
+        parts = [subwords(words[a : a + AT_ONCE], buckets) for a in range(0, len(words), AT_ONCE)]
+        before = np.cumsum([0, *(len(ids) for ids, _ in parts)])
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([s + b for (_, s), b in zip(parts, before)])
     text = "".join(f"<{w.decode('utf-8', 'replace')}>" for w in words)
     chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
     word = np.cumsum(chars == ord("<")) - 1
@@ -156,8 +161,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic_rows: int = TOXIC_ROW
     return train(list(both["text"]), np.repeat([True, False], [len(f) for f in found]))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, the probability that a row's whole text is toxic.
+def score_toxicity(docs: DataFrame, model: ToxicModel, name: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and column ``name``, the probability that a row's whole text is toxic.
 
     Null and empty texts score as text without any remark; each row is scored by
     itself; an empty table gives no rows.  An existing column of that name is replaced.
@@ -173,7 +178,7 @@ def score_toxicity(docs: DataFrame, model: ToxicModel) -> DataFrame:
             texts = batch.tolist()
             yield pd.Series([s for a in range(0, len(texts), 256) for s in held[0].scores(texts[a : a + 256])], dtype="float64")
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(name, toxicity("text"))
 
 
 def held_out(folds: int = 5) -> object:

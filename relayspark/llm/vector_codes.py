@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import stored
-from relayspark.llm.vectors import blocks, join_facts, stacked, usable
+from relayspark.llm.common import join_facts, stored
+from relayspark.llm.vectors import blocks, stacked, usable
 
 PARTS, ENTRIES, ROUNDS = 8, 16, 6
 # A component x counts as floor(STEPS * x).

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from relayspark.llm import small_world
-from relayspark.llm.common import partitions, stored
+from relayspark.llm.common import join_facts, partitions, stored
 from relayspark.llm.components import connected_components
-from relayspark.llm.vectors import join_facts, usable
+from relayspark.llm.vectors import usable
 
 THRESHOLD = 0.93
 # Classes in a shard, on average; a pair of shards needs a byte for each pair of classes.

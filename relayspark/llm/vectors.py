@@ -1,4 +1,4 @@
-"""Shared steps of the vector operators: usable rows, packed blocks, joins of hot keys."""
+"""Shared steps of the vector operators: usable rows and blocks of rows."""
 
 from __future__ import annotations
 
@@ -9,9 +9,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Pieces that the rows of one key are dealt to in a join.
-PIECES = 32
-
 
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``label`` and ``vector`` (array<double>) of rows whose ``embedding`` holds only finite numbers."""
@@ -36,14 +33,3 @@ def blocks(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]
             held = [whole.iloc[rows:]]
     if sum(map(len, held)):
         yield pd.concat(held, ignore_index=True)
-
-
-def join_facts(rows: DataFrame, facts: DataFrame, key: list[str], by: str) -> DataFrame:
-    """Left join of ``rows`` with ``facts``, which has one row for each value of ``key``.
-
-    The rows of a key are dealt to pieces by ``by``, and each piece that occurs gets
-    its own copy of the key's facts, so a key with a third of all rows is no single task.
-    """
-    dealt = rows.withColumn("piece", F.pmod(F.xxhash64(by), F.lit(PIECES)))
-    copies = dealt.select(*key, "piece").distinct().join(facts, key)
-    return dealt.join(copies, [*key, "piece"], "left").drop("piece")
