@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark.llm import byte_bpe, exact_dedup, mixing, near_duplicates, toxicity
-from relayspark.llm.common import read, stored
+from relayspark.llm.common import free_names, read, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half, by a model trained on all labels."""
     model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels"))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    return toxicity.score_toxicity(docs, model).filter("toxicity < 0.5").select(*columns)
+    (score,) = free_names(docs, "toxicity")
+    return toxicity.score_toxicity(docs, model, score).filter(F.col(score) < 0.5).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
