@@ -15,6 +15,8 @@ from relayspark.sources.tables import table_path
 WORD = r"[^\x20\x09-\x0D]+"
 # Pieces that the rows of one key are dealt to in a join.
 PIECES = 32
+# Bits of one bitmap, as Spark's bitmap functions have them, and bitmaps of an id filter: 8 MB at any input size.
+BITS, BITMAPS = 32768, 2048
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +73,21 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: list[str], by: str) -> Da
     dealt = rows.withColumn("piece", F.pmod(F.xxhash64(by), F.lit(PIECES)))
     copies = dealt.select(*key, "piece").distinct().join(facts, key)
     return dealt.join(copies, [*key, "piece"], "left").drop("piece")
+
+
+def flag_ids(rows: DataFrame, key: str, ids: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the boolean column ``name``: false only if ``key`` is not among ``ids`` (one column).
+
+    For use before a join that would move long texts: the ids' hashes set bits of a table of
+    fixed size, so it can be sent to every task.  The more ids, the more other rows are flagged; the
+    join decides.
+    """
+    at, bits, bit = free_names(rows, "at", "bits", "bit")
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(BITS * BITMAPS))
+    table = (ids.select(slot(ids.columns[0]).alias("slot"))
+             .select(F.floor(F.col("slot") / BITS).cast("int").alias(at), F.pmod("slot", F.lit(BITS)).alias("place"))
+             .repartition(at).groupBy(at).agg(F.bitmap_construct_agg("place").alias(bits)))
+    byte = F.conv(F.hex(F.substring(bits, F.floor(F.col(bit) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = (rows.withColumns({at: F.floor(slot(key) / BITS).cast("int"), bit: F.pmod(slot(key), F.lit(BITS)).cast("int")})
+             .join(F.broadcast(table), at, "left"))
+    return found.withColumn(name, F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8))) == 1, F.lit(False))).drop(at, bits, bit)

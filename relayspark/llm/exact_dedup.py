@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import free_names, join_facts, stored, text_of
+from relayspark.llm.common import flag_ids, free_names, join_facts, stored, text_of
 
 # Characters covered by the second step's hash.
 PREFIX_CHARS = 256
@@ -63,14 +63,15 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     The row with the largest doc_id stays; of rows that repeat that doc_id with
     the same text, any one.  Nulls and empty tables as in :func:`copy_groups`.
     """
-    copy_id, copy_hash, row_hash = free_names(docs, "copy_id", "copy_hash", "row_hash")
-    copies = copy_groups(docs).filter("group_size > 1")
-    # Per group and id: dropped altogether, or kept and repeated.
-    ids = stored(copies.groupBy(F.col("doc_id").alias(copy_id), F.col("full_hash").alias(copy_hash))
-                 .agg(F.first("kept").alias("stays"), F.count("*").alias("rows")), "copies")
-    keyed = docs.withColumn(row_hash, F.sha2(text_of(), 256))
+    copy_id, copy_hash, row_hash, maybe = free_names(docs, "copy_id", "copy_hash", "row_hash", "maybe")
+    # Per group and id that has rows to drop: dropped altogether, or kept and repeated.
+    ids = stored(copy_groups(docs).filter("group_size > 1")
+                 .groupBy(F.col("doc_id").alias(copy_id), F.col("full_hash").alias(copy_hash))
+                 .agg(F.first("kept").alias("stays"), F.count("*").alias("rows")).filter("not stays or rows > 1"), "copies")
+    flagged = flag_ids(docs, "doc_id", ids.select(copy_id), maybe)
+    keyed = flagged.filter(F.col(maybe)).withColumn(row_hash, F.sha2(text_of(), 256))
     same = F.col("doc_id").eqNullSafe(F.col(copy_id)) & (F.col(row_hash) == F.col(copy_hash))
-    once = keyed.join(ids.filter("not stays or rows > 1").select(copy_id, copy_hash), same, "left_anti")
-    repeated = (keyed.join(ids.filter("stays and rows > 1").select(copy_id, copy_hash), same, "left_semi")
+    once = keyed.join(ids.select(copy_id, copy_hash), same, "left_anti")
+    repeated = (keyed.join(ids.filter("stays").select(copy_id, copy_hash), same, "left_semi")
                 .dropDuplicates(["doc_id", row_hash]))
-    return once.unionByName(repeated).drop(row_hash)
+    return flagged.filter(~F.col(maybe)).unionByName(once.unionByName(repeated).drop(row_hash)).drop(maybe)

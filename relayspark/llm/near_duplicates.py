@@ -31,7 +31,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from relayspark.llm.common import WORD, free_names, partitions, slices, stored, text_of
+from relayspark.llm.common import WORD, flag_ids, free_names, partitions, slices, stored, text_of
 from relayspark.llm.components import connected_components
 
 WORDS = 5
@@ -43,8 +43,6 @@ ROUNDS = 3
 # Characters of the documents whose shingles are sent to the buckets together, and bytes hashed at once.
 BATCH_CHARS = 1 << 23
 STRETCH = 1 << 18
-# Bits of one bitmap, as Spark's bitmap functions have them, and bitmaps of an id filter: 8 MB at any input size.
-BITS, BITMAPS = 32768, 2048
 
 _LOWER = bytes(range(256)).lower()
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -344,21 +342,6 @@ def _visits(sets: DataFrame, own: DataFrame, percent: int, group_rows: int) -> D
         _links(percent), "a bigint, b bigint")
 
 
-def _may_be_in(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``id`` is in ``ids``, and a few others: a filter before a join that would move long texts.
-
-    The ids' hashes set bits of a table of fixed size, so it can be sent to every
-    task.  The more ids, the more other rows pass; the join after it decides.
-    """
-    slot = F.pmod(F.xxhash64("id"), F.lit(BITS * BITMAPS))
-    bitmap, bit = F.floor(slot / BITS).cast("int"), F.pmod(slot, F.lit(BITS)).cast("int")
-    bits = (ids.select(bitmap.alias("bitmap"), bit.cast("bigint").alias("bit")).repartition("bitmap")
-            .groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (rows.select("*", bitmap.alias("bitmap"), bit.alias("bit")).join(F.broadcast(bits), "bitmap")
-            .filter(F.getbit(byte, F.pmod("bit", F.lit(8))) == 1).select(*rows.columns))
-
-
 def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                     group_rows: int = GROUP_ROWS) -> DataFrame:
     """For each row its component of documents linked by shingle similarity.
@@ -387,8 +370,8 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                       .select("id", "size", "content").distinct(), "open-classes")
 
     # An id repeated with several texts stands for the class of each; content tells them apart.
-    texts = _may_be_in(docs.select(F.col("doc_id").alias("id"), "text"), open_ids).join(
-        open_ids.select("id").distinct(), "id")
+    texts = (flag_ids(docs.select(F.col("doc_id").alias("id"), "text"), "id", open_ids.select("id"), "maybe")
+             .filter("maybe").drop("maybe").join(open_ids.select("id").distinct(), "id"))
     sets = stored(texts.mapInPandas(_sets(words), "id bigint, near array<bigint>, tokens binary"), "shingle-sets")
     links = None
     for k in range(ROUNDS):
@@ -419,8 +402,10 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 
     Rows with a null, empty or blank text all stay, even if a near copy has the same doc_id.
     """
-    (copy_id,) = free_names(docs, "copy_id")
+    copy_id, maybe = free_names(docs, "copy_id", "maybe")
     dropped = stored(near_duplicates(docs, **options).filter("doc_id <> component_id")
                      .select(F.col("doc_id").alias(copy_id)).distinct(), "near-copies")
     copy = (F.col("doc_id") == F.col(copy_id)) & text_of().rlike(WORD)
-    return docs.join(dropped, copy, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    flagged = flag_ids(docs, "doc_id", dropped, maybe)
+    rest = flagged.filter(F.col(maybe)).join(dropped, copy, "left_anti")
+    return flagged.filter(~F.col(maybe)).unionByName(rest).drop(maybe)

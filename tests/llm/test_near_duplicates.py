@@ -6,6 +6,7 @@ import pytest
 
 from relayspark.llm import near_duplicates
 from relayspark.llm.components import connected_components
+from relayspark.llm.common import flag_ids
 from rows import frame, near_copies, odd_texts
 
 
@@ -69,7 +70,7 @@ def test_one_document_of_each_component_stays(spark):
 
 def test_id_filter_keeps_all_wanted_rows_and_few_others(spark):
     rows = spark.range(-20000, 20000).union(spark.createDataFrame([(None,)], "id bigint"))
-    found = {r["id"] for r in near_duplicates._may_be_in(rows, rows.filter("id % 7 = 0")).collect()}
+    found = {r["id"] for r in flag_ids(rows, "id", rows.filter("id % 7 = 0"), "maybe").filter("maybe").collect()}
     wanted = {i for i in range(-20000, 20000) if i % 7 == 0}
     assert wanted <= found and len(found) < len(wanted) + 100
 
