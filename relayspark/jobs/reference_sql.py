@@ -511,13 +511,13 @@ WHERE NOT EXISTS (SELECT 1 FROM classified k WHERE k.origin = changes.origin AND
                                    AND k.outcome IN ('applied', 'not_found'))
 """
 
-STREAM_SYNC_IN = SYNC_IN_PASS
 STREAM_PUBLISH = PUBLISH_PASS
 
 ARRIVAL_BATCHED_SYNC_IN = SYNC_IN_PASS.replace(
     f"ORDER BY {_ORDER}", f"ORDER BY substr(created_at, 1, 10), {_ORDER}"
 ).replace("SELECT origin, seq, destination, row_key, outcome FROM classified",
           "SELECT origin, seq, substr(created_at, 1, 10) AS batch_date, outcome FROM classified")
+STREAM_SYNC_IN = SYNC_IN_PASS.replace(f"ORDER BY {_ORDER}", f"ORDER BY substr(created_at, 1, 10), {_ORDER}")
 
 # ---------------------------------------------------------------------------
 # Network: identities, routes and forwarding.
@@ -655,6 +655,34 @@ SELECT destination, "rank", db_name, row_key, changes, share FROM (
 WHERE "rank" <= 5
 """
 
+def _assignments(before: str, after: str, always: str = "false") -> str:
+    """A map of the columns of ``after`` that differ from ``before`` to their values as text."""
+    entry = lambda c: (f"CASE WHEN {always} OR {before}.{c} IS DISTINCT FROM {after}.{c} "
+                       f"THEN {{'key': '{c}', 'value': {after}.{c}::VARCHAR}} END")
+    return f"map_from_entries(list_filter([{', '.join(map(entry, _VALUE_COLUMNS))}], lambda e: e IS NOT NULL))"
+
+
+RECONCILE_COPIES = f"""WITH led AS (
+    SELECT *, row_number() OVER (PARTITION BY db_name, row_key ORDER BY updated_at DESC, destination) AS place FROM member_rows),
+found AS (
+    SELECT m.destination, m.db_name, m.row_key, l.destination AS source, {_assignments("m", "l")} AS assignments
+    FROM led m JOIN led l USING (db_name, row_key) WHERE l.place = 1 AND m.place > 1)
+SELECT * FROM found WHERE cardinality(assignments) > 0
+"""
+
+CAPTURE_CHANGES = f"""WITH {_ROUTES},
+both_states AS (
+    SELECT coalesce(b.destination, a.destination) AS source, coalesce(b.db_name, a.db_name) AS db_name,
+           coalesce(b.row_key, a.row_key) AS row_key,
+           CASE WHEN b.destination IS NULL THEN 'I' WHEN a.destination IS NULL THEN 'D' ELSE 'U' END AS op,
+           CASE WHEN a.destination IS NOT NULL THEN {_assignments("b", "a", "b.destination IS NULL")}
+                ELSE MAP {{}} END AS assignments
+    FROM member_rows b FULL JOIN member_snapshot a
+      ON a.destination = b.destination AND a.db_name = b.db_name AND a.row_key = b.row_key)
+SELECT source, peer AS destination, db_name, row_key, op, assignments
+FROM both_states JOIN routes ON routes.sender = source WHERE op <> 'U' OR cardinality(assignments) > 0
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "eligible_rows": ELIGIBLE_ROWS,
@@ -711,4 +739,6 @@ BY_JOB = {
     "split_timestamp": SPLIT_TIMESTAMP,
     "alert_digest": ALERT_DIGEST,
     "hot_key_report": HOT_KEY_REPORT,
+    "reconcile_copies": RECONCILE_COPIES,
+    "capture_changes": CAPTURE_CHANGES,
 }

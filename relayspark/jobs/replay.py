@@ -19,7 +19,7 @@ from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destin
 OUTCOME_COLUMNS = ["origin", "seq", "destination", "row_key", "outcome"]
 
 
-def _classify_any(queue: DataFrame, member: DataFrame) -> DataFrame:
+def classify_any(queue: DataFrame, member: DataFrame) -> DataFrame:
     """Pending changes at any destination, read as written (no quote rewrite)."""
     pending = with_origin(queue).filter(ch.is_pending())
     return rp.classify_parsed(rp.parse_changes(pending), member)
@@ -28,13 +28,13 @@ def _classify_any(queue: DataFrame, member: DataFrame) -> DataFrame:
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each pending change applied, not found or error by ordered replay."""
     queue, member = load(spark, data_dir, "change_queue", "member_rows")
-    return _classify_any(queue, member).select("origin", "seq", "destination", "db_name", "row_key", "outcome")
+    return classify_any(queue, member).select("origin", "seq", "destination", "db_name", "row_key", "outcome")
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member copies after replaying the applied changes, written as a new version."""
     queue, member = load(spark, data_dir, "change_queue", "member_rows")
-    classified = _classify_any(queue, member)
+    classified = classify_any(queue, member)
     table = VersionedTable(spark, output_root(spark, "member"), member)
     table.commit(rp.apply_changes(member, classified), changed_destinations(classified), batch_id=1)
     return table.read()
@@ -49,7 +49,7 @@ def upsert_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, output_root(spark, "member"), member)
     for _ in range(2):
         current = table.read()
-        classified = _classify_any(queue, current)
+        classified = classify_any(queue, current)
         table.commit(rp.apply_changes(current, classified), changed_destinations(classified), batch_id=1)
     return table.read()
 

@@ -12,14 +12,6 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return passes.queue_stream(spark, data_dir, file_glob="change_queue.parquet")
 
 
-def stream_sync_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep member copies current by running the inbound pass on each new batch."""
-    member, nodes = load(spark, data_dir, "member_rows", "sync_nodes")
-    root = output_root(spark, "stream_sync_in")
-    passes.stream_sync_in(spark, _stream(spark, data_dir), member, nodes, root)
-    return passes.final_outcomes(spark, root).select("origin", "seq", "destination", "row_key", "outcome")
-
-
 def stream_sync_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and forward as a stream, never delivering a change twice."""
     nodes, claims, delivered = load(spark, data_dir, "sync_nodes", "node_claims", "delivered_ids")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayspark.operators.changes import is_pending
+from relayspark.operators.replay import error_message
 from relayspark.sources.queue import distinct_changes
 
 
@@ -78,6 +79,31 @@ def alert_digest(run_log: DataFrame) -> DataFrame:
     )
 
 
+def replay_lines(classified: DataFrame) -> DataFrame:
+    """A log line for each change that failed in an inbound or web pass (``role`` tells which)."""
+    return classified.filter(F.col("outcome") == "error").select(
+        F.when(F.col("role") == "R", "web_publish").otherwise("sync_in").alias("processor"),
+        F.col("destination").alias("node"), F.col("seq").cast("string").alias("subject"),
+        F.concat(F.lit("change failed: "), F.coalesce(error_message(classified), F.lit("unknown reason"))).alias("message"))
+
+
+def held_lines(routed: DataFrame, sender: str) -> DataFrame:
+    """A log line for each peer that an outbound pass of ``sender`` could not reach."""
+    held = routed.filter(F.col("outcome") == "held").groupBy("destination").agg(F.count(F.lit(1)).alias("held"))
+    return held.select(
+        F.lit("sync_out").alias("processor"), F.lit(sender).alias("node"), F.col("destination").alias("subject"),
+        F.concat(F.lit("peer unreachable, changes held: "), F.col("held").cast("string")).alias("message"))
+
+
+def as_run_log(lines: DataFrame, pass_id: int) -> DataFrame:
+    """Log lines as rows of the run log, all failed, at the current time."""
+    return lines.select(
+        "processor", "node", F.lit(pass_id).cast("bigint").alias("pass_id"),
+        F.current_timestamp().cast("timestamp_ntz").alias("ts"),
+        F.concat(F.lit("("), "processor", F.lit(") "), "subject", F.lit(": "), "message").alias("message"),
+        F.lit(True).alias("failed"))
+
+
 def replay_lag(changes: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     """Per destination, how long after its transaction time a change reached the queue.
 

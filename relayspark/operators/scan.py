@@ -72,6 +72,12 @@ def last_state_before(
     ``state``, one row per key); it applies where no earlier row has a state.
     Adds column ``out`` and keeps ``_seg`` for callers that continue per range.
     """
+    if range_count(df.sparkSession, num_ranges) == 1:  # few rows: nothing to cut and to carry
+        carry = F.lit(None).cast("boolean")
+        if initial is not None:
+            df, carry = df.join(initial.withColumnRenamed(state, "_init"), list(keys), "left"), F.col("_init")
+        local = F.last(state, ignorenulls=True).over(_before(keys, order))
+        return df.withColumn(out, F.coalesce(local, carry)).withColumn(SEGMENT, F.lit(0)).drop("_init")
     seg = segment_rows(df, keys, order, num_ranges)
     ordered_state = F.when(
         F.col(state).isNotNull(),

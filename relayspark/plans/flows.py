@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -142,6 +143,48 @@ def relay_to_web(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims:
         published.select("origin", "seq", F.col("outcome").alias("publish_outcome")), ["origin", "seq"], "left")
 
 
+@dataclass
+class Relay:
+    outcomes: DataFrame  # one row per change for the web: hop, outcome, and source, destination and statement facts
+    ledger: DataFrame    # one row per change that failed at the web
+    member: DataFrame    # the web copies afterwards
+
+
+def resume_relay(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: DataFrame, delivered: DataFrame,
+                 hub: str) -> Relay:
+    """Carry web changes through the hub, leaving out the hops that ``delivered`` says they crossed.
+
+    ``delivered`` has ``sender``, ``receiver``, ``origin`` and ``seq``.  ``hop`` tells how a change got to the hub and
+    ``outcome`` how it ended at the web; ``delivered`` stands for a hop crossed before.
+    """
+    web = active_codes(nodes, ("R",)).select("destination")
+    changes = distinct_changes(queue.join(small(web), "destination", "left_semi"))
+    crossed = delivered.select("sender", "receiver", "origin", "seq").distinct()
+    first = crossed.filter(F.col("receiver") == hub).select(F.col("sender").alias("source"), "origin", "seq", F.lit(True).alias("_in"))
+    second = crossed.filter(F.col("sender") == hub).select(F.col("receiver").alias("destination"), "origin", "seq", F.lit(True).alias("_out"))
+    routed = route_changes(changes, build_routes(claims, nodes), nodes).join(first, ["source", "origin", "seq"], "left").join(
+        second, ["destination", "origin", "seq"], "left")
+    placed = routed.withColumn("hop", F.when(F.col("_in"), "delivered").otherwise(F.col("outcome"))).drop("outcome", "_in").checkpoint(eager=True)
+    at_hub = F.col("hop").isin("delivered", "forwarded", "local")
+    waiting = placed.filter(at_hub & F.col("_out").isNull()).withColumn("error", F.when(F.col("hop") == "local", F.col("error")))
+    result = publish(waiting.select(*schemas.QUEUE_COLUMNS), member, nodes, persist=True)
+    tried = result.outcomes.select("origin", "seq", F.col("outcome").alias("_tried"))
+    outcomes = placed.join(tried, ["origin", "seq"], "left").select(
+        "origin", "seq", "source", "destination", "hop",
+        F.when(at_hub & F.col("_out").isNotNull(), "delivered").otherwise(F.col("_tried")).alias("outcome"))
+    return Relay(outcomes, result.side, result.member)
+
+
+def new_deliveries(outcomes: DataFrame, hub: str) -> DataFrame:
+    """What a relay adds to the delivery history: changes forwarded to the hub, and those settled at the web."""
+    now = F.current_timestamp().cast("timestamp_ntz").alias("delivered_at")
+    inward = outcomes.filter("hop = 'forwarded'").select(
+        F.col("source").alias("sender"), F.lit(hub).alias("receiver"), "origin", "seq", now)
+    outward = outcomes.filter("outcome in ('applied', 'not_found')").select(
+        F.lit(hub).alias("sender"), F.col("destination").alias("receiver"), "origin", "seq", now)
+    return inward.unionByName(outward)
+
+
 def sync_cycle(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: DataFrame,
                delivered: DataFrame) -> DataFrame:
     """One cycle across the network, reported per change.

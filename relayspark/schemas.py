@@ -106,6 +106,15 @@ NODE_CLAIMS = StructType(
     + _strings("profile", "role", "hostname", "code", "upstream_hostname", "upstream_code")
 )
 
+NODE_OUTAGES = StructType(
+    _strings("code") + [StructField("down_from", TimestampNTZType()), StructField("up_at", TimestampNTZType())]
+)
+
+HOP_DELIVERIES = StructType(
+    _strings("sender", "receiver", "origin")
+    + [StructField("seq", LongType()), StructField("delivered_at", TimestampNTZType())]
+)
+
 TABLES = {
     "change_queue": CHANGE_QUEUE,
     "delivered_ids": DELIVERED_IDS,
@@ -117,6 +126,9 @@ TABLES = {
     "run_log": RUN_LOG,
     "sync_nodes": SYNC_NODES,
     "node_claims": NODE_CLAIMS,
+    "node_outages": NODE_OUTAGES,
+    "hop_deliveries": HOP_DELIVERIES,
+    "member_snapshot": MEMBER_ROWS,
 }
 
 # Order in which a destination replays its changes; ties in time go by change id.

@@ -10,8 +10,10 @@ from relayspark import schemas
 from relayspark.plans.inbound import publish, web_member
 from relayspark.plans.outbound import sync_out
 from relayspark.plans.runs import commit_changed, run_sync_in
+from relayspark.plans.services import ReplayService
 from relayspark.sources.queue import with_origin
 from relayspark.sources.sinks import AppendTable, VersionedTable
+from relayspark.streaming.days import day_stream
 
 # Queue rows carried from one batch to the next, tagged with the batch that carried them.
 CARRIED = StructType(schemas.CHANGE_QUEUE.fields + [StructField("batch", LongType())])
@@ -72,6 +74,20 @@ def stream_sync_in(spark: SparkSession, stream: DataFrame, member: DataFrame, no
     return _run(stream, root, handle, available_now)
 
 
+def stream_days_in(spark: SparkSession, days: dict[str, int], service: ReplayService, root: str) -> None:
+    """Run the passes of ``service`` as a stream with one batch per day, until all ``days`` are done.
+
+    The pass has the batch's number, so a batch that runs again after a stop changes nothing.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        for (day,) in batch.collect():  # one row: the day
+            service.run(batch_id + 1, day, days.get(day, 0))
+
+    query = day_stream(spark, list(days)).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/_days").start()
+    query.processAllAvailable()
+    query.stop()
+
+
 def stream_sync_out(spark: SparkSession, stream: DataFrame, nodes: DataFrame, claims: DataFrame,
                     delivered: DataFrame, root: str, sender: str = "00", available_now: bool = True):
     """Store and forward as a stream: held rows are offered again with each batch.

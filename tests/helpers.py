@@ -8,11 +8,11 @@ import decimal
 
 import duckdb
 
-from relayspark.jobs import catalog, logs, network, replay, statements, streams
+from relayspark.jobs import catalog, logs, network, replay, services, statements, streams
 
 TABLES = ["change_queue", "delivered_ids", "member_rows", "catalog_product", "catalog_promotion",
-          "inventory_item", "warehouse_stock", "run_log", "sync_nodes", "node_claims"]
-JOB_MODULES = [catalog, logs, network, replay, statements, streams]
+          "inventory_item", "warehouse_stock", "run_log", "sync_nodes", "node_claims", "node_outages", "hop_deliveries", "member_snapshot"]
+JOB_MODULES = [catalog, logs, network, replay, services, statements, streams]
 
 
 def job(name: str):
