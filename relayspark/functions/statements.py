@@ -9,7 +9,8 @@ between and around tokens (``d`` may be empty)::
 
 A literal is a number (optional minus, digits, optional point and digits),
 ``NULL``, or text in apostrophes where two apostrophes stand for one, so
-commas, equals signs and ``WHERE`` inside text stay text.  Anything else --
+commas, equals signs and ``WHERE`` inside text stay text.  ``WHERE id = NULL``
+matches nothing, and an inserted id can't be ``NULL``.  Anything else --
 expressions, ``IN`` lists, procedure calls -- is not a single-row change and
 is reported as invalid rather than guessed at.
 
@@ -132,7 +133,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     valid = F.coalesce(
         F.col("_shape")
         & F.col("_unique")
-        & (literal_kind(F.col("_key")) != "null"),
+        & ((k != "I") | (literal_kind(F.col("_key")) != "null")),
         F.lit(False),
     )
     # Emit the results through a generator: later filters on them stay above

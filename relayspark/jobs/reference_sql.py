@@ -118,7 +118,7 @@ def _parse(source: str, text: str, name: str) -> str:
             AND (_kind <> 'I' OR (len(_names) = len(_values)
                                   AND len(list_filter(_names, lambda c: c = 'id')) = 1))
             AND len(list_distinct(list_transform(_pairs, lambda p: p[1]))) = len(_pairs)
-            AND upper(_key) <> 'NULL', false) AS _ok
+            AND (_kind <> 'I' OR upper(_key) <> 'NULL'), false) AS _ok
         FROM {name}_p
     )
 )"""
@@ -166,7 +166,7 @@ def _classify(source: str, rewrite: str, name: str = "classified") -> str:
     FROM {name}_x
 ),
 {name}_s AS (
-    SELECT *, last_value(CASE WHEN row_ok AND p_op = 'I' THEN true WHEN row_ok AND p_op = 'D' THEN false END
+    SELECT *, last_value(CASE WHEN row_ok AND p_op = 'I' THEN true WHEN row_ok AND p_op = 'D' AND p_key IS NOT NULL THEN false END
                          IGNORE NULLS) OVER (PARTITION BY {_KEY} ORDER BY {_ORDER}
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS _before
     FROM {name}_c
@@ -174,6 +174,7 @@ def _classify(source: str, rewrite: str, name: str = "classified") -> str:
 {name} AS (
     SELECT s.* EXCLUDE (_before),
         CASE WHEN NOT row_ok THEN 'error'
+             WHEN p_key IS NULL THEN 'not_found'
              WHEN p_op = 'I' THEN CASE WHEN coalesce(_before, m.row_key IS NOT NULL) THEN 'error' ELSE 'applied' END
              ELSE CASE WHEN coalesce(_before, m.row_key IS NOT NULL) THEN 'applied' ELSE 'not_found' END
         END AS outcome

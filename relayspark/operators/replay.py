@@ -78,7 +78,8 @@ def parse_changes(changes: DataFrame, rewrite=None) -> DataFrame:
         *[c for c in changes.columns],
         (F.col("_rvalid") & F.col("_p_valid")).alias("valid"),
         F.col("_p_table").alias("table"),
-        F.col("_p_op").alias("stmt_op"),
+        # N: the statement names no key (id = NULL), so it touches no row whatever the queue's key says.
+        F.when((F.col("_p_op") != "I") & literal_text(F.col("_p_key_literal")).isNull(), "N").otherwise(F.col("_p_op")).alias("stmt_op"),
         literal_text(F.col("_p_key_literal")).alias("stmt_key"),
         F.col("_p_columns").alias("columns"),
         F.col("_p_literals").alias("literals"),
@@ -127,6 +128,7 @@ def classify_parsed(parsed: DataFrame, member: DataFrame, num_ranges=None, order
     outcome = (
         F.when(~F.col("row_ok"), F.lit("error"))
         .when(F.col("stmt_op") == "I", F.when(exists, "error").otherwise("applied"))
+        .when(F.col("stmt_op") == "N", "not_found")
         .otherwise(F.when(exists, "applied").otherwise("not_found"))
     )
     return scanned.withColumn("outcome", outcome).drop("state", "state_before", "_seg", "_copy")

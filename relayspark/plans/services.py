@@ -45,6 +45,7 @@ _CHANGE = StructType(
 ATTEMPT = StructType(_CHANGE.fields + [StructField("state", BooleanType())] + _text("outcome", "message")
                      + [StructField("run", LongType()), StructField("pass", LongType())])
 _OUTCOME = """CASE WHEN NOT row_ok THEN 'error'
+    WHEN stmt_op = 'N' THEN 'not_found'
     WHEN stmt_op = 'I' THEN if(coalesce(state_before, stored), 'error', 'applied')
     ELSE if(coalesce(state_before, stored), 'applied', 'not_found') END"""
 
@@ -54,13 +55,28 @@ def days_of(queue: DataFrame) -> dict[str, int]:
     return dict(sorted(map(tuple, queue.groupBy(arrival_day()).count().collect())))
 
 
+class _OwnTable(AppendTable):
+    """A table that only this object writes while it runs, so what is committed is listed once."""
+
+    _found: dict[str, str] | None = None
+
+    def commits(self) -> dict[str, str]:
+        if self._found is None:
+            self._found = super().commits()
+        return self._found
+
+    def _commit(self, attempt: str, text: str = "") -> None:
+        super()._commit(attempt, text)
+        self.commits().setdefault(attempt.split("-", 1)[0], attempt)
+
+
 class ReplayService:
     """The stored state of a service under ``root``; a second object on the same folder goes on where the first stopped."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.changes = AppendTable(spark, f"{root}/changes")
-        self.attempts = AppendTable(spark, f"{root}/attempts")
+        self.changes = _OwnTable(spark, f"{root}/changes")
+        self.attempts = _OwnTable(spark, f"{root}/attempts")
         self._read = None
 
     def prepared(self) -> DataFrame:
@@ -99,7 +115,7 @@ class ReplayService:
             tried = tried.unionAll(self.prepared().filter(F.col("day") == day).selectExpr(*names))
         keys = earlier.filter("state IS NOT NULL").groupBy(*KEY).agg(
             F.expr(f"max_by(state, struct(run, {', '.join(ORDER)})) AS state"))
-        change = tried.selectExpr("*", "CASE WHEN row_ok AND stmt_op <> 'U' THEN stmt_op = 'I' END AS state")
+        change = tried.selectExpr("*", "CASE WHEN row_ok AND stmt_op IN ('I', 'D') THEN stmt_op = 'I' END AS state")
         scanned = last_state_before(change, KEY, ORDER, "state", initial=keys, num_ranges=1 + rows // RANGE_ROWS)
         done = scanned.selectExpr(*names, "state", f"{_OUTCOME} AS outcome").select(
             "*", F.when(F.col("outcome") == "error", error_message(scanned)).alias("message"),

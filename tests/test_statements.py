@@ -53,6 +53,7 @@ ACCEPTED = {
     "DELETE FROM .member WHERE id = 12": ("member", "D", "12", {}),
     "delete from shop.orders where ID = 13": ("orders", "D", "13", {}),
     "UPDATE shop.member SET note = '' WHERE id = 14": ("member", "U", "14", {"note": ""}),
+    "DELETE FROM shop.member WHERE id = NULL": ("member", "D", None, {}),
 }
 
 REJECTED = [
@@ -67,7 +68,7 @@ REJECTED = [
     "UPDATE shop.member SET name = 'unclosed WHERE id = 1",
     "UPDATE shop.member SET points = 5WHERE id = 1",
     "DELETE FROM member WHERE id = 1",
-    "DELETE FROM shop.member WHERE id = NULL",
+    "INSERT INTO shop.member (id, name) VALUES (NULL, 'x')",
     "SELECT 1",
     "",
 ]
