@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from relayspark import schemas
 from relayspark.jobs.common import HUB, load, materialize, output_root
 from relayspark.jobs.replay import classify_any
+from relayspark.operators.dims import small
 from relayspark.operators import compare, history, outages as downtime, reports, routing
 from relayspark.plans import flows, services
 from relayspark.plans.inbound import classify_network, sync_in
@@ -108,7 +109,7 @@ def capture_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # A deleted member has no time of its own: the snapshot's latest stands for it.
     taken = after.agg(F.max("updated_at")).first()[0]
     changes = materialize(found.join(saved, ["source", "db_name", "row_key"], "left").withColumn(
-        "updated_at", F.coalesce("updated_at", F.lit(taken).cast("timestamp_ntz"))).join(F.broadcast(routes), "source"))
+        "updated_at", F.coalesce("updated_at", F.lit(taken).cast("timestamp_ntz"))).join(small(routes), "source"))
     AppendTable(spark, output_root(spark, "capture") + "/queue").append(compare.as_queued(changes, nodes, "capture"), 1)
     return changes.select("source", "destination", "db_name", "row_key", "op", "assignments")
 
