@@ -43,12 +43,11 @@ def sync_out_pass(spark: SparkSession, data_dir: str, sender: str = HUB) -> Data
                                            "delivered_ids")
     root = output_root(spark, "sync_out")
     result = sync_out(queue, nodes, claims, delivered, sender=sender)
-    outcomes = result.outcomes.select("origin", "seq", "destination", "outcome").checkpoint(eager=True)
     AppendTable(spark, f"{root}/inbox").append(result.inbox, batch_id=1, partition_by=["destination"])
     AppendTable(spark, f"{root}/delivered").append(
         result.delivered.withColumn("delivered_at", F.current_timestamp().cast("timestamp_ntz")), batch_id=1)
     AppendTable(spark, f"{root}/queue").append(result.queue, batch_id=1)
-    return outcomes
+    return result.outcomes.select("origin", "seq", "destination", "outcome")
 
 
 def enqueue_changes(spark: SparkSession, data_dir: str) -> DataFrame:

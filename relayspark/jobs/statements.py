@@ -61,7 +61,8 @@ def outbound_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every queued row for the hub's peers, as sent: unparked, any range."""
     queue, nodes = load(spark, data_dir, "change_queue", "sync_nodes")
     peers = ch.active_codes(nodes, ("C",)).select("destination")
-    rows = q.distinct_changes(queue).join(small(peers), "destination", "left_semi")
+    # Copies are alike, so those for other nodes go before the shuffle that removes them.
+    rows = q.distinct_changes(queue.join(small(peers), "destination", "left_semi"))
     return ch.outbound_projection(rows)
 
 

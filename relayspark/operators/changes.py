@@ -16,9 +16,10 @@ from relayspark import schemas
 def is_pending(df: DataFrame | None = None) -> Column:
     """A change an inbound or web pass applies: range exactly '1' and no error.
 
-    An empty error text is still an error; a range of ' 1' is not '1'.
+    An empty error text is still an error; a range of ' 1' is not '1'.  For filters and counts, which take
+    null (no range) as false; written so that the Parquet scan can apply it.
     """
-    return F.coalesce((F.col("target_range") == "1") & F.col("error").isNull(), F.lit(False))
+    return (F.col("target_range") == "1") & F.col("error").isNull()
 
 
 def active_codes(nodes: DataFrame, roles=None) -> DataFrame:

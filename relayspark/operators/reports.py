@@ -128,26 +128,18 @@ def replay_lag(changes: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
     )
 
 
-def hot_keys(changes: DataFrame, top: int = 5, buckets: int = 64) -> DataFrame:
-    """The ``top`` member keys of each destination by number of changes, exactly.
-
-    Counting per key is a partial aggregate.  Ranking all keys of a busy
-    destination in one window would put them in one task, so keys are first
-    ranked within ``buckets`` hash buckets per destination; every key of the
-    overall top is in its bucket's top, so ranking the few bucket winners per
-    destination gives the exact answer.  Ties go to the smaller database name
-    and key.
+def hot_keys(changes: DataFrame, top: int = 5) -> DataFrame:
+    """The ``top`` member keys of each destination by number of changes.
+
+    Ties go to the smaller database name and key.  Spark drops keys below the top before
+    the ranking's shuffle, so a destination with very many keys is no large task.
     """
     counts = changes.groupBy("destination", "db_name", "row_key").agg(F.count(F.lit(1)).alias("changes"))
     totals = changes.groupBy("destination").agg(F.count(F.lit(1)).alias("_total"))
-    order = [F.col("changes").desc(), F.col("db_name").asc_nulls_first(), F.col("row_key").asc_nulls_first()]
-    bucket = F.pmod(F.xxhash64("db_name", "row_key"), F.lit(buckets))
-    local = Window.partitionBy("destination", "_bucket").orderBy(*order)
-    winners = (counts.withColumn("_bucket", bucket)
-               .withColumn("_r", F.row_number().over(local)).filter(F.col("_r") <= top))
-    overall = Window.partitionBy("destination").orderBy(*order)
-    ranked = winners.withColumn("rank", F.row_number().over(overall).cast("bigint")).filter(F.col("rank") <= top)
+    order = Window.partitionBy("destination").orderBy(
+        F.col("changes").desc(), F.col("db_name").asc_nulls_first(), F.col("row_key").asc_nulls_first())
+    ranked = counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top)
     return ranked.join(totals, "destination").select(
-        "destination", "rank", "db_name", "row_key", "changes",
+        "destination", F.col("rank").cast("bigint").alias("rank"), "db_name", "row_key", "changes",
         (F.col("changes") / F.col("_total")).alias("share"),
     )

@@ -134,7 +134,7 @@ def relay_to_web(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims:
     publish outcome.
     """
     web = active_codes(nodes, ("R",)).select("destination")
-    to_web = distinct_changes(queue).join(small(web), "destination", "left_semi")
+    to_web = distinct_changes(queue.join(small(web), "destination", "left_semi"))
     routes = build_routes(claims, nodes)
     routed = route_changes(to_web, routes, nodes)
     at_hub = _as_received(routed.filter(F.col("outcome").isin("forwarded", "local")), "outcome")

@@ -23,9 +23,6 @@ from relayspark import schemas
 from relayspark.operators.routing import build_routes, route_changes
 from relayspark.sources.queue import distinct_changes
 
-ID = ["origin", "seq"]
-
-
 def outbound_outcomes(queue: DataFrame, nodes: DataFrame, claims: DataFrame, sender: str = "00",
                       reachable_override: bool | None = None) -> DataFrame:
     """Each distinct change of the sender's queue with its routing outcome."""
@@ -56,14 +53,17 @@ class OutboundResult:
 
 def sync_out(queue: DataFrame, nodes: DataFrame, claims: DataFrame, delivered: DataFrame,
              sender: str = "00", reachable_override: bool | None = None) -> OutboundResult:
-    """One outbound pass of ``sender``'s queue."""
-    outcomes = outbound_outcomes(queue, nodes, claims, sender, reachable_override)
+    """One outbound pass of ``sender``'s queue.
+
+    The routed rows are stored once, so the statement texts are shuffled once and every output is a filter on them.
+    """
+    outcomes = outbound_outcomes(queue, nodes, claims, sender, reachable_override).checkpoint(eager=True)
     forwarded = outcomes.filter(F.col("outcome") == "forwarded")
     flagged = mark_delivered(forwarded, delivered)
     inbox = flagged.filter("appended").select(
         "origin", "seq", *schemas.FORWARDED_COLUMNS, F.lit(None).cast("string").alias("error")
     )
-    remaining = distinct_changes(queue).join(forwarded.select(*ID), ID, "left_anti").select(*schemas.QUEUE_COLUMNS)
+    remaining = outcomes.filter(F.col("outcome") != "forwarded").select(*schemas.QUEUE_COLUMNS)
     return OutboundResult(
         outcomes=outcomes,
         inbox=inbox,

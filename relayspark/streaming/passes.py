@@ -114,7 +114,7 @@ def stream_sync_out(spark: SparkSession, stream: DataFrame, nodes: DataFrame, cl
         if sent is not None:
             history = history.unionByName(sent.select("destination", "origin", "seq"))
         result = sync_out(rows, nodes, claims, history, sender=sender)
-        outcomes = result.outcomes.checkpoint(eager=True)
+        outcomes = result.outcomes
         inbox_t.append(result.inbox, batch_id, partition_by=["destination"])
         sent_t.append(result.delivered, batch_id)
         still = outcomes.filter(F.col("outcome") == "held").select(*schemas.QUEUE_COLUMNS)

@@ -43,7 +43,7 @@ def test_hot_keys_with_a_made_up_hot_key(spark):
     rows = [("01", "shop", "hot")] * 300 + [("01", "shop", f"k{i % 200}") for i in range(600)] + \
            [("02", None, "n")] * 3 + [("02", "shop", "a")] * 3
     df = spark.createDataFrame(rows, "destination string, db_name string, row_key string")
-    got = [tuple(r) for r in hot_keys(df, top=3, buckets=7).orderBy("destination", "rank").collect()]
+    got = [tuple(r) for r in hot_keys(df, top=3).orderBy("destination", "rank").collect()]
     assert got[0] == ("01", 1, "shop", "hot", 300, 300 / 900)
     assert [g[3] for g in got[1:3]] == ["k0", "k1"]
     assert got[3:] == [("02", 1, None, "n", 3, 0.5), ("02", 2, "shop", "a", 3, 0.5)]
