@@ -16,7 +16,7 @@ a source has one, which is rounded by its own odds.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
