@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayspark import schemas
-from relayspark.jobs.common import load, materialize, output_root
+from relayspark.jobs.common import load, output_root
 from relayspark.operators import changes as ch
 from relayspark.operators import replay as rp
 from relayspark.operators import settle
 from relayspark.plans import flows
 from relayspark.plans.inbound import classify_inbound, classify_network, publish, sync_in, web_member
-from relayspark.plans.runs import read_member, read_output, run_publish, run_sync_in
+from relayspark.plans.runs import read_member, run_publish, run_sync_in
 from relayspark.sources.queue import with_origin
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
 
