@@ -24,25 +24,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _QUOTED = r"'(?:[^']++|'')*+'"
-_NUMBER = r"-?\d++(?:\.\d++)?"
-LITERAL = rf"(?:{_NUMBER}|NULL\b|{_QUOTED})"
+NUMBER = r"-?\d++(?:\.\d++)?"
+LITERAL = rf"(?:{NUMBER}|NULL\b|{_QUOTED})"
 _NAME = r"\w+"
-_TARGET = rf"(?:\s+({_NAME})|\s*)\s*\.\s*({_NAME})"
-_LIST_SEP = r"\s*,\s*"
+TARGET = rf"(?:\s+({_NAME})|\s*)\s*\.\s*({_NAME})"
+LIST_SEP = r"\s*,\s*"
 _ASSIGN = rf"{_NAME}\s*=\s*{LITERAL}"
 # WHERE must be set apart from the preceding token unless that token is quoted text.
-_BEFORE_KEYWORD = r"(?:\s+|(?<='))"
+BEFORE_KEYWORD = r"(?:\s+|(?<='))"
 
 INSERT_FORM = (
-    rf"(?i)^\s*INSERT\s+INTO{_TARGET}\s*\(\s*({_NAME}(?:{_LIST_SEP}{_NAME})*+)\s*\)"
-    rf"\s*VALUES\s*\(\s*({LITERAL}(?:{_LIST_SEP}{LITERAL})*+)\s*\)\s*$"
+    rf"(?i)^\s*INSERT\s+INTO{TARGET}\s*\(\s*({_NAME}(?:{LIST_SEP}{_NAME})*+)\s*\)"
+    rf"\s*VALUES\s*\(\s*({LITERAL}(?:{LIST_SEP}{LITERAL})*+)\s*\)\s*$"
 )
 UPDATE_FORM = (
-    rf"(?i)^\s*UPDATE{_TARGET}\s+SET\s+({_ASSIGN}(?:{_LIST_SEP}{_ASSIGN})*+)"
-    rf"{_BEFORE_KEYWORD}WHERE\s+id\s*=\s*({LITERAL})\s*$"
+    rf"(?i)^\s*UPDATE{TARGET}\s+SET\s+({_ASSIGN}(?:{LIST_SEP}{_ASSIGN})*+)"
+    rf"{BEFORE_KEYWORD}WHERE\s+id\s*=\s*({LITERAL})\s*$"
 )
 DELETE_FORM = (
-    rf"(?i)^\s*DELETE\s+FROM{_TARGET}\s+WHERE\s+id\s*=\s*({LITERAL})\s*$"
+    rf"(?i)^\s*DELETE\s+FROM{TARGET}\s+WHERE\s+id\s*=\s*({LITERAL})\s*$"
 )
 
 _LITERAL_SCAN = rf"(?i)({LITERAL})"
@@ -104,7 +104,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     # Column names are ASCII words, so lower-casing the whole list keeps the
     # scan's matches aligned with the values scanned from the original text.
     df = df.withColumns({
-        "_names": F.when(k == "I", F.split(F.lower(l1), _LIST_SEP))
+        "_names": F.when(k == "I", F.split(F.lower(l1), LIST_SEP))
         .when(k == "U", F.regexp_extract_all(F.lower(l1), F.lit(_ASSIGN_SCAN), 1))
         .when(k == "D", F.array().cast("array<string>")),
         "_values": F.when(k == "I", F.regexp_extract_all(l2, F.lit(_LITERAL_SCAN), 1))

@@ -146,7 +146,7 @@ def error_message(classified: DataFrame) -> Column:
     )
 
 
-def _applied_timestamp() -> Column:
+def applied_timestamp() -> Column:
     ts = F.concat_ws(" ", F.col("tran_date"), F.col("tran_time")).try_cast("timestamp_ntz")
     return F.coalesce(ts, F.col("created_at").try_cast("timestamp_ntz"))
 
@@ -163,7 +163,7 @@ def fold_applied(classified: DataFrame, order=None) -> DataFrame:
     )
     order_fields = [F.col(o) for o in (order or ORDER)]
     aggs = [F.max(F.struct(*order_fields, F.col("stmt_op").alias("v")))["v"].alias("_last_op"),
-            F.max(F.struct(*order_fields, _applied_timestamp().alias("v")))["v"].alias("_last_ts")]
+            F.max(F.struct(*order_fields, applied_timestamp().alias("v")))["v"].alias("_last_ts")]
     for name, typ in schemas.MEMBER_VALUE_TYPES.items():
         assigns = (F.col("stmt_op") == "I") | F.array_contains(F.col("columns"), name)
         value = F.element_at(F.col("_assign"), F.lit(name)).cast(typ)

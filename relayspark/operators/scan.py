@@ -114,6 +114,31 @@ def running_position(
     return rows.withColumn(out, (local + F.col("_offset")).cast("bigint")).drop("_offset", SEGMENT)
 
 
+def running_totals(
+    df: DataFrame, keys, order, amounts, initial: DataFrame | None = None, num_ranges: int | None = None
+) -> DataFrame:
+    """For each column of ``amounts``, the sum over the earlier rows of the key and over all its rows.
+
+    Adds ``before_<name>`` and ``total_<name>``, 0 where nothing is summed.  ``initial`` optionally gives
+    starting sums (columns ``keys`` and ``amounts``, one row per key), which both include.  Rows that
+    already carry ``_seg`` for the same keys and order are not split again.
+    """
+    seg = df if SEGMENT in df.columns else segment_rows(df, keys, order, num_ranges)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    sums = seg.groupBy(*keys, SEGMENT).agg(*[zero(F.sum(a)).alias(a) for a in amounts])
+    earlier, whole = _before(keys, [SEGMENT]), Window.partitionBy(*keys)
+    carried = sums.select(*keys, SEGMENT, *[zero(F.sum(a).over(earlier)).alias(f"_carry_{a}") for a in amounts],
+                          *[F.sum(a).over(whole).alias(f"total_{a}") for a in amounts])
+    if initial is not None:
+        start = initial.select(*keys, *[F.col(a).alias(f"_start_{a}") for a in amounts])
+        carried = carried.join(start, list(keys), "left").select(*keys, SEGMENT, *[
+            (F.col(f"{part}_{a}") + zero(F.col(f"_start_{a}"))).alias(f"{part}_{a}") for a in amounts for part in ("_carry", "total")])
+    rows = seg.join(carried, [*keys, SEGMENT])
+    local = _before([*keys, SEGMENT], order)
+    return rows.withColumns({f"before_{a}": zero(F.sum(a).over(local)) + F.col(f"_carry_{a}") for a in amounts}).drop(
+        *[f"_carry_{a}" for a in amounts])
+
+
 def is_repeat_of_previous(keys, order, ident: str) -> Column:
     """True for the second and later copies of a row within an ordered range.
 

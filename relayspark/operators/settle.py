@@ -7,7 +7,7 @@ the joins shuffle evenly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relayspark import schemas
@@ -29,23 +29,24 @@ def acknowledge(queue: DataFrame, outcomes: DataFrame, settled=SETTLED) -> DataF
     )
 
 
-def park_failed(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
+def park_failed(queue: DataFrame, outcomes: DataFrame, message: Column | None = None) -> DataFrame:
     """Write an error message onto changes that failed, so later scans skip them.
 
     Returns every distinct change with ``parked`` (error non-null after the
     pass) and the error text.  Changes that did not fail keep their error.
+    ``message`` replaces the error text of a pass on members.
     """
     failed = outcomes.filter(F.col("outcome") == "error").select(
-        *ID, error_message(outcomes).alias("_msg")
+        *ID, (error_message(outcomes) if message is None else message).alias("_msg")
     ).dropDuplicates(ID)
     joined = distinct_changes(queue).join(failed, ID, "left")
     error = F.when(F.col("_msg").isNotNull(), F.col("_msg")).otherwise(F.col("error"))
     return joined.withColumn("error", error).withColumn("parked", F.col("error").isNotNull()).drop("_msg")
 
 
-def settle_inbound_queue(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
+def settle_inbound_queue(queue: DataFrame, outcomes: DataFrame, message: Column | None = None) -> DataFrame:
     """The queue an inbound pass leaves: settled rows removed, failed rows parked."""
-    parked = park_failed(queue, outcomes)
+    parked = park_failed(queue, outcomes, message)
     return parked.join(_outcome_ids(outcomes, *SETTLED), ID, "left_anti").select(*schemas.QUEUE_COLUMNS)
 
 

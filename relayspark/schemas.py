@@ -64,6 +64,15 @@ MEMBER_VALUE_TYPES = {
 }
 MEMBER_VALUE_COLUMNS = list(MEMBER_VALUE_TYPES)
 
+PAYMENT_ROWS = StructType(
+    _strings("destination", "db_name", "slip_no", "line", "member_id")
+    + [StructField("amount", MONEY)]
+    + _strings("method", "memo")
+)
+
+PAYMENT_KEY = ["destination", "db_name", "slip_no", "line"]
+PAYMENT_VALUE_TYPES = {"member_id": "string", "amount": "decimal(12,2)", "method": "string", "memo": "string"}
+
 AUDIT_COLUMNS = ["stock_date", "updated_by", "updated_date", "updated_time"]
 
 CATALOG_PRODUCT = StructType(
@@ -129,6 +138,8 @@ TABLES = {
     "node_outages": NODE_OUTAGES,
     "hop_deliveries": HOP_DELIVERIES,
     "member_snapshot": MEMBER_ROWS,
+    "payment_rows": PAYMENT_ROWS,
+    "payment_queue": CHANGE_QUEUE,
 }
 
 # Order in which a destination replays its changes; ties in time go by change id.

@@ -176,7 +176,7 @@ class VersionedTable(_Committed):
             # Range-split on (destination, key): a busy destination is written by
             # several tasks, and each task writes only a few destinations.
             n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            order = [c for c in ("row_key",) if c in rows.columns]
+            order = [c for c in ("row_key", "slip_no") if c in rows.columns]
             (rows.repartitionByRange(n, self.partition_column, *order)
              .write.mode("errorifexists").partitionBy(self.partition_column)
              .parquet(f"{self.root}/_data/{attempt}"))
