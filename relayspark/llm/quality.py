@@ -107,6 +107,24 @@ def train(good: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 8
     return QualityModel(edges, weights.reshape(width, BINS), float(bias))
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray, start: float = 0.5) -> float:
+    """Share of good texts among the unlabelled ones, from measures of both and no bad labels.
+
+    A model of half the texts ranks the other half. Above any score, the unlabelled texts hold at least the
+    good texts' share times the prior, and no more where bad texts do not reach. So the prior is the
+    least ratio of the two shares; each is taken with its sampling error, so that a few top texts do not decide.
+    """
+    if min(len(good), len(unlabelled)) < 4:
+        return start
+    model = train(good[::2], unlabelled[::2], start)
+    at_good, at_rest = np.sort(model.scores(good[1::2])), np.sort(model.scores(unlabelled[1::2]))
+    above = lambda scores: 1 - np.searchsorted(scores, at_good, side="left") / len(scores)
+    p, u = above(at_good), above(at_rest)
+    error = np.sqrt(np.log(20) / 2) * (len(at_good) ** -0.5 + len(at_rest) ** -0.5)
+    best = int(np.argmin((u + error) / p))
+    return float(np.clip(u[best] / p[best], 0.01, 0.99))
+
+
 def _measured(texts: DataFrame) -> np.ndarray:
     """Measures of a bounded sample, taken where the texts are: only the numbers come to the driver."""
 
@@ -123,16 +141,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, good_rows: int = GOOD_ROWS,
                 unlabelled_rows: int = UNLABELLED_ROWS) -> QualityModel:
     """Train on trusted good documents of ``labels`` and unlabelled documents of ``docs``.
 
-    The class prior is estimated as the share of good ones among all given
-    labels; single bad labels are not learnt from.
+    The class prior is estimated from the same two samples; bad labels are not used.
     """
     good = labelled_texts(docs, labels, "quality", 1, good_rows)
-    prior = labels.agg(F.avg("quality")).first()[0] or 0.5
     # The hash decides which rows, so the sample is spread over the whole corpus and reruns agree.
     chosen = (docs.select("doc_id").filter("doc_id is not null").distinct()
               .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(unlabelled_rows))
     rest = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return train(_measured(good), _measured(rest), min(0.99, float(prior)))
+    trusted, unlabelled = _measured(good), _measured(rest)
+    return train(trusted, unlabelled, estimate_prior(trusted, unlabelled))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

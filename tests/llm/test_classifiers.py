@@ -68,6 +68,18 @@ def test_quality_from_good_and_unlabelled_texts():
     assert (model.scores(table(bad)) < 0.5).mean() >= 0.95
 
 
+def test_prior_follows_the_unlabelled_texts():
+    """Good and bad texts are told apart without bad labels, whatever their mix."""
+    r = random.Random(4)
+    table = lambda many: np.array([quality.measures(t) for t in many])
+    good = table(texts(r, 1500, words=(20, 200)))
+    for bad in (200, 1000):
+        mixed = texts(r, 2000 - bad, words=(20, 200)) + [junk(r, t) for t in texts(r, bad, words=(20, 200))]
+        r.shuffle(mixed)
+        assert abs(quality.estimate_prior(good, table(mixed)) - (1 - bad / 2000)) < 0.08
+    assert quality.estimate_prior(good[:0], good) == 0.5
+
+
 def test_quality_of_odd_rows(spark):
     docs = frame(spark, odd_texts())
     labels = spark.createDataFrame([(i, i % 2 if i % 5 else None, 0) for i in range(18)], "doc_id bigint, quality int, toxic int")
