@@ -1,12 +1,12 @@
 """Find licence notices with a positional index of their rarest words.
 
 Each notice is a template: words in order, with a key phrase that must be there.
-The index keeps, for the rarest word of every key phrase by inverse document
-frequency over the corpus, where it stands in the phrase.  A file looks up the words
+The index keeps, for the rarest words of every key phrase by inverse document
+frequency over the corpus, where they stand in the phrase.  A file looks up the words
 it holds of that index; each occurrence proposes a place where a key phrase would
-start.  Around each phrase that does stand there, every place where its notice can
-start is weighed by the words that agree, so no notice depends on how common its
-words are in the corpus to be found.
+start, and only places that all its rare words agree on are compared.  Around each phrase
+that does stand there, every place where its notice can start is weighed by the words
+that agree, so no notice depends on how common its words are in the corpus to be found.
 """
 
 from __future__ import annotations
@@ -54,6 +54,10 @@ NOTICES = [
 ]
 # Least share of a notice's words, weighted by rarity, that must agree.
 LEAST_SHARE = 0.5
+# Words of a key phrase that the index holds, the rarest first, and notices that a table may give at most.
+RARE_WORDS, MOST_NOTICES = 3, 20_000
+
+Template = tuple[str, tuple[bytes, ...], list[tuple[bytes, ...]], bool]
 
 # Everything below "0", between "9" and "a" (capitals lower-cased) and above "z" in ASCII separates words.
 _WORD_BYTES = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c > 127 else 32 for c in bytes(range(256)).lower())
@@ -64,16 +68,29 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
-def _templates() -> list[tuple[str, tuple[bytes, ...], list[tuple[bytes, ...]], bool]]:
-    """Label, words, key phrases, and whether the words are a phrase that must stand whole."""
-    split = lambda s: tuple(s.encode().split())
-    return [(label, split(phrase), [split(phrase)], True) for phrase, label in PHRASES.items()] + [
-        (label, split(notice), [split(k) for k in keys], False) for label, notice, keys in NOTICES]
-
+def templates(notices: DataFrame | None = None) -> list[Template]:
+    """Label, words, key phrases, and whether the words are a phrase that must stand whole.
 
-def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
+    ``notices`` (``label``, ``notice`` and the array ``key_phrases``) replaces the notices given here; a row
+    without a label, words or key phrases is left out.
+    """
+    given = NOTICES
+    if notices is not None:
+        given = notices.select("label", "notice", "key_phrases").limit(MOST_NOTICES + 1).collect()
+        if len(given) > MOST_NOTICES:
+            raise ValueError(f"more than {MOST_NOTICES} notices: scan with one part of them after another")
+    split = lambda text: tuple(words_of(text))
+    found = [(label, split(phrase), [split(phrase)], True) for phrase, label in PHRASES.items()]
+    for label, notice, phrases in given:
+        keys = [split(k) for k in phrases or [] if split(k)]
+        if label and keys and split(notice):
+            found.append((label, split(notice), keys, False))
+    return found
+
+
+def document_frequencies(docs: DataFrame, known: list[Template]) -> tuple[dict[bytes, int], int]:
     """In how many documents each template word occurs, over all rows, and the number of rows."""
-    vocabulary = {w for _, words, keys, _ in _templates() for phrase in (words, *keys) for w in phrase}
+    vocabulary = {w for _, words, keys, _ in known for phrase in (words, *keys) for w in phrase}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
@@ -91,35 +108,37 @@ def document_frequencies(docs: DataFrame) -> tuple[dict[bytes, int], int]:
 
 
 class NoticeIndex:
-    """Postings of each key phrase's rarest word: word to (template, key phrase, place in the phrase)."""
+    """Key phrases by their rarest word, each with its template and the places of its rare words, the rarest first."""
 
-    def __init__(self, frequencies: dict[bytes, int], documents: int):
-        self.templates = _templates()
+    def __init__(self, known: list[Template], frequencies: dict[bytes, int], documents: int):
+        self.templates = known
         # A word that every document holds still weighs something.
         idf = lambda w: math.log(1 + (documents + 1) / (frequencies.get(w, 0) + 1))
         self.idf = {w: idf(w) for _, words, _, _ in self.templates for w in words}
-        self.postings: dict[bytes, list[tuple[int, tuple[bytes, ...], int]]] = defaultdict(list)
+        self.postings: dict[bytes, list[tuple[int, tuple[bytes, ...], list[int]]]] = defaultdict(list)
         self.places: list[dict[bytes, list[int]]] = []
         for t, (_, words, keys, _) in enumerate(self.templates):
             for key in keys:
-                rarest = max(key, key=lambda w: (idf(w), w))
-                self.postings[rarest].append((t, key, key.index(rarest)))
+                rare = sorted(range(len(key)), key=lambda k: (-idf(key[k]), key[k], k))[:RARE_WORDS]
+                self.postings[key[rare[0]]].append((t, key, rare))
             self.places.append({w: [k for k, other in enumerate(words) if other == w] for w in words})
         self.postings = dict(self.postings)
-        self.rare = frozenset(self.postings)
 
     def find(self, words: list[bytes]) -> tuple[list[int], list[str], list[str], float]:
         """Starts of base phrases, their labels, all labels, and the best notice's share of weighted words."""
-        present = self.rare.intersection(words)
         starts, base, labels, best = [], set(), set(), 0.0
-        if not present:
+        held = set(words)
+        found = [p for word in self.postings.keys() & held for p in self.postings[word] if all(p[1][k] in held for k in p[2])]
+        if not found:
             return [], [], [], best
+        places: dict[bytes, set[int]] = {key[k]: set() for _, key, rare in found for k in rare}
         for at, word in enumerate(words):
-            if word not in present:
-                continue
-            for template, key, place in self.postings[word]:
-                start = at - place
-                if start < 0 or tuple(words[start : start + len(key)]) != key:
+            if word in places:
+                places[word].add(at)
+        for template, key, (first, *others) in found:
+            # Where the phrase would start by its rarest word, if the other rare words stand where they should.
+            for start in (at - first for at in places[key[first]]):
+                if start < 0 or any(start + k not in places[key[k]] for k in others) or tuple(words[start : start + len(key)]) != key:
                     continue
                 label, _, _, whole = self.templates[template]
                 if whole:
@@ -143,18 +162,20 @@ class NoticeIndex:
         return min(1.0, max(agreed.values(), default=0.0) / sum(map(self.idf.get, notice)))
 
 
-def scan_licenses(docs: DataFrame) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: DataFrame | None = None) -> DataFrame:
     """Licence labels of every row's whole text.
 
     Returns ``doc_id``, ``n_words``, ``starts`` (word places of the base
     phrases), ``base_labels`` and ``labels`` (sorted arrays) and ``score``: the
     share of the best notice's words, weighted by rarity, that the text holds.
 
+    ``notices`` optionally gives the notices to look for, see :func:`templates`.
+
     A null or empty text has no words and no labels; rows that repeat a doc_id
     are scanned one by one; an empty table gives no rows.
     """
-    frequencies, documents = document_frequencies(docs)
-    index = NoticeIndex(frequencies, documents)
+    known = templates(notices)
+    index = NoticeIndex(known, *document_frequencies(docs, known))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -58,5 +58,17 @@ def test_file_headers_of_the_gnu_licences(spark):
     assert {i: found for i, found in labels.items() if found} == {0: ["gpl-3"], 1: ["gpl-2"], 2: ["lgpl"]}
 
 
+def test_notices_from_a_table(spark):
+    """A caller's notices replace the given ones; incomplete ones are left out."""
+    notices = spark.createDataFrame([
+        ("beer", "as long as you retain this notice you can do whatever you want with this stuff", ["retain this notice", "with THIS stuff"]),
+        ("none", "a notice without key phrases", None), (None, "plain words", ["plain words"]), ("empty", "", ["plain words"])],
+        "label string, notice string, key_phrases array<string>")
+    texts = ["As long as you retain this notice, you can do whatever you want", "notice this retain", "All rights reserved",
+             "under the MIT license", "plain words", None]
+    labels = {r["doc_id"]: list(r["labels"]) for r in licenses.scan_licenses(frame(spark, texts), notices).collect()}
+    assert labels == {0: ["beer"], 1: [], 2: [], 3: ["mit"], 4: [], 5: []}
+
+
 def test_empty_table(spark):
     assert licenses.scan_licenses(frame(spark, [])).count() == 0
