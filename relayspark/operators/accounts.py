@@ -117,7 +117,8 @@ def accounts_after(replayed: DataFrame, stored: DataFrame) -> DataFrame:
                 zero(F.sum(F.when(F.col("_after_reset"), F.col(f"add_{name}")))).alias(f"recent_{name}")]
     lives = F.struct((F.col("stmt_op") == "I").alias("v"))
     folded = single.filter(recent).groupBy(*LINE).agg(
-        _latest(F.when(F.col("stmt_op") != "U", lives)).alias("_lives"), _latest(F.when(applied, F.struct(applied_timestamp().alias("v")))).alias("_at"), *own)
+        _latest(F.when(F.col("stmt_op") != "U", lives)).alias("_lives"),
+        _latest(F.when(applied, F.struct(applied_timestamp().alias("v")))).alias("_at"), *own)
     slips = whole.groupBy(*OWNER).agg(
         F.max(F.col("stmt_op") == "D").alias("_cut"), zero(F.sum("add_amount")).alias("shared_amount"), *slip)
 
