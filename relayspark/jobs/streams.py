@@ -8,15 +8,11 @@ from relayspark.jobs.common import HUB, load, output_root
 from relayspark.streaming import passes
 
 
-def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return passes.queue_stream(spark, data_dir, file_glob="change_queue.parquet")
-
-
 def stream_sync_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and forward as a stream, never delivering a change twice."""
     nodes, claims, delivered = load(spark, data_dir, "sync_nodes", "node_claims", "delivered_ids")
     root = output_root(spark, "stream_sync_out")
-    passes.stream_sync_out(spark, _stream(spark, data_dir), nodes, claims, delivered, root, sender=HUB)
+    passes.stream_sync_out(spark, passes.table_stream(spark, data_dir), nodes, claims, delivered, root, sender=HUB)
     return passes.final_outcomes(spark, root).select("origin", "seq", "destination", "outcome")
 
 
@@ -24,5 +20,5 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish web changes continuously, retrying failures on every batch."""
     member, nodes = load(spark, data_dir, "member_rows", "sync_nodes")
     root = output_root(spark, "stream_publish")
-    passes.stream_publish(spark, _stream(spark, data_dir), member, nodes, root)
+    passes.stream_publish(spark, passes.table_stream(spark, data_dir), member, nodes, root)
     return passes.final_outcomes(spark, root).select("origin", "seq", "destination", "row_key", "outcome")

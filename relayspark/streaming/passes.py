@@ -13,6 +13,8 @@ from relayspark.plans.runs import commit_changed, run_sync_in
 from relayspark.plans.services import ReplayService
 from relayspark.sources.queue import with_origin
 from relayspark.sources.sinks import AppendTable, VersionedTable
+from relayspark.sources.storage import is_dir
+from relayspark.sources.tables import table_path
 from relayspark.streaming.days import day_stream
 
 # Queue rows carried from one batch to the next, tagged with the batch that carried them.
@@ -20,14 +22,24 @@ CARRIED = StructType(schemas.CHANGE_QUEUE.fields + [StructField("batch", LongTyp
 
 
 def queue_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                 files_per_batch: int = 1) -> DataFrame:
-    """The change queue as a file stream with its declared schema, one file per batch."""
-    return (
-        spark.readStream.schema(schemas.CHANGE_QUEUE)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("pathGlobFilter", file_glob)
-        .parquet(folder)
-    )
+                 files_per_batch: int | None = 1) -> DataFrame:
+    """The change queue as a file stream with its declared schema, one file per batch (None: all new files)."""
+    reader = spark.readStream.schema(schemas.CHANGE_QUEUE).option("pathGlobFilter", file_glob)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
+
+
+def table_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The stored change queue under ``root`` as a stream that brings the whole table in one batch.
+
+    The table may be one file or a folder of files.  A file can only be streamed by way of the folder it is in.
+    """
+    path = table_path(root, "change_queue")
+    if is_dir(spark, path):
+        return queue_stream(spark, path, "*", files_per_batch=None)
+    folder, name = path.rsplit("/", 1)
+    return queue_stream(spark, folder, name, files_per_batch=None)
 
 
 def _run(stream: DataFrame, root: str, handle, available_now: bool = True):

@@ -6,7 +6,8 @@ import shutil
 from pyspark.sql import functions as F
 
 from relayspark import schemas
-from relayspark.jobs.reference_sql import SYNC_IN_PASS, SYNC_OUT_PASS
+from relayspark.jobs import streams
+from relayspark.jobs.reference_sql import PUBLISH_PASS, SYNC_IN_PASS, SYNC_OUT_PASS
 from relayspark.plans.flows import publish_retry_passes
 from relayspark.sources.sinks import AppendTable, VersionedTable
 from relayspark.sources.storage import run_folder
@@ -74,6 +75,20 @@ def test_stream_publish_retries_only_what_failed(spark, small, tmp_path):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
+def _queue_in_parts(spark, small, folder):
+    """The small tables, with the queue as a folder of three files."""
+    for name in ("member_rows", "sync_nodes", "node_claims", "delivered_ids"):
+        os.symlink(f"{small}/{name}.parquet", f"{folder}/{name}.parquet")
+    queue = spark.read.schema(schemas.CHANGE_QUEUE).parquet(f"{small}/change_queue.parquet")
+    queue.repartition(3, "seq").write.parquet(f"{folder}/change_queue.parquet")
+
+
+def test_stream_publish_reads_a_queue_of_several_files_as_one_batch(spark, small, tmp_path):
+    _queue_in_parts(spark, small, tmp_path)
+    got = streams.stream_publish(spark, str(tmp_path))
+    assert bag(got.collect(), got.columns) == bag(duck(small).execute(PUBLISH_PASS).fetchall(), got.columns)
+
+
 def _split_queue(spark, small, folder):
     """The queue as two files, in arrival order, for a file stream."""
     queue = spark.read.schema(schemas.CHANGE_QUEUE).parquet(f"{small}/change_queue.parquet")
