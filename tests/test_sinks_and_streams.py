@@ -89,6 +89,12 @@ def test_stream_publish_reads_a_queue_of_several_files_as_one_batch(spark, small
     assert bag(got.collect(), got.columns) == bag(duck(small).execute(PUBLISH_PASS).fetchall(), got.columns)
 
 
+def test_stream_sync_out_reads_a_queue_of_several_files(spark, small, tmp_path):
+    _queue_in_parts(spark, small, tmp_path)
+    got = streams.stream_sync_out(spark, str(tmp_path))
+    assert bag(got.collect(), got.columns) == bag(duck(small).execute(SYNC_OUT_PASS).fetchall(), got.columns)
+
+
 def _split_queue(spark, small, folder):
     """The queue as two files, in arrival order, for a file stream."""
     queue = spark.read.schema(schemas.CHANGE_QUEUE).parquet(f"{small}/change_queue.parquet")
