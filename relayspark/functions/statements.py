@@ -80,36 +80,33 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     its own projection, so no expression is copied into its consumers.
     """
     t = F.col(text)
-    head = F.upper(F.regexp_extract(t, r"^\s*+(\w{6})", 1))
-    kind = (
-        F.when(head.startswith("INSERT") & t.rlike(INSERT_FORM), F.lit("I"))
-        .when(head.startswith("UPDATE") & t.rlike(UPDATE_FORM), F.lit("U"))
-        .when(head.startswith("DELETE") & t.rlike(DELETE_FORM), F.lit("D"))
-    )
-    df = df.withColumn("_kind", kind)
-    k = F.col("_kind")
-    df = df.withColumns({
-        "_table": F.lower(
-            F.when(k == "I", F.regexp_extract(t, INSERT_FORM, 2))
-            .when(k == "U", F.regexp_extract(t, UPDATE_FORM, 2))
-            .when(k == "D", F.regexp_extract(t, DELETE_FORM, 2))
-        ),
-        "_list1": F.when(k == "I", F.regexp_extract(t, INSERT_FORM, 3))
-        .when(k == "U", F.regexp_extract(t, UPDATE_FORM, 3)),
-        "_list2": F.when(k == "I", F.regexp_extract(t, INSERT_FORM, 4))
-        .when(k == "U", F.regexp_extract(t, UPDATE_FORM, 4))
-        .when(k == "D", F.regexp_extract(t, DELETE_FORM, 3)),
-    })
-    l1, l2 = F.col("_list1"), F.col("_list2")
+    df = df.withColumn("_head", F.upper(F.regexp_extract(t, r"^\s*+(\w{6})", 1)))
+    head = F.col("_head")
+    # One match per statement takes it apart. A text that does not match stays as it is, and begins with its keyword.
+    df = df.withColumn("_parts", F.when(head == "INSERT", F.regexp_replace(t, INSERT_FORM, "|I|$2|$3|$4"))
+                       .when(head == "UPDATE", F.regexp_replace(t, UPDATE_FORM, "|U|$2||id=$4,$3"))
+                       .when(head == "DELETE", F.regexp_replace(t, DELETE_FORM, "|D|$2||$3")))
+    # Only the last part can hold a bar of its own.
+    df = df.withColumn("_parts", F.when(F.col("_parts").startswith("|"), F.split("_parts", r"\|", 5)))
+    part = lambda i: F.get("_parts", F.lit(i))
+    df = df.withColumns({"_kind": part(1), "_table": F.lower(part(2)), "_list1": part(3), "_list2": part(4)})
+    k, l1, l2 = F.col("_kind"), F.col("_list1"), F.col("_list2")
     # Column names are ASCII words, so lower-casing the whole list keeps the
     # scan's matches aligned with the values scanned from the original text.
     df = df.withColumns({
         "_names": F.when(k == "I", F.split(F.lower(l1), LIST_SEP))
-        .when(k == "U", F.regexp_extract_all(F.lower(l1), F.lit(_ASSIGN_SCAN), 1))
+        .when(k == "U", F.regexp_extract_all(F.lower(l2), F.lit(_ASSIGN_SCAN), 1))
         .when(k == "D", F.array().cast("array<string>")),
         "_values": F.when(k == "I", F.regexp_extract_all(l2, F.lit(_LITERAL_SCAN), 1))
-        .when(k == "U", F.regexp_extract_all(l1, F.lit(_ASSIGN_SCAN), 2))
-        .when(k == "D", F.array().cast("array<string>")),
+        .when(k == "U", F.regexp_extract_all(l2, F.lit(_ASSIGN_SCAN), 2))
+        .when(k == "D", F.array(l2)),
+    })
+    # An update's first pair and a delete's only value are the condition.
+    rest = lambda c: F.slice(c, F.lit(2), F.greatest(F.size(c) - 1, F.lit(0)))
+    df = df.withColumns({
+        "_where": F.when(k != "I", F.get("_values", F.lit(0))),
+        "_names": F.when(k == "U", rest(F.col("_names"))).otherwise(F.col("_names")),
+        "_values": F.when(k != "I", rest(F.col("_values"))).otherwise(F.col("_values")),
     })
     names, values = F.col("_names"), F.col("_values")
     # An insert names its key among the columns, and an update may set it: take it out of both lists.
@@ -124,7 +121,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
     df = df.withColumns({
         "_cols": F.array_remove(names, F.lit("id")),
         "_lits": F.when(at > 0, without_id).otherwise(values),
-        "_key": F.when(k == "I", F.try_element_at(values, F.when(at > 0, at))).otherwise(l2),
+        "_key": F.when(k == "I", F.try_element_at(values, F.when(at > 0, at))).otherwise(F.col("_where")),
         "_shape": F.when(
             k == "I", (F.size(names) == F.size(values)) & (F.col("_ids") == 1),
         ).otherwise(k.isNotNull()),
@@ -147,7 +144,7 @@ def parse_statement_columns(df: DataFrame, text: str, prefix: str = "") -> DataF
         F.when(valid, F.col("_lits")).alias(prefix + "literals"),
     )
     df = df.select("*", F.inline(F.array(result)))
-    return df.drop("_kind", "_table", "_list1", "_list2", "_names", "_values", "_id_at", "_ids", "_unique", "_cols", "_lits",
+    return df.drop("_head", "_parts", "_where", "_kind", "_table", "_list1", "_list2", "_names", "_values", "_id_at", "_ids", "_unique", "_cols", "_lits",
                    "_key", "_shape")
 
 

@@ -49,8 +49,15 @@ def template_tokens(statement: Column) -> Column:
 def with_rendered(df: DataFrame, statement: str = "statement", db_name: str = "db_name",
                   valid: str = "render_valid", rendered: str = "rendered") -> DataFrame:
     """Add the render of ``statement`` as two columns, scanning the text once."""
-    df = df.withColumn("_tokens", template_tokens(F.col(statement)))
-    r = render_template(F.col(statement), F.col(db_name), F.col("_tokens"))
+    text = F.col(statement)
+    # Most statements hold no doubled brace: the placeholder is then all there is to find.
+    doubled = text.contains("{{") | text.contains("}}")
+    df = df.withColumn("_tokens", F.when(doubled, template_tokens(text)))
+    rest = F.replace(text, F.lit("{0}"), F.lit(""))
+    plain = F.coalesce(~(rest.contains("{") | rest.contains("}")), F.lit(False))
+    filled = F.replace(text, F.lit("{0}"), F.coalesce(F.col(db_name), F.lit("")))
+    r = F.when(doubled, render_template(text, F.col(db_name), F.col("_tokens"))).otherwise(
+        F.struct(plain.alias("valid"), F.when(plain, filled).alias("rendered")))
     # Emit the render through a generator so it is computed once per row:
     # otherwise the optimizer may inline it into every expression that reads it.
     out = df.select("*", F.inline(F.array(r.alias("_render"))))

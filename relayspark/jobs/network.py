@@ -15,6 +15,7 @@ from relayspark.plans import flows
 from relayspark.plans.outbound import mark_delivered, outbound_outcomes, sync_out
 from relayspark.sources.queue import distinct_changes
 from relayspark.sources.sinks import AppendTable
+from relayspark.sources.storage import store_once
 
 
 def verify_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def enqueue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     queue, claims, nodes, delivered = load(spark, data_dir, "change_queue", "node_claims", "sync_nodes",
                                            "delivered_ids")
     forwarded = outbound_outcomes(queue, nodes, claims, HUB).filter(F.col("outcome") == "forwarded")
-    flagged = mark_delivered(forwarded, delivered).checkpoint(eager=True)
+    flagged = store_once(mark_delivered(forwarded, delivered))
     root = output_root(spark, "inbox")
     AppendTable(spark, f"{root}/inbox").append(
         flagged.filter("appended").select("origin", "seq", *schemas.FORWARDED_COLUMNS,

@@ -11,10 +11,11 @@ from relayspark.operators import changes as ch
 from relayspark.operators import replay as rp
 from relayspark.operators import settle
 from relayspark.plans import flows
-from relayspark.plans.inbound import classify_inbound, classify_network, publish, sync_in, web_member
-from relayspark.plans.runs import read_member, run_publish, run_sync_in
+from relayspark.plans.inbound import classify_inbound, classify_network, parse_inbound, publish, sync_in, web_member
+from relayspark.plans.runs import commit_changed, read_member, run_publish, run_sync_in
 from relayspark.sources.queue import with_origin
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
+from relayspark.sources.storage import store_once
 
 OUTCOME_COLUMNS = ["origin", "seq", "destination", "row_key", "outcome"]
 
@@ -34,7 +35,7 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member copies after replaying the applied changes, written as a new version."""
     queue, member = load(spark, data_dir, "change_queue", "member_rows")
-    classified = classify_any(queue, member)
+    classified = store_once(classify_any(queue, member))
     table = VersionedTable(spark, output_root(spark, "member"), member)
     table.commit(rp.apply_changes(member, classified), changed_destinations(classified), batch_id=1)
     return table.read()
@@ -47,10 +48,10 @@ def upsert_member_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     queue, member = load(spark, data_dir, "change_queue", "member_rows")
     table = VersionedTable(spark, output_root(spark, "member"), member)
+    current = table.read()
+    classified = store_once(classify_any(queue, current))
     for _ in range(2):
-        current = table.read()
-        classified = classify_any(queue, current)
-        table.commit(rp.apply_changes(current, classified), changed_destinations(classified), batch_id=1)
+        commit_changed(table, current, classified, batch_id=1)
     return table.read()
 
 
@@ -155,7 +156,8 @@ def arrival_order_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     with the table after the arrival-batched passes: what late changes cost.
     """
     queue, member, nodes = load(spark, data_dir, "change_queue", "member_rows", "sync_nodes")
-    by_time = rp.apply_changes(member, classify_inbound(queue, member, nodes).checkpoint(eager=True))
-    _, by_arrival = flows.arrival_batched_sync_in(queue, member, nodes)
+    parsed = rp.store_parsed(parse_inbound(flows.by_arrival(queue), nodes))
+    by_time = rp.apply_changes(member, rp.classify_parsed(parsed, member))
+    _, by_arrival = flows.replay_by_arrival(parsed, member)
     return flows.order_effects(by_time, by_arrival).select(
         "destination", "db_name", "row_key", "by_time_present", "by_arrival_present", "differing")

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from relayspark import schemas
 from relayspark.functions.account_statements import RUNNING, TABLES, VALUE_TYPES
 from relayspark.operators.replay import applied_timestamp
-from relayspark.operators.scan import last_state_before, running_totals
+from relayspark.operators.scan import last_state_before, range_count, running_totals, split_hot
+from relayspark.sources.storage import store_once
 
 ORDER = schemas.REPLAY_ORDER
 OWNER = ["destination", "db_name", "table", "owner"]
@@ -52,13 +53,13 @@ def replay_accounts(parsed: DataFrame, stored: DataFrame, num_ranges: int | None
     whole = F.col("line").isNull()
 
     # What a slip's own changes add up to before each change; only payments have any.
-    slips = running_totals(live.filter("table = 'payment'").withColumns({
+    slips = store_once(running_totals(live.filter("table = 'payment'").withColumns({
         "cut": F.when(whole & (F.col("stmt_op") == "D"), 1).otherwise(0),
         "reset": F.when(whole & F.col("set_amount").isNotNull(), 1).otherwise(0),
         "shared": F.when(whole, F.col("add_amount")),
     }), OWNER, ORDER, ["cut", "reset", "shared"], num_ranges=num_ranges).select(
         *live.columns, F.col("before_cut").alias("_span"), (F.col("before_cut") == F.col("total_cut")).alias("_last_span"),
-        (F.col("before_reset") == F.col("total_reset")).alias("_after_reset"), F.col("before_shared").alias("_shared"))
+        (F.col("before_reset") == F.col("total_reset")).alias("_after_reset"), F.col("before_shared").alias("_shared")))
     members = live.filter("table = 'member'").withColumns({
         "_span": F.lit(0).cast("bigint"), "_last_span": F.lit(True), "_after_reset": F.lit(True), "_shared": F.lit(0).cast("decimal(38,2)")})
 
@@ -66,13 +67,23 @@ def replay_accounts(parsed: DataFrame, stored: DataFrame, num_ranges: int | None
     single = slips.filter(~whole).unionByName(members).withColumn(
         "state", F.when(F.col("stmt_op") == "I", True).when(F.col("stmt_op") == "D", False))
     first_span = F.lit(0).cast("bigint").alias("_span")
-    single = last_state_before(single, [*LINE, "_span"], ORDER, "state", num_ranges=num_ranges,
-                               initial=stored.select(*LINE, first_span, F.lit(True).alias("state")))
+    start = stored.select(*LINE, first_span, F.lit(True).alias("state"))
     adds = [f"add_{name}" for name in RUNNING]
-    single = running_totals(single, [*LINE, "_span"], ORDER, adds).withColumn(
-        "outcome", F.when(F.col("stmt_op") == "I", F.when(exists, "error").otherwise("applied"))
-        .otherwise(F.when(exists, "applied").otherwise("not_found"))).drop("_seg", "state_before", *[f"total_{a}" for a in adds])
-    single = single.checkpoint(eager=True)
+
+    def tried(rows: DataFrame, ranges: int | None) -> DataFrame:
+        known = last_state_before(rows, [*LINE, "_span"], ORDER, "state", num_ranges=ranges, initial=start)
+        return running_totals(known, [*LINE, "_span"], ORDER, adds, num_ranges=ranges).withColumn(
+            "outcome", F.when(F.col("stmt_op") == "I", F.when(exists, "error").otherwise("applied"))
+            .otherwise(F.when(exists, "applied").otherwise("not_found"))).drop("_seg", "state_before", *[f"total_{a}" for a in adds])
+
+    if num_ranges is None:
+        rest, hot = split_hot(single, [*LINE, "_span"])
+        single = tried(rest, 1)
+        if hot is not None:
+            single = single.unionByName(tried(hot, range_count(hot.sparkSession)))
+    else:
+        single = tried(single, num_ranges)
+    single = store_once(single)
 
     # Lines of the slip at each of its own changes.
     created = F.when(F.col("outcome") == "applied", F.when(F.col("stmt_op") == "I", 1).when(F.col("stmt_op") == "D", -1))

@@ -31,7 +31,8 @@ from relayspark.functions.statements import (
     parse_statement_columns,
 )
 from relayspark.functions.templates import materialize, with_rendered
-from relayspark.operators.scan import is_repeat_of_previous, last_state_before
+from relayspark.operators.scan import last_state_before
+from relayspark.sources.storage import store_once
 
 KEY = schemas.MEMBER_KEY
 ORDER = schemas.REPLAY_ORDER
@@ -100,30 +101,36 @@ def member_presence(member: DataFrame) -> DataFrame:
     return member.groupBy(*KEY).agg(F.lit(True).alias("state"))
 
 
+# Queue columns that no reader of the outcomes needs.
+_UNUSED = ("statement", "op", "target_range", "trigger_name", "error")
+
+
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """The parsed changes written once, with the ``state`` each leaves its key in.
+
+    Replays read them several times and would otherwise run every regular expression again.
+    """
+    return store_once(parsed.drop(*_UNUSED).withColumn(
+        "state",
+        F.when(F.col("row_ok"), F.when(F.col("stmt_op") == "I", F.lit(True))
+               .when(F.col("stmt_op") == "D", F.lit(False))),
+    ))
+
+
 def classify_parsed(parsed: DataFrame, member: DataFrame, num_ranges=None, order=None) -> DataFrame:
     """Label each parsed change ``applied``, ``not_found`` or ``error``.
 
     Redelivered copies (same ``seq``) count once.  Rows that fail the row
-    checks are errors; they ride through the ordered scan without a state,
-    so nothing is filtered before the scan's checkpoint (a filter there would
-    be pushed into the parse and re-evaluate it).  Keeps the parse columns so
-    :func:`apply_changes` can fold the applied ones.  ``order`` replaces the
+    checks are errors; they ride through the ordered scan without a state.
+    Keeps the parse columns so :func:`apply_changes` can fold the applied ones.
+    ``parsed`` may come from :func:`store_parsed`, so that several replays share one parse.  ``order`` replaces the
     replay order (for example to replay arrival batches one after another).
     """
     order = list(order) if order is not None else ORDER
-    # The statement text is parsed already; dropping it keeps the ordered
-    # scan's shuffle to the narrow parse columns.  The parse is written once
-    # to the checkpoint folder: the range split samples its input and then
-    # shuffles it, and would otherwise run every regular expression twice.
-    with_state = parsed.drop("statement").withColumn(
-        "state",
-        F.when(F.col("row_ok"), F.when(F.col("stmt_op") == "I", F.lit(True))
-               .when(F.col("stmt_op") == "D", F.lit(False))),
-    ).checkpoint(eager=True)
+    with_state = parsed if "state" in parsed.columns else store_parsed(parsed)
     scanned = last_state_before(
-        with_state, KEY, order, "state", initial=member_presence(member), num_ranges=num_ranges
+        with_state, KEY, order, "state", initial=member_presence(member), num_ranges=num_ranges, ident="seq"
     )
-    scanned = scanned.withColumn("_copy", is_repeat_of_previous(KEY, order, "seq")).filter(~F.col("_copy"))
     exists = F.coalesce(F.col("state_before"), F.lit(False))
     outcome = (
         F.when(~F.col("row_ok"), F.lit("error"))
@@ -131,7 +138,7 @@ def classify_parsed(parsed: DataFrame, member: DataFrame, num_ranges=None, order
         .when(F.col("stmt_op") == "N", "not_found")
         .otherwise(F.when(exists, "applied").otherwise("not_found"))
     )
-    return scanned.withColumn("outcome", outcome).drop("state", "state_before", "_seg", "_copy")
+    return scanned.withColumn("outcome", outcome).drop("state", "state_before", "_seg")
 
 
 def error_message(classified: DataFrame) -> Column:

@@ -2,8 +2,8 @@
 
 A window ``partitionBy(key).orderBy(order)`` sends every row of a key to one
 task.  When a single destination or member key holds a third of the queue,
-that task holds a third of the data.  These helpers split the ordered rows of
-every key into contiguous ranges instead:
+that task holds a third of the data.  Keys of ordinary size take that window.  The
+ordered rows of the others are split into contiguous ranges instead:
 
 1. ``repartitionByRange(n, *key, *order)`` samples the data and cuts the
    (key, order) line into ``n`` balanced ranges; a hot key spans many.
@@ -22,9 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from relayspark.sources.storage import checkpoint_dir
+from relayspark.operators.dims import small
+from relayspark.sources.storage import checkpoint_dir, store_once
 
 SEGMENT = "_seg"
+# A key with more rows than this is spread over several tasks.
+HOT_ROWS = 100_000
 
 
 def range_count(spark: SparkSession, num_ranges: int | None = None) -> int:
@@ -46,7 +49,7 @@ def segment_rows(df: DataFrame, keys, order, num_ranges: int | None = None) -> D
     labelled = df.repartitionByRange(n, *keys, *order).withColumn(SEGMENT, F.spark_partition_id())
     if not checkpoint_dir(df.sparkSession):
         raise RuntimeError("set spark.checkpoint.dir (SparkContext.setCheckpointDir) before an ordered scan")
-    return labelled.checkpoint(eager=True)
+    return store_once(labelled)
 
 
 def _before(keys_and_seg, order) -> Window:
@@ -57,6 +60,33 @@ def _before(keys_and_seg, order) -> Window:
     )
 
 
+def split_hot(df: DataFrame, keys, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with at most ``hot_rows`` rows, and the others (None if there are none).
+
+    Few keys can be that large, so only their names are joined.  Starting states may belong to keys of either part.
+    """
+    hot = store_once(df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
+    if hot.isEmpty():
+        return df, None
+    hot = small(hot)
+    same = [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
+    return df.join(hot, same, "left_anti"), df.join(hot, same, "left_semi")
+
+
+def _with_last_state(rows: DataFrame, start: DataFrame | None, keys, order, state: str, out: str, ident: str | None) -> DataFrame:
+    """Add ``out`` by one window per key; ``start`` holds the states before the first row of a key.
+
+    The starting states stand in front of the rows, as their order columns are null, so no join is needed.
+    """
+    real = rows.withColumn("_real", F.lit(True))
+    if start is not None:
+        real = real.unionByName(start.select(*keys, state), allowMissingColumns=True)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    last = F.last(state, ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    repeat = F.lit(False) if ident is None else F.coalesce(F.lag(ident).over(ordered) == F.col(ident), F.lit(False))
+    return real.select("*", last.alias(out), repeat.alias("_repeat")).filter("_real AND NOT _repeat").drop("_real", "_repeat")
+
+
 def last_state_before(
     df: DataFrame,
     keys,
@@ -65,19 +95,31 @@ def last_state_before(
     initial: DataFrame | None = None,
     out: str = "state_before",
     num_ranges: int | None = None,
+    ident: str | None = None,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """For each row, the last non-null ``state`` of an earlier row of its key.
 
     ``initial`` optionally gives a starting state per key (columns ``keys`` and
     ``state``, one row per key); it applies where no earlier row has a state.
-    Adds column ``out`` and keeps ``_seg`` for callers that continue per range.
+    Rows with the same ``ident`` are copies, equal in key and order, of which one is returned.
+    Keys with more than ``hot_rows`` rows are split over ranges; all keys are if ``num_ranges`` is given and above 1.
+    Pass an input that is cheap to read twice.
     """
-    if range_count(df.sparkSession, num_ranges) == 1:  # few rows: nothing to cut and to carry
-        carry = F.lit(None).cast("boolean")
-        if initial is not None:
-            df, carry = df.join(initial.withColumnRenamed(state, "_init"), list(keys), "left"), F.col("_init")
-        local = F.last(state, ignorenulls=True).over(_before(keys, order))
-        return df.withColumn(out, F.coalesce(local, carry)).withColumn(SEGMENT, F.lit(0)).drop("_init")
+    if num_ranges == 1:
+        return _with_last_state(df, initial, keys, order, state, out, ident)
+    if num_ranges:
+        return _last_state_by_range(df, keys, order, state, initial, out, num_ranges, ident)
+    rest, hot = split_hot(df, keys, hot_rows)
+    found = _with_last_state(rest, initial, keys, order, state, out, ident)
+    if hot is None:
+        return found
+    return found.unionByName(_last_state_by_range(hot, keys, order, state, initial, out, None, ident).drop(SEGMENT))
+
+
+def _last_state_by_range(df: DataFrame, keys, order, state: str, initial: DataFrame | None, out: str,
+                         num_ranges: int | None, ident: str | None) -> DataFrame:
+    """:func:`last_state_before` on balanced ranges of the (key, order) line."""
     seg = segment_rows(df, keys, order, num_ranges)
     ordered_state = F.when(
         F.col(state).isNotNull(),
@@ -91,9 +133,8 @@ def last_state_before(
         summary = summary.join(init, list(keys), "left").select(
             *keys, SEGMENT, F.coalesce("_carry", "_init").alias("_carry")
         )
-    rows = seg.join(summary, [*keys, SEGMENT], "left")
-    local = F.last(state, ignorenulls=True).over(_before([*keys, SEGMENT], order))
-    return rows.withColumn(out, F.coalesce(local, F.col("_carry"))).drop("_carry")
+    start = summary.withColumnRenamed("_carry", state)
+    return _with_last_state(seg, start, [*keys, SEGMENT], order, state, out, ident)
 
 
 def running_position(
@@ -114,6 +155,17 @@ def running_position(
     return rows.withColumn(out, (local + F.col("_offset")).cast("bigint")).drop("_offset", SEGMENT)
 
 
+def _with_totals(df: DataFrame, keys, order, amounts, initial: DataFrame | None) -> DataFrame:
+    """:func:`running_totals` by one window per key; starting sums stand in front of the rows."""
+    rows = df.withColumn("_real", F.lit(True))
+    if initial is not None:
+        rows = rows.unionByName(initial.select(*keys, *amounts), allowMissingColumns=True)
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    sums = {f"before_{a}": zero(F.sum(a).over(_before(keys, order))) for a in amounts} | {
+        f"total_{a}": zero(F.sum(a).over(Window.partitionBy(*keys))) for a in amounts}
+    return rows.withColumns(sums).filter("_real").drop("_real")
+
+
 def running_totals(
     df: DataFrame, keys, order, amounts, initial: DataFrame | None = None, num_ranges: int | None = None
 ) -> DataFrame:
@@ -121,8 +173,16 @@ def running_totals(
 
     Adds ``before_<name>`` and ``total_<name>``, 0 where nothing is summed.  ``initial`` optionally gives
     starting sums (columns ``keys`` and ``amounts``, one row per key), which both include.  Rows that
-    already carry ``_seg`` for the same keys and order are not split again.
+    already carry ``_seg`` for the same keys and order are not split again.  Large keys are split as in
+    :func:`last_state_before`.
     """
+    if SEGMENT not in df.columns and num_ranges is None:
+        rest, hot = split_hot(df, keys)
+        found = _with_totals(rest, keys, order, amounts, initial)
+        return found if hot is None else found.unionByName(
+            running_totals(hot, keys, order, amounts, initial, range_count(df.sparkSession)).drop(SEGMENT))
+    if SEGMENT not in df.columns and num_ranges == 1:
+        return _with_totals(df, keys, order, amounts, initial)
     seg = df if SEGMENT in df.columns else segment_rows(df, keys, order, num_ranges)
     zero = lambda c: F.coalesce(c, F.lit(0))
     sums = seg.groupBy(*keys, SEGMENT).agg(*[zero(F.sum(a)).alias(a) for a in amounts])
@@ -137,14 +197,3 @@ def running_totals(
     local = _before([*keys, SEGMENT], order)
     return rows.withColumns({f"before_{a}": zero(F.sum(a).over(local)) + F.col(f"_carry_{a}") for a in amounts}).drop(
         *[f"_carry_{a}" for a in amounts])
-
-
-def is_repeat_of_previous(keys, order, ident: str) -> Column:
-    """True for the second and later copies of a row within an ordered range.
-
-    Copies share key and order, so after :func:`segment_rows` they are
-    adjacent; callers use this to drop redelivered copies without another
-    shuffle.
-    """
-    w = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
-    return F.coalesce(F.lag(ident).over(w) == F.col(ident), F.lit(False))

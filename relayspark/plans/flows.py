@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from relayspark.operators.dims import small
 from relayspark import schemas
 from relayspark.operators.changes import active_codes
-from relayspark.operators.replay import apply_changes
+from relayspark.operators.replay import apply_changes, classify_parsed
 from relayspark.operators.routing import build_routes, route_changes, verify_nodes
-from relayspark.plans.inbound import classify_inbound, classify_web, publish, web_member
+from relayspark.plans.inbound import classify_inbound, classify_web, parse_inbound, publish, web_member
 from relayspark.plans.outbound import outbound_outcomes
 from relayspark.sources.queue import distinct_changes, with_origin
+from relayspark.sources.storage import store_once
 
 
 def publish_retry_passes(queue: DataFrame, member: DataFrame, nodes: DataFrame, passes: int = 3) -> DataFrame:
@@ -27,15 +28,15 @@ def publish_retry_passes(queue: DataFrame, member: DataFrame, nodes: DataFrame,
     how many error-ledger rows it produced.  Each pass's state is
     checkpointed so the plan does not grow with the number of passes.
     """
-    web = web_member(member, nodes).checkpoint(eager=True)
+    web = store_once(web_member(member, nodes))
     current_queue = queue
     tries = []
     for pass_id in range(1, passes + 1):
         result = publish(current_queue, web, nodes, pass_id, persist=True)
-        tried = result.outcomes.select("origin", "seq", "outcome", F.lit(pass_id).alias("pass_id")).checkpoint(eager=True)
+        tried = store_once(result.outcomes.select("origin", "seq", "outcome", F.lit(pass_id).alias("pass_id")))
         tries.append(tried)
-        web = apply_changes(web, result.outcomes).checkpoint(eager=True)
-        current_queue = result.queue.checkpoint(eager=True)
+        web = store_once(apply_changes(web, result.outcomes))
+        current_queue = store_once(result.queue)
     all_tries = reduce(DataFrame.unionByName, tries)
     return all_tries.groupBy("origin", "seq").agg(
         F.max_by("outcome", "pass_id").alias("outcome"),
@@ -60,10 +61,19 @@ def arrival_batched_sync_in(queue: DataFrame, member: DataFrame, nodes: DataFram
     equals one ordered replay whose order starts with the arrival day.  That
     is one scan instead of one pass per day, and a change that arrives late
     still runs in its arrival batch, after newer changes that ran earlier.
-    Returns ``(outcomes, member_after)``.
+    Returns ``(outcomes, member_after)``; the outcomes are stored.
     """
-    dated = with_origin(queue).withColumn("batch_date", arrival_day())
-    classified = classify_inbound(dated, member, nodes, order=ARRIVAL_ORDER)
+    return replay_by_arrival(parse_inbound(by_arrival(queue), nodes), member)
+
+
+def by_arrival(queue: DataFrame) -> DataFrame:
+    """The queue with the day on which each change arrived."""
+    return with_origin(queue).withColumn("batch_date", arrival_day())
+
+
+def replay_by_arrival(parsed: DataFrame, member: DataFrame):
+    """``(outcomes, member_after)`` of parsed changes replayed one arrival day after another."""
+    classified = store_once(classify_parsed(parsed, member, order=ARRIVAL_ORDER))
     return classified, apply_changes(member, classified, order=ARRIVAL_ORDER)
 
 
@@ -164,7 +174,7 @@ def resume_relay(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims:
     second = crossed.filter(F.col("sender") == hub).select(F.col("receiver").alias("destination"), "origin", "seq", F.lit(True).alias("_out"))
     routed = route_changes(changes, build_routes(claims, nodes), nodes).join(first, ["source", "origin", "seq"], "left").join(
         second, ["destination", "origin", "seq"], "left")
-    placed = routed.withColumn("hop", F.when(F.col("_in"), "delivered").otherwise(F.col("outcome"))).drop("outcome", "_in").checkpoint(eager=True)
+    placed = store_once(routed.withColumn("hop", F.when(F.col("_in"), "delivered").otherwise(F.col("outcome"))).drop("outcome", "_in"))
     at_hub = F.col("hop").isin("delivered", "forwarded", "local")
     waiting = placed.filter(at_hub & F.col("_out").isNull()).withColumn("error", F.when(F.col("hop") == "local", F.col("error")))
     result = publish(waiting.select(*schemas.QUEUE_COLUMNS), member, nodes, persist=True)

@@ -26,6 +26,7 @@ from relayspark.operators.changes import active_codes, pending_changes
 from relayspark.operators.replay import apply_changes, classify_parsed, parse_changes
 from relayspark.operators.settle import archive_rows, ledger_rows, settle_inbound_queue, settle_web_queue
 from relayspark.sources.queue import with_origin
+from relayspark.sources.storage import store_once
 
 INBOUND_ROLES = ("S", "C")
 WEB_ROLES = ("R",)
@@ -43,13 +44,16 @@ def pending_for(queue: DataFrame, destinations: DataFrame) -> DataFrame:
     )
 
 
+def parse_inbound(queue: DataFrame, nodes: DataFrame, destinations: DataFrame | None = None) -> DataFrame:
+    """The changes pending at active hub and branch nodes, parsed as their databases receive them."""
+    pending = pending_for(queue, destinations if destinations is not None else inbound_destinations(nodes))
+    return parse_changes(pending, rewrite=lambda t: unescape_for_role(t, F.col("role")))
+
+
 def classify_inbound(queue: DataFrame, member: DataFrame, nodes: DataFrame,
                      destinations: DataFrame | None = None, order=None) -> DataFrame:
     """Outcome of every pending change at active hub and branch nodes."""
-    dests = destinations if destinations is not None else inbound_destinations(nodes)
-    pending = pending_for(queue, dests)
-    parsed = parse_changes(pending, rewrite=lambda t: unescape_for_role(t, F.col("role")))
-    return classify_parsed(parsed, member, order=order)
+    return classify_parsed(parse_inbound(queue, nodes, destinations), member, order=order)
 
 
 def classify_web(queue: DataFrame, member: DataFrame, nodes: DataFrame,
@@ -103,7 +107,7 @@ def sync_in(queue: DataFrame, member: DataFrame, nodes: DataFrame,
     """
     classified = classify_inbound(queue, member, nodes, destinations)
     if persist:
-        classified = classified.checkpoint(eager=True)
+        classified = store_once(classified)
     return PassResult(
         outcomes=classified,
         member=apply_changes(member, classified),
@@ -130,7 +134,7 @@ def publish(queue: DataFrame, member: DataFrame, nodes: DataFrame, pass_id: int
     web = web_member(member, nodes)
     classified = classify_web(queue, web, nodes)
     if persist:
-        classified = classified.checkpoint(eager=True)
+        classified = store_once(classified)
     return PassResult(
         outcomes=classified,
         member=apply_changes(web, classified),

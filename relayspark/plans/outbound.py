@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from relayspark import schemas
 from relayspark.operators.routing import build_routes, route_changes
 from relayspark.sources.queue import distinct_changes
+from relayspark.sources.storage import store_once
 
 def outbound_outcomes(queue: DataFrame, nodes: DataFrame, claims: DataFrame, sender: str = "00",
                       reachable_override: bool | None = None) -> DataFrame:
@@ -57,7 +58,7 @@ def sync_out(queue: DataFrame, nodes: DataFrame, claims: DataFrame, delivered: D
 
     The routed rows are stored once, so the statement texts are shuffled once and every output is a filter on them.
     """
-    outcomes = outbound_outcomes(queue, nodes, claims, sender, reachable_override).checkpoint(eager=True)
+    outcomes = store_once(outbound_outcomes(queue, nodes, claims, sender, reachable_override))
     forwarded = outcomes.filter(F.col("outcome") == "forwarded")
     flagged = mark_delivered(forwarded, delivered)
     inbox = flagged.filter("appended").select(

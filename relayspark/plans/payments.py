@@ -11,6 +11,7 @@ from relayspark.operators.accounts import account_error, accounts_after, replay_
 from relayspark.operators.settle import archive_rows, settle_inbound_queue
 from relayspark.plans.inbound import inbound_destinations, pending_for
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
+from relayspark.sources.storage import store_once
 
 OUTCOME_COLUMNS = ["origin", "seq", "destination", "outcome"]
 
@@ -19,7 +20,7 @@ def replay_payments(queue: DataFrame, stored: DataFrame, nodes: DataFrame, num_r
     """Outcomes of the changes pending at active hub and branch nodes; a redelivered change counts once."""
     pending = pending_for(queue, inbound_destinations(nodes))
     parsed = parse_account_changes(pending, rewrite=lambda text: unescape_for_role(text, F.col("role")))
-    return replay_accounts(parsed.dropDuplicates(["seq"]).checkpoint(eager=True), stored, num_ranges)
+    return replay_accounts(store_once(parsed.dropDuplicates(["seq"])), stored, num_ranges)
 
 
 def account_tables(spark: SparkSession, root: str, stored: DataFrame) -> dict[str, VersionedTable]:
@@ -38,7 +39,7 @@ def run_payments_in(spark: SparkSession, root: str, queue: DataFrame, member: Da
     outcomes = AppendTable(spark, f"{root}/outcomes")
     if not outcomes.is_committed(batch_id):
         stored = stored_accounts(member, payments)
-        replayed = replay_payments(queue, stored, nodes).checkpoint(eager=True)
+        replayed = store_once(replay_payments(queue, stored, nodes))
         AppendTable(spark, f"{root}/archive").append(archive_rows(queue, replayed), batch_id)
         AppendTable(spark, f"{root}/queue").append(settle_inbound_queue(queue, replayed, account_error()), batch_id)
         after = accounts_after(replayed, stored)

@@ -31,6 +31,7 @@ from relayspark.plans.flows import arrival_day
 from relayspark.plans.inbound import rewrite_for_role
 from relayspark.sources.queue import distinct_changes
 from relayspark.sources.sinks import AppendTable
+from relayspark.sources.storage import store_once
 
 KEY, ORDER = schemas.MEMBER_KEY, schemas.REPLAY_ORDER
 # Changes that one task of a pass replays, about.
@@ -199,7 +200,7 @@ def network_service(spark: SparkSession, root: str, queue: DataFrame, member: Da
     """
     service = ReplayService(spark, root)
     days = days_of(queue)
-    calendar = days_away(nodes, outages, days).checkpoint(eager=True)
+    calendar = store_once(days_away(nodes, outages, days))
     routes = build_routes(claims, nodes)
     roles = small(active_codes(nodes))
     narrow = distinct_changes(queue, ["origin", "source", "destination", "created_at", "target_range", "error"])
@@ -207,12 +208,12 @@ def network_service(spark: SparkSession, root: str, queue: DataFrame, member: Da
     ready = small(calendar.select(F.col("code").alias("destination"), "run_day", "ready"))
     placed = routed.join(ready, ["destination", "run_day"], "left").join(roles, "destination", "left")
     sent = F.col("outcome") == "forwarded"
-    placed = placed.withColumns({
+    placed = store_once(placed.withColumns({
         "place": F.when(sent & F.col("ready").isNull(), "held").otherwise(F.col("outcome")),
         "day": F.when(sent | (F.col("role") == "R"), F.col("ready")).otherwise(F.col("run_day")),
         # A forwarded change arrives without its sender's error.
         "waits": F.coalesce((F.col("target_range") == "1") & (sent | F.col("error").isNull()), F.lit(False)),
-    }).select("origin", "seq", "destination", "role", "place", "day", "waits").checkpoint(eager=True)
+    }).select("origin", "seq", "destination", "role", "place", "day", "waits"))
     reaches = placed.filter("waits and role is not null and day is not null and place in ('forwarded', 'local')")
     service.prepare(distinct_changes(queue).join(reaches.select("seq", "role", "day"), "seq"), member)
     away = {row["run_day"]: row["codes"] for row in calendar.filter("away").join(roles, F.col("code") == F.col("destination"))
