@@ -7,7 +7,8 @@ or not, and everything else is read from the attempts:
 
 * the changes still queued are those without a settled attempt;
 * the failed attempts are the error ledger, the not-found ones the archive;
-* the keys that exist are those of the member table, corrected by the latest attempt on each key;
+* the keys that exist follow from the member table and the changes of earlier days, found once when the queue is
+  stored; where failures are retried, the latest attempt on each key corrects them;
 * the member copies are the member table with the applied changes folded in, pass by pass.
 
 Attempts hold keys and outcomes, not statements or values; those are joined once, for applied changes.
@@ -24,7 +25,7 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 from relayspark import schemas
 from relayspark.operators.changes import active_codes, is_pending
 from relayspark.operators.dims import small
-from relayspark.operators.replay import apply_changes, error_message, member_presence, parse_changes
+from relayspark.operators.replay import apply_changes, error_message, member_presence, parse_changes, store_parsed
 from relayspark.operators.routing import build_routes, route_changes
 from relayspark.operators.scan import last_state_before
 from relayspark.plans.flows import arrival_day
@@ -34,7 +35,7 @@ from relayspark.sources.sinks import AppendTable
 from relayspark.sources.storage import store_once
 
 KEY, ORDER = schemas.MEMBER_KEY, schemas.REPLAY_ORDER
-# Changes that one task of a pass replays, about.
+# Passes with more changes than this look for large keys, which they split over tasks.
 RANGE_ROWS = 500_000
 
 _text = lambda *names: [StructField(n, StringType()) for n in names]
@@ -90,9 +91,10 @@ class ReplayService:
         if self.changes.is_committed(0):
             return
         parsed = parse_changes(pending, rewrite=lambda text: rewrite_for_role(text, F.col("role")))
-        known = member_presence(member).withColumnRenamed("state", "stored")
-        rows = parsed.drop("statement").join(known, KEY, "left").withColumns({
-            "stored": F.coalesce("stored", F.lit(False)), "retries": F.col("role") == "R"})
+        # Without retries a key's state follows from the earlier changes alone, so one scan finds it for all passes.
+        known = last_state_before(store_parsed(parsed), KEY, ["day", *ORDER], "state", initial=member_presence(member))
+        rows = known.withColumns({"stored": F.coalesce("state_before", F.lit(False)), "retries": F.col("role") == "R"}).drop(
+            "state", "state_before")
         pieces = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.changes.append(rows.repartitionByRange(pieces, "day", "seq"), 0, partition_by=["day"])
 
@@ -114,10 +116,10 @@ class ReplayService:
         tried = tried.selectExpr(*names)
         if day is not None:
             tried = tried.unionAll(self.prepared().filter(F.col("day") == day).selectExpr(*names))
-        keys = earlier.filter("state IS NOT NULL").groupBy(*KEY).agg(
+        keys = earlier.filter("state IS NOT NULL AND retries").groupBy(*KEY).agg(
             F.expr(f"max_by(state, struct(run, {', '.join(ORDER)})) AS state"))
         change = tried.selectExpr("*", "CASE WHEN row_ok AND stmt_op IN ('I', 'D') THEN stmt_op = 'I' END AS state")
-        scanned = last_state_before(change, KEY, ORDER, "state", initial=keys, num_ranges=1 + rows // RANGE_ROWS)
+        scanned = last_state_before(change, KEY, ORDER, "state", initial=keys, num_ranges=1 if rows <= RANGE_ROWS else None)
         done = scanned.selectExpr(*names, "state", f"{_OUTCOME} AS outcome").select(
             "*", F.when(F.col("outcome") == "error", error_message(scanned)).alias("message"),
             F.expr(f"{run}L AS run"), F.expr(f"{run}L AS pass"))
