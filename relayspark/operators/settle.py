@@ -1,8 +1,8 @@
 """Settling a pass: what leaves the queue, what is parked, what is archived.
 
-All of these join the queue to the pass's outcomes on the change id
-``(origin, seq)``.  Both sides are keyed by id, which has no hot values, so
-the joins shuffle evenly.
+All of these look up the queue's rows in the pass's outcomes by ``seq``, which has no hot
+values, so the joins shuffle evenly.  Redelivered copies are dropped after the join: its rows are already
+dealt by ``seq``, so the statement texts are moved once, and only those of rows that are kept are compared.
 """
 
 from __future__ import annotations
@@ -14,19 +14,22 @@ from relayspark import schemas
 from relayspark.operators.replay import error_message
 from relayspark.sources.queue import distinct_changes
 
-ID = ["origin", "seq"]
 SETTLED = ("applied", "not_found")
 
 
-def _outcome_ids(outcomes: DataFrame, *which: str) -> DataFrame:
-    return outcomes.filter(F.col("outcome").isin(list(which))).select(*ID).dropDuplicates(ID)
+def _seqs(outcomes: DataFrame, *which: str) -> DataFrame:
+    return outcomes.filter(F.col("outcome").isin(list(which))).select("seq")
+
+
+def _failures(outcomes: DataFrame, message: Column | None = None) -> DataFrame:
+    """The changes that failed, each with its error text as ``message``."""
+    return outcomes.filter(F.col("outcome") == "error").select(
+        "seq", (error_message(outcomes) if message is None else message).alias("message"))
 
 
 def acknowledge(queue: DataFrame, outcomes: DataFrame, settled=SETTLED) -> DataFrame:
     """The queue without the changes whose outcome is settled; other rows unchanged."""
-    return distinct_changes(queue).join(_outcome_ids(outcomes, *settled), ID, "left_anti").select(
-        *schemas.QUEUE_COLUMNS
-    )
+    return distinct_changes(queue.join(_seqs(outcomes, *settled), "seq", "left_anti")).select(*schemas.QUEUE_COLUMNS)
 
 
 def park_failed(queue: DataFrame, outcomes: DataFrame, message: Column | None = None) -> DataFrame:
@@ -36,18 +39,29 @@ def park_failed(queue: DataFrame, outcomes: DataFrame, message: Column | None =
     pass) and the error text.  Changes that did not fail keep their error.
     ``message`` replaces the error text of a pass on members.
     """
-    failed = outcomes.filter(F.col("outcome") == "error").select(
-        *ID, (error_message(outcomes) if message is None else message).alias("_msg")
-    ).dropDuplicates(ID)
-    joined = distinct_changes(queue).join(failed, ID, "left")
-    error = F.when(F.col("_msg").isNotNull(), F.col("_msg")).otherwise(F.col("error"))
-    return joined.withColumn("error", error).withColumn("parked", F.col("error").isNotNull()).drop("_msg")
+    joined = distinct_changes(queue.join(_failures(outcomes, message), "seq", "left"))
+    return joined.withColumn("error", F.coalesce("message", "error")).withColumn("parked", F.col("error").isNotNull()).drop("message")
+
 
+def unapplied(queue: DataFrame, outcomes: DataFrame, message: Column | None = None) -> DataFrame:
+    """Every distinct change that an inbound pass did not apply, with its ``outcome`` (null: not tried); failed ones are parked.
+
+    :func:`left_queued` and :func:`not_found` are the two parts of it, so a caller that writes both should store it.
+    """
+    text = error_message(outcomes) if message is None else message
+    tried = outcomes.select("seq", "outcome", F.when(F.col("outcome") == "error", text).alias("message"))
+    rest = queue.join(tried, "seq", "left").filter(F.coalesce(F.col("outcome") != "applied", F.lit(True)))
+    return distinct_changes(rest).withColumn("error", F.coalesce("message", "error")).select(*schemas.QUEUE_COLUMNS, "outcome")
 
-def settle_inbound_queue(queue: DataFrame, outcomes: DataFrame, message: Column | None = None) -> DataFrame:
+
+def left_queued(rest: DataFrame) -> DataFrame:
     """The queue an inbound pass leaves: settled rows removed, failed rows parked."""
-    parked = park_failed(queue, outcomes, message)
-    return parked.join(_outcome_ids(outcomes, *SETTLED), ID, "left_anti").select(*schemas.QUEUE_COLUMNS)
+    return rest.filter(F.coalesce(F.col("outcome") != "not_found", F.lit(True))).drop("outcome")
+
+
+def not_found(rest: DataFrame) -> DataFrame:
+    """Not-found changes as archived: change id and the queue's other columns."""
+    return rest.filter(F.col("outcome") == "not_found").drop("outcome")
 
 
 def settle_web_queue(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -57,8 +71,7 @@ def settle_web_queue(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def archive_rows(queue: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Not-found changes as archived: change id and the queue's other columns."""
-    ids = _outcome_ids(outcomes, "not_found")
-    return distinct_changes(queue).join(ids, ID, "left_semi").select(*schemas.QUEUE_COLUMNS)
+    return distinct_changes(queue.join(_seqs(outcomes, "not_found"), "seq", "left_semi")).select(*schemas.QUEUE_COLUMNS)
 
 
 LEDGER_COLUMNS = ["ref", "origin", *schemas.FORWARDED_COLUMNS, "message", "pass_id"]
@@ -66,14 +79,6 @@ LEDGER_COLUMNS = ["ref", "origin", *schemas.FORWARDED_COLUMNS, "message", "pass_
 
 def ledger_rows(queue: DataFrame, outcomes: DataFrame, pass_id: int) -> DataFrame:
     """One error-ledger row per failed change of a web pass: ``ref`` is the seq."""
-    failed = outcomes.filter(F.col("outcome") == "error").select(
-        *ID, error_message(outcomes).alias("message")
-    ).dropDuplicates(ID)
-    return (
-        distinct_changes(queue)
-        .join(failed, ID, "inner")
-        .select(
-            F.col("seq").alias("ref"), "origin", *schemas.FORWARDED_COLUMNS, "message",
-            F.lit(pass_id).cast("bigint").alias("pass_id"),
-        )
-    )
+    return distinct_changes(queue.join(_failures(outcomes), "seq")).select(
+        F.col("seq").alias("ref"), "origin", *schemas.FORWARDED_COLUMNS, "message",
+        F.lit(pass_id).cast("bigint").alias("pass_id"))

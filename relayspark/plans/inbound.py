@@ -24,7 +24,7 @@ from relayspark.operators.dims import small
 from relayspark.functions.templates import strip_backslashes, unescape_for_role
 from relayspark.operators.changes import active_codes, pending_changes
 from relayspark.operators.replay import apply_changes, classify_parsed, parse_changes
-from relayspark.operators.settle import archive_rows, ledger_rows, settle_inbound_queue, settle_web_queue
+from relayspark.operators.settle import ledger_rows, left_queued, not_found, settle_web_queue, unapplied
 from relayspark.sources.queue import with_origin
 from relayspark.sources.storage import store_once
 
@@ -76,13 +76,13 @@ def rewrite_for_role(text, role):
         unescape_for_role(text, role))
 
 
-def classify_network(queue: DataFrame, member: DataFrame, nodes: DataFrame) -> DataFrame:
+def classify_network(queue: DataFrame, member: DataFrame, nodes: DataFrame, destinations: DataFrame | None = None) -> DataFrame:
     """Outcomes of the inbound pass and the web pass together, in one ordered scan.
 
     The replay key includes the destination, so hub, branch and web changes
     never meet; each keeps the rewrite of its own node's database.
     """
-    dests = active_codes(nodes, INBOUND_ROLES + WEB_ROLES)
+    dests = destinations if destinations is not None else active_codes(nodes, INBOUND_ROLES + WEB_ROLES)
     pending = pending_for(queue, dests)
     parsed = parse_changes(pending, rewrite=lambda t: rewrite_for_role(t, F.col("role")))
     return classify_parsed(parsed, member)
@@ -102,17 +102,20 @@ def sync_in(queue: DataFrame, member: DataFrame, nodes: DataFrame,
             destinations: DataFrame | None = None, persist: bool = False) -> PassResult:
     """One inbound pass; see the module docstring for how changes settle.
 
-    With ``persist`` the outcomes are checkpointed once, so writing the
-    pass's several outputs does not replay the queue again for each.
+    With ``persist`` the outcomes and the changes that were not applied are stored once, so writing the
+    pass's several outputs neither replays the queue again nor moves its texts again for each.
     """
     classified = classify_inbound(queue, member, nodes, destinations)
     if persist:
         classified = store_once(classified)
+    rest = unapplied(queue, classified)
+    if persist:
+        rest = store_once(rest)
     return PassResult(
         outcomes=classified,
         member=apply_changes(member, classified),
-        queue=settle_inbound_queue(queue, classified),
-        side=archive_rows(queue, classified),
+        queue=left_queued(rest),
+        side=not_found(rest),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from relayspark.functions.account_statements import parse_account_changes
 from relayspark.functions.templates import unescape_for_role
 from relayspark.operators.accounts import account_error, accounts_after, replay_accounts, stored_accounts, table_rows
-from relayspark.operators.settle import archive_rows, settle_inbound_queue
+from relayspark.operators.settle import left_queued, not_found, unapplied
 from relayspark.plans.inbound import inbound_destinations, pending_for
 from relayspark.sources.sinks import AppendTable, VersionedTable, changed_destinations
 from relayspark.sources.storage import store_once
@@ -40,8 +40,9 @@ def run_payments_in(spark: SparkSession, root: str, queue: DataFrame, member: Da
     if not outcomes.is_committed(batch_id):
         stored = stored_accounts(member, payments)
         replayed = store_once(replay_payments(queue, stored, nodes))
-        AppendTable(spark, f"{root}/archive").append(archive_rows(queue, replayed), batch_id)
-        AppendTable(spark, f"{root}/queue").append(settle_inbound_queue(queue, replayed, account_error()), batch_id)
+        rest = store_once(unapplied(queue, replayed, account_error()))
+        AppendTable(spark, f"{root}/archive").append(not_found(rest), batch_id)
+        AppendTable(spark, f"{root}/queue").append(left_queued(rest), batch_id)
         after = accounts_after(replayed, stored)
         for name, table in account_tables(spark, root, stored).items():
             changed = changed_destinations(replayed.filter(F.col("table") == name))
