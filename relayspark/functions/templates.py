@@ -27,17 +27,11 @@ def render_template(statement: Column, db_name: Column, tokens: Column | None =
         tokens = template_tokens(statement)
     # Every character must belong to a token; a skipped character is a stray brace.
     valid = F.coalesce(F.array_join(tokens, "") == statement, F.lit(False))
-    db = F.coalesce(db_name, F.lit(""))
-    rendered = F.array_join(
-        F.transform(
-            tokens,
-            lambda t: F.when(t == "{{", F.lit("{"))
-            .when(t == "}}", F.lit("}"))
-            .when(t == "{0}", db)
-            .otherwise(t),
-        ),
-        "",
-    )
+    # Each literal brace, also of the database name, stands between a pair of braces until the placeholders are filled.
+    # Without a lambda per token, the render stays in generated code.
+    marked = F.regexp_replace(statement, r"(\{)\{|(\})\}|\{(0)\}", "{$1$2$3}")
+    db = F.regexp_replace(F.coalesce(db_name, F.lit("")), r"([{}])", "{$1}")
+    rendered = F.regexp_replace(F.replace(marked, F.lit("{0}"), db), r"\{([{}])\}", "$1")
     return F.struct(valid.alias("valid"), F.when(valid, rendered).alias("rendered"))
 
 
