@@ -13,7 +13,8 @@ from relayspark import schemas
 from relayspark.operators.changes import active_codes
 from relayspark.operators.replay import apply_changes, classify_parsed
 from relayspark.operators.routing import build_routes, route_changes, verify_nodes
-from relayspark.plans.inbound import classify_inbound, classify_web, parse_inbound, publish, web_member
+from relayspark.plans.inbound import (
+    WEB_ROLES, classify_inbound, classify_network, classify_web, parse_inbound, publish, web_member)
 from relayspark.plans.outbound import outbound_outcomes
 from relayspark.sources.queue import distinct_changes, with_origin
 from relayspark.sources.storage import store_once
@@ -210,20 +211,20 @@ def sync_cycle(queue: DataFrame, member: DataFrame, nodes: DataFrame, claims: Da
     Returns origin, seq, source, destination, route outcome and the final
     outcome (the replay or publish outcome, or why the change did not run).
     """
-    changes = distinct_changes(queue)
+    # Routing needs no statements, so their texts are moved only once, for the changes that are replayed.
+    changes = distinct_changes(queue, ["origin", "source", "destination"])
     routes = build_routes(claims, nodes)
     routed = route_changes(changes, routes, nodes)
     seen = delivered.select("destination", "origin", "seq").dropDuplicates().withColumn("_dup", F.lit(True))
-    routed = routed.join(seen, ["destination", "origin", "seq"], "left").withColumn(
+    routed = store_once(routed.join(seen, ["destination", "origin", "seq"], "left").withColumn(
         "route_outcome",
         F.when((F.col("outcome") == "forwarded") & F.col("_dup").isNotNull(), F.lit("duplicate"))
         .otherwise(F.col("outcome")),
-    ).drop("_dup", "outcome")
-    arrived = _as_received(routed.filter(F.col("route_outcome").isin("forwarded", "local")), "route_outcome")
-    dests = verified_destinations(claims, nodes)
-    inbound = classify_inbound(arrived, member, nodes, destinations=dests)
-    web = classify_web(arrived, web_member(member, nodes), nodes)
-    applied = inbound.select("origin", "seq", "outcome").unionByName(web.select("origin", "seq", "outcome"))
+    ).drop("_dup", "outcome"))
+    here = routed.filter(F.col("route_outcome").isin("forwarded", "local")).select("seq", "route_outcome")
+    arrived = distinct_changes(_as_received(queue.filter("target_range = '1'").join(here, "seq"), "route_outcome"))
+    dests = verified_destinations(claims, nodes).unionByName(active_codes(nodes, WEB_ROLES))
+    applied = classify_network(arrived, member, nodes, dests).select("origin", "seq", "outcome")
     out = routed.join(applied, ["origin", "seq"], "left")
     final = F.coalesce(
         F.col("outcome"),
