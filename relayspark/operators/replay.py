@@ -101,8 +101,8 @@ def member_presence(member: DataFrame) -> DataFrame:
     return member.groupBy(*KEY).agg(F.lit(True).alias("state"))
 
 
-# Queue columns that no reader of the outcomes needs.
-_UNUSED = ("statement", "op", "target_range", "trigger_name", "error")
+# Columns that no reader of the outcomes needs; the statement's key is part of ``row_key``.
+_UNUSED = ("statement", "op", "target_range", "trigger_name", "error", "stmt_key")
 
 
 def store_parsed(parsed: DataFrame) -> DataFrame:
