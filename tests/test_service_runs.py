@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from relayspark import schemas
 from relayspark.operators import compare, outages
+from relayspark.operators import history
 from relayspark.operators.history import member_history
 from relayspark.operators.replay import apply_changes, classify_parsed, parse_changes
 from relayspark.plans import services
@@ -203,7 +204,7 @@ def test_outages_against_a_minute_by_minute_search(spark):
     assert "held" in {o for o, _, _ in want.values()}
 
 
-@pytest.mark.parametrize("ranges", [1, 6])
+@pytest.mark.parametrize("ranges", [None, 1, 6])
 def test_history_against_a_dictionary(spark, ranges):
     queue, member = _queue(spark, 11, 400), _members(spark)
     classified = classify_parsed(parse_changes(with_origin(queue)), member).checkpoint()
@@ -235,6 +236,18 @@ def test_history_against_a_dictionary(spark, ranges):
     assert sorted(map(str, found.filter("valid_to is null").select(columns).collect())) == sorted(map(str, after.select(columns).collect()))
 
 
+def test_history_splits_only_large_keys(spark, monkeypatch):
+    queue, member = _queue(spark, 12, 300), _members(spark)
+    classified = classify_parsed(parse_changes(with_origin(queue)), member).checkpoint()
+    rows = lambda: sorted(map(str, member_history(classified, member).collect()))
+    want, split, cut = sorted(map(str, member_history(classified, member, num_ranges=4).collect())), history.split_hot, []
+    segment = history.segment_rows
+    monkeypatch.setattr(history, "segment_rows", lambda df, *more: cut.append(df) or segment(df, *more))
+    assert rows() == want and not cut
+    monkeypatch.setattr(history, "split_hot", lambda df, keys: split(df, keys, hot_rows=5))
+    assert rows() == want and cut
+
+
 def _odd_members(spark, seed):
     r = random.Random(seed)
     text = lambda: None if r.random() < 0.2 else "".join(r.choice("a'{}\\, =;0é") for _ in range(r.randint(0, 7)))
