@@ -217,7 +217,8 @@ def network_service(spark: SparkSession, root: str, queue: DataFrame, member: Da
         "waits": F.coalesce((F.col("target_range") == "1") & (sent | F.col("error").isNull()), F.lit(False)),
     }).select("origin", "seq", "destination", "role", "place", "day", "waits"))
     reaches = placed.filter("waits and role is not null and day is not null and place in ('forwarded', 'local')")
-    service.prepare(distinct_changes(queue).join(reaches.select("seq", "role", "day"), "seq"), member)
+    arriving = queue.filter("target_range = '1'").join(reaches.select("seq", "role", "day"), "seq")
+    service.prepare(distinct_changes(arriving), member)
     away = {row["run_day"]: row["codes"] for row in calendar.filter("away").join(roles, F.col("code") == F.col("destination"))
             .filter("role = 'R'").groupBy("run_day").agg(F.collect_set("code").alias("codes")).collect()}
     for run, (day, rows) in enumerate(days.items(), 1):
