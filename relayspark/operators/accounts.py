@@ -10,18 +10,18 @@ summed once, and each line looks up what they add:
 * a number is its last assigned value plus everything added since, and what was added since is the
   difference of two running totals.
 
-All running values come from ordered scans that split a hot key over many tasks.
+All running values come from ordered scans; a member or slip with very many changes is split over many tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from relayspark import schemas
 from relayspark.functions.account_statements import RUNNING, TABLES, VALUE_TYPES
 from relayspark.operators.replay import applied_timestamp
-from relayspark.operators.scan import last_state_before, range_count, running_totals, split_hot
+from relayspark.operators.scan import SEGMENT, hot_keys, last_state_before, range_count, running_totals
 from relayspark.sources.storage import store_once
 
 ORDER = schemas.REPLAY_ORDER
@@ -30,71 +30,146 @@ LINE = [*OWNER, "line"]
 SPAN = [*OWNER, "_span"]
 
 
-def stored_accounts(member: DataFrame, payments: DataFrame) -> DataFrame:
+def account_rows(member: DataFrame, payments: DataFrame) -> DataFrame:
     """Both tables under one key, with every value column (null where a table lacks it)."""
-    def rows(df: DataFrame, table: str, owner: str, line: Column, key: list[str]) -> DataFrame:
+    def rows(df: DataFrame, table: str, owner: str, line: Column) -> DataFrame:
         values = [(F.col(c) if c in df.columns else F.lit(None)).cast(RUNNING.get(c, typ)).alias(c) for c, typ in VALUE_TYPES.items()]
         updated = F.col("updated_at") if "updated_at" in df.columns else F.lit(None).cast("timestamp_ntz")
-        return df.dropDuplicates(key).select(
+        return df.select(
             "destination", "db_name", F.lit(table).alias("table"), F.col(owner).alias("owner"), line.alias("line"), *values,
             updated.alias("updated_at"))
-    return rows(member, "member", "row_key", F.lit(""), schemas.MEMBER_KEY).unionByName(
-        rows(payments, "payment", "slip_no", F.col("line"), schemas.PAYMENT_KEY))
+    return rows(member, "member", "row_key", F.lit("")).unionByName(rows(payments, "payment", "slip_no", F.col("line")))
+
+
+def stored_accounts(member: DataFrame, payments: DataFrame) -> DataFrame:
+    """:func:`account_rows` with one row per key."""
+    return account_rows(member.dropDuplicates(schemas.MEMBER_KEY), payments.dropDuplicates(schemas.PAYMENT_KEY))
 
 
 def replay_accounts(parsed: DataFrame, stored: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """The outcome of every change, with the running totals that :func:`accounts_after` needs.
 
-    ``parsed`` comes from ``parse_account_changes`` and should be stored, one row per change.
+    ``parsed`` comes from ``parse_account_changes`` and should be stored; rows with the same ``seq`` are copies and
+    count once, and so do ``stored`` rows with the same key.  Members and slips of ordinary size are replayed by :func:`_replay_owners`, larger ones over ranges;
+    all are if ``num_ranges`` is given and above 1.
     """
-    idle = parsed.filter(~F.col("row_ok") | F.col("owner").isNull()).withColumn(
+    idle = parsed.filter(~F.col("row_ok") | F.col("owner").isNull()).dropDuplicates(["seq"]).withColumn(
         "outcome", F.when(F.col("row_ok"), "not_found").otherwise("error"))
     live = parsed.filter(F.col("row_ok") & F.col("owner").isNotNull())
+    if num_ranges == 1:
+        return _replay_owners(live, stored).unionByName(idle, allowMissingColumns=True)
+    if num_ranges:
+        return _replay_ranges(live.dropDuplicates(["seq"]), stored, num_ranges).unionByName(idle, allowMissingColumns=True)
+    # A slip's stored lines are replayed beside its changes, so they count as well.
+    sizes = live.select(*OWNER).unionByName(stored.filter("table = 'payment'").select(*OWNER))
+    hot = hot_keys(sizes, OWNER)
+    if hot is None:
+        return _replay_owners(live, stored).unionByName(idle, allowMissingColumns=True)
+    large = live.join(hot, OWNER, "left_semi").dropDuplicates(["seq"])
+    return _replay_owners(live.join(hot, OWNER, "left_anti"), stored.join(hot, OWNER, "left_anti")).unionByName(
+        _replay_ranges(large, stored.join(hot, OWNER, "left_semi"), range_count(parsed.sparkSession)), allowMissingColumns=True).unionByName(
+        idle, allowMissingColumns=True)
+
+
+def _whole_slips(live: DataFrame) -> DataFrame:
+    """The changes to payments with what a slip's own changes add to: deletions, assigned amounts, added amounts."""
     whole = F.col("line").isNull()
-
-    # What a slip's own changes add up to before each change; only payments have any.
-    slips = store_once(running_totals(live.filter("table = 'payment'").withColumns({
+    return live.filter("table = 'payment'").withColumns({
         "cut": F.when(whole & (F.col("stmt_op") == "D"), 1).otherwise(0),
         "reset": F.when(whole & F.col("set_amount").isNotNull(), 1).otherwise(0),
         "shared": F.when(whole, F.col("add_amount")),
-    }), OWNER, ORDER, ["cut", "reset", "shared"], num_ranges=num_ranges).select(
-        *live.columns, F.col("before_cut").alias("_span"), (F.col("before_cut") == F.col("total_cut")).alias("_last_span"),
-        (F.col("before_reset") == F.col("total_reset")).alias("_after_reset"), F.col("before_shared").alias("_shared")))
-    members = live.filter("table = 'member'").withColumns({
+    })
+
+
+def _members(live: DataFrame) -> DataFrame:
+    """The changes to members, which have one span and nothing shared."""
+    return live.filter("table = 'member'").withColumns({
         "_span": F.lit(0).cast("bigint"), "_last_span": F.lit(True), "_after_reset": F.lit(True), "_shared": F.lit(0).cast("decimal(38,2)")})
 
+
+def _line_outcome() -> Column:
+    """The outcome of a change to one row, given whether the row exists before it."""
     exists = F.coalesce("state_before", F.lit(False))
-    single = slips.filter(~whole).unionByName(members).withColumn(
+    return (F.when(F.col("stmt_op") == "I", F.when(exists, "error").otherwise("applied"))
+            .otherwise(F.when(exists, "applied").otherwise("not_found")))
+
+
+def _lines_created() -> Column:
+    return F.when(F.col("outcome") == "applied", F.when(F.col("stmt_op") == "I", 1).when(F.col("stmt_op") == "D", -1))
+
+
+def _replay_owners(live: DataFrame, stored: DataFrame) -> DataFrame:
+    """Replay with all rows of a member or slip in one task: they are moved once, and each window sorts them in place.
+
+    The stored rows stand in front of the changes, as their order columns are null.
+    """
+    zero = lambda c: F.coalesce(c, F.lit(0))
+    held = F.col("_held").isNotNull()
+
+    def ordered(rows: DataFrame, table: str) -> DataFrame:
+        others = [c for c in VALUE_TYPES if c not in TABLES[table][1]]
+        rows = rows.drop(*[f"{effect}_{c}" for effect in ("set", "add") for c in others])
+        start = stored.filter(F.col("table") == table).select(*LINE, F.lit(True).alias("_held"))
+        return rows.unionByName(start, allowMissingColumns=True)
+
+    def once(rows: DataFrame, keys: list[str]) -> DataFrame:
+        copy = F.lag("seq").over(Window.partitionBy(*keys).orderBy(*ORDER)) == F.col("seq")
+        return rows.withColumn("_copy", F.coalesce(copy, F.lit(False))).filter("NOT _copy").drop("_copy")
+
+    def tried(rows: DataFrame, keys: list[str], running: list[str]) -> DataFrame:
+        before = Window.partitionBy(*keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
+        state = F.when(held | (F.col("stmt_op") == "I"), True).when(F.col("stmt_op") == "D", False)
+        return rows.withColumn("state", state).withColumns({
+            "state_before": F.last("state", ignorenulls=True).over(before),
+            **{f"before_add_{name}": zero(F.sum(f"add_{name}").over(before)) for name in running},
+        }).withColumn("outcome", _line_outcome())
+
+    members = tried(once(ordered(_members(live), "member"), LINE), LINE, ["balance", "points"]).filter(~held)
+
+    owner = Window.partitionBy(*OWNER).orderBy(*ORDER)
+    before, total = owner.rowsBetween(Window.unboundedPreceding, -1), owner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slips = once(ordered(_whole_slips(live), "payment"), OWNER).withColumns({
+        **{f"before_{name}": zero(F.sum(name).over(before)) for name in ("cut", "reset", "shared")},
+        **{f"total_{name}": zero(F.sum(name).over(total)) for name in ("cut", "reset")},
+    }).withColumns({
+        "_span": F.col("before_cut"), "_last_span": F.col("before_cut") == F.col("total_cut"),
+        "_after_reset": F.col("before_reset") == F.col("total_reset"), "_shared": F.col("before_shared")})
+    # Lines of the slip at each of its own changes; a stored line that comes twice counts once.
+    created = F.when(held, F.when(F.col("state_before").isNull(), 1)).when(F.col("line").isNotNull(), _lines_created())
+    lines = F.sum("_created").over(Window.partitionBy(*SPAN).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1))
+    payments = tried(slips, [*LINE, "_span"], ["amount"]).withColumn("_created", created).withColumn("_lines", zero(lines)).withColumn(
+        "outcome", F.when(F.col("line").isNotNull(), F.col("outcome")).when(F.col("_lines") > 0, "applied").otherwise("not_found")).filter(~held)
+    unused = ["_held", "state", "state_before"]
+    return members.drop(*unused).unionByName(payments.drop(
+        *unused, "_created", "_lines", "cut", "reset", "shared", "before_cut", "total_cut", "before_reset", "total_reset", "before_shared"),
+        allowMissingColumns=True)
+
+
+def _replay_ranges(live: DataFrame, stored: DataFrame, num_ranges: int) -> DataFrame:
+    """Replay with the rows of each member or slip spread over ``num_ranges`` ranges; ``live`` has no copies."""
+    whole, stored = F.col("line").isNull(), stored.select(*LINE).distinct()
+    # What a slip's own changes add up to before each change; only payments have any.
+    slips = store_once(running_totals(_whole_slips(live), OWNER, ORDER, ["cut", "reset", "shared"], num_ranges=num_ranges).select(
+        *live.columns, F.col("before_cut").alias("_span"), (F.col("before_cut") == F.col("total_cut")).alias("_last_span"),
+        (F.col("before_reset") == F.col("total_reset")).alias("_after_reset"), F.col("before_shared").alias("_shared")))
+    single = slips.filter(~whole).unionByName(_members(live)).withColumn(
         "state", F.when(F.col("stmt_op") == "I", True).when(F.col("stmt_op") == "D", False))
     first_span = F.lit(0).cast("bigint").alias("_span")
     start = stored.select(*LINE, first_span, F.lit(True).alias("state"))
     adds = [f"add_{name}" for name in RUNNING]
-
-    def tried(rows: DataFrame, ranges: int | None) -> DataFrame:
-        known = last_state_before(rows, [*LINE, "_span"], ORDER, "state", num_ranges=ranges, initial=start)
-        return running_totals(known, [*LINE, "_span"], ORDER, adds, num_ranges=ranges).withColumn(
-            "outcome", F.when(F.col("stmt_op") == "I", F.when(exists, "error").otherwise("applied"))
-            .otherwise(F.when(exists, "applied").otherwise("not_found"))).drop("_seg", "state_before", *[f"total_{a}" for a in adds])
-
-    if num_ranges is None:
-        rest, hot = split_hot(single, [*LINE, "_span"])
-        single = tried(rest, 1)
-        if hot is not None:
-            single = single.unionByName(tried(hot, range_count(hot.sparkSession)))
-    else:
-        single = tried(single, num_ranges)
-    single = store_once(single)
+    known = last_state_before(single, [*LINE, "_span"], ORDER, "state", num_ranges=num_ranges, initial=start)
+    single = store_once(running_totals(known, [*LINE, "_span"], ORDER, adds, num_ranges=num_ranges).withColumn(
+        "outcome", _line_outcome()).drop(SEGMENT, "state", "state_before", *[f"total_{a}" for a in adds]))
 
     # Lines of the slip at each of its own changes.
-    created = F.when(F.col("outcome") == "applied", F.when(F.col("stmt_op") == "I", 1).when(F.col("stmt_op") == "D", -1))
-    lines = single.filter("table = 'payment'").select(*SPAN, *ORDER, created.alias("lines"), F.lit(False).alias("_whole"))
+    lines = single.filter("table = 'payment'").select(*SPAN, *ORDER, _lines_created().alias("lines"), F.lit(False).alias("_whole"))
     held = stored.filter("table = 'payment'").groupBy(*OWNER).agg(F.count(F.lit(1)).alias("lines")).withColumn("_span", first_span)
     counted = running_totals(
         lines.unionByName(slips.filter(whole).select(*SPAN, *ORDER, F.lit(0).alias("lines"), F.lit(True).alias("_whole"))),
         SPAN, ORDER, ["lines"], initial=held, num_ranges=num_ranges).filter("_whole").select("origin", "seq", "before_lines")
     touched = slips.filter(whole).join(counted, ["origin", "seq"]).withColumn(
         "outcome", F.when(F.col("before_lines") > 0, "applied").otherwise("not_found")).drop("before_lines")
-    return single.unionByName(touched, allowMissingColumns=True).unionByName(idle, allowMissingColumns=True)
+    return single.unionByName(touched, allowMissingColumns=True)
 
 
 def _latest(value: Column) -> Column:

@@ -60,15 +60,21 @@ def _before(keys_and_seg, order) -> Window:
     )
 
 
+def hot_keys(df: DataFrame, keys, hot_rows: int = HOT_ROWS) -> DataFrame | None:
+    """The keys with more than ``hot_rows`` rows, or None if there are none; few keys can be that large."""
+    hot = store_once(df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*keys))
+    return None if hot.isEmpty() else small(hot)
+
+
 def split_hot(df: DataFrame, keys, hot_rows: int = HOT_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most ``hot_rows`` rows, and the others (None if there are none).
 
-    Few keys can be that large, so only their names are joined.  Starting states may belong to keys of either part.
+    Only the names of the large keys are joined.  Starting states may belong to keys of either part.
     """
-    hot = store_once(df.groupBy(*keys).count().filter(F.col("count") > hot_rows).select(*[F.col(k).alias(f"_hot_{k}") for k in keys]))
-    if hot.isEmpty():
+    hot = hot_keys(df, keys, hot_rows)
+    if hot is None:
         return df, None
-    hot = small(hot)
+    hot = hot.select(*[F.col(k).alias(f"_hot_{k}") for k in keys])
     same = [F.col(k).eqNullSafe(F.col(f"_hot_{k}")) for k in keys]
     return df.join(hot, same, "left_anti"), df.join(hot, same, "left_semi")
 

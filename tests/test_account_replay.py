@@ -10,7 +10,9 @@ from relayspark import schemas
 from relayspark.functions.account_statements import parse_account_changes
 from relayspark.jobs import payments as jobs
 from relayspark.jobs.common import load
-from relayspark.operators.accounts import accounts_after, member_balances, replay_accounts, stored_accounts, table_rows
+from relayspark.operators import accounts
+from relayspark.operators.accounts import account_rows, accounts_after, member_balances, replay_accounts, stored_accounts, table_rows
+from relayspark.operators.scan import hot_keys
 from relayspark.plans.payments import replay_payments
 
 COLUMNS = {"member": ["name", "grade", "balance", "points", "phone", "email", "note"],
@@ -82,8 +84,10 @@ def in_turn(changes, rows):
     return outcomes
 
 
-@pytest.mark.parametrize("seed, ranges", [(1, 1), (2, 4), (3, 9)])
-def test_set_based_replay_equals_one_change_after_another(spark, seed, ranges):
+@pytest.mark.parametrize("seed, ranges", [(1, 1), (2, 4), (3, 9), (4, None)])
+def test_set_based_replay_equals_one_change_after_another(spark, monkeypatch, seed, ranges):
+    # Without a number of ranges, only the busiest member and slip are spread over ranges.
+    monkeypatch.setattr(accounts, "hot_keys", lambda df, keys: hot_keys(df, keys, 60))
     rng = random.Random(seed)
     changes = [random_change(rng, seq) for seq in range(500)]
     members = [("05", "shop", str(i), "n", None, Decimal("5.00") if i < 3 else None, 7, None, None, None, None) for i in (1, 2, 3)]
@@ -120,3 +124,15 @@ def test_payments_pass_settles_the_queue(spark, odd):
     got = {(r.destination, r.db_name, r.row_key): (r.balance, r.points) for r in balances.collect()}
     assert got == {(r.destination, r.db_name, r.row_key): (r.balance, r.points) for r in member.collect()}
     assert balances.agg(F.sum("payments")).first()[0] <= payments.count()
+
+
+def test_ordinary_keys_are_moved_once(spark, monkeypatch):
+    """Changes to members, changes to payments and idle changes are each shuffled once and never stored in between."""
+    rng = random.Random(5)
+    queue = spark.createDataFrame([tuple(random_change(rng, n)[0][c] for c in schemas.QUEUE_COLUMNS) for n in range(20)], schemas.CHANGE_QUEUE)
+    stored = account_rows(spark.createDataFrame([], schemas.MEMBER_ROWS), spark.createDataFrame([], schemas.PAYMENT_ROWS))
+    parsed = parse_account_changes(queue, rewrite=lambda t: t).checkpoint()
+    written = []
+    monkeypatch.setattr(accounts, "store_once", lambda df: written.append(df) or df)
+    plan = replay_accounts(parsed, stored, 1)._jdf.queryExecution().executedPlan().toString()
+    assert not written and plan.count("Exchange hashpartitioning") == 3
